@@ -68,11 +68,12 @@ def _typed(field: T.StructField) -> Column:
     return c.alias(field.name)
 
 
-def parse_events(envelope: DataFrame) -> DataFrame:
+def parse_events(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per message: broker position and the 17 event fields.
 
     Works on batch and streaming envelopes alike.  Retried copies and
-    unreadable values stay as rows of their own.
+    unreadable values stay as rows of their own.  ``keep`` names envelope
+    columns to carry through unchanged (after the event fields).
 
     The JSON is decoded once per message inside a generator (``inline`` of a
     one-element array).  Filters on event fields cannot be pushed below a
@@ -84,9 +85,11 @@ def parse_events(envelope: DataFrame) -> DataFrame:
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("msg_timestamp"),
+        *[F.col(k).alias(f"_keep_{k}") for k in keep],
         F.inline(F.array(wire)),
     )
-    return decoded.select(*model.POSITION_FIELDS, *[_typed(f) for f in model.EVENT_SCHEMA.fields])
+    return decoded.select(*model.POSITION_FIELDS, *[_typed(f) for f in model.EVENT_SCHEMA.fields],
+                          *[F.col(f"_keep_{k}").alias(k) for k in keep])
 
 
 def is_readable() -> Column:

@@ -41,8 +41,20 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored copy of the topic (Parquet) with the declared envelope schema."""
-    return spark.read.schema(model.ENVELOPE_SCHEMA).parquet(path)
+    """Read a stored copy of the topic (Parquet) with the declared envelope schema.
+
+    JSON decoding is the dominant per-row cost of every job.  When the copy
+    scans in fewer tasks than the session has cores (a few large row groups),
+    rows are hash-distributed on their broker position before decoding so that
+    every core decodes; large copies already scan in many tasks and are left
+    as they are.  Hashing on (partition, offset) keeps the placement the same
+    when a task is retried.
+    """
+    df = spark.read.schema(model.ENVELOPE_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, "partition", "offset")
+    return df
 
 
 def _object_text(value: Column) -> Column:
@@ -52,7 +64,7 @@ def _object_text(value: Column) -> Column:
     this guard also rejects text that continues after the closing brace.
     """
     text = value.cast("string")
-    return F.when(text.rlike(r"\}\s*$"), text)
+    return F.when(F.rtrim(text).endswith("}"), text).when(text.rlike(r"\}\s*$"), text)
 
 
 def _finite(x: Column) -> Column:

@@ -21,9 +21,12 @@ def test_no_python_evaluation(spark, sf_dir, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_scan_reads_only_the_value_column(spark, sf_dir):
+def test_scan_prunes_unused_envelope_columns(spark, sf_dir):
     plan = _plan(tower_jobs.events_by_stage(spark, sf_dir))
-    assert "ReadSchema: struct<value:binary>" in plan
+    schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+    assert "value:binary" in schema
+    for unused in ("key:", "topic:", "timestamp:", "timestampType:"):
+        assert unused not in schema
 
 
 def test_json_decoded_once_per_row(spark, sf_dir):

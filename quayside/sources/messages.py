@@ -57,6 +57,15 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def decode_envelope(envelope: DataFrame) -> DataFrame:
+    """The message key and value as UTF-8 text, with the broker time."""
+    return envelope.select(
+        F.col("key").cast("string").alias("kafka_key"),
+        F.col("value").cast("string").alias("json_data"),
+        F.col("timestamp").alias("kafka_timestamp"),
+    )
+
+
 def _object_text(value: Column) -> Column:
     """The value as text when it can be one complete JSON object, else NULL.
 

@@ -24,9 +24,11 @@ from quayside.streaming import pipeline as P
 REPLAY = {"availableNow": True}
 
 
-def _replay(spark: SparkSession, data_dir: str, job: str):
+def _replay(spark: SparkSession, data_dir: str, job: str, decode: bool = True):
+    """A fresh run folder and the stored topic as a stream, spread over the cores when it is decoded."""
     run = new_run_dir(spark, job)
-    envelope = P.message_stream(spark, tables.table_path(data_dir, "container_messages"))
+    envelope = P.message_stream(spark, tables.table_path(data_dir, "container_messages"),
+                                spread=spark.sparkContext.defaultParallelism if decode else None)
     return run, envelope
 
 
@@ -107,7 +109,7 @@ def live_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    run, env = _replay(spark, data_dir, "archive_raw_messages")
+    run, env = _replay(spark, data_dir, "archive_raw_messages", decode=False)
     table = os.path.join(run, "raw_messages")
     _finish(P.start_archive(env, table, os.path.join(run, "_checkpoint"), REPLAY))
     return spark.read.parquet(table).select(*[f.name for f in model.ENVELOPE_SCHEMA.fields], "ingest_date")
@@ -132,11 +134,12 @@ def run_port_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "run_port_streams")
     source = tables.table_path(data_dir, "container_messages")
     ck = os.path.join(run, "_checkpoints")
+    cores = spark.sparkContext.defaultParallelism
     queries = [
-        P.start_enriched_table(P.message_stream(spark, source), os.path.join(run, "enriched_events"),
+        P.start_enriched_table(P.message_stream(spark, source, spread=cores), os.path.join(run, "enriched_events"),
                                os.path.join(ck, "enriched"), REPLAY),
-        P.start_kpi_tables(P.message_stream(spark, source), run, os.path.join(ck, "kpis"), REPLAY),
-        P.start_flow_table(P.message_stream(spark, source), os.path.join(run, "flow_kpis"),
+        P.start_kpi_tables(P.message_stream(spark, source, spread=cores), run, os.path.join(ck, "kpis"), REPLAY),
+        P.start_flow_table(P.message_stream(spark, source, spread=cores), os.path.join(run, "flow_kpis"),
                            os.path.join(ck, "flow"), trigger=REPLAY),
     ]
     for q in queries:

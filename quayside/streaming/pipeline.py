@@ -41,23 +41,30 @@ KPI_PROJECTIONS = {
 
 
 def message_stream(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, spread: int | None = None) -> DataFrame:
     """The event topic as a streaming envelope.
 
     ``fmt="kafka"`` subscribes to the topic from its earliest offset (the
     options give the brokers); any file format replays stored envelopes with
     the declared envelope schema.  A path naming a single file is turned into a
     one-file glob, since the file source lists folders.
+
+    ``spread`` hash-distributes each micro-batch on (partition, offset) into
+    that many tasks before decoding; use it when the source delivers fewer
+    tasks than there are cores (a few large files, or a topic with few
+    partitions).
     """
     options = dict(options or {})
     if fmt == "kafka":
         opts = {"subscribe": model.EVENT_TOPIC, "startingOffsets": "earliest"}
         opts.update(options)
-        return spark.readStream.format("kafka").options(**opts).load()
-    reader = spark.readStream.schema(model.ENVELOPE_SCHEMA).format(fmt).options(**options)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(_listable(source))
+        stream = spark.readStream.format("kafka").options(**opts).load()
+    else:
+        reader = spark.readStream.schema(model.ENVELOPE_SCHEMA).format(fmt).options(**options)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.load(_listable(source))
+    return stream.repartition(spread, "partition", "offset") if spread else stream
 
 
 def _listable(path: str) -> str:
@@ -148,6 +155,21 @@ def start_kpi_tables(envelope: DataFrame, root: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
+def start_preview(df: DataFrame, mode: str = "append", trigger: dict | None = None, rows: int = 20,
+                  sink: str = "console", name: str | None = None) -> StreamingQuery:
+    """Show a stream's batches untruncated for inspection (console, or an in-memory table).
+
+    Enriched events are usually previewed every 5 seconds in append mode and
+    the KPI tables every 10 seconds; flow previews use update mode.
+    """
+    writer = df.writeStream.outputMode(mode).format(sink)
+    if sink == "console":
+        writer = writer.option("truncate", "false").option("numRows", rows)
+    if name:
+        writer = writer.queryName(name)
+    return _trigger(writer, trigger).start()
+
+
 # Versioned snapshot tables ---------------------------------------------------
 
 VERSION_COLUMN = "version"

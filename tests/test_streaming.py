@@ -192,3 +192,17 @@ def test_late_rows_are_dropped_after_watermark(spark, run_dir):
     closed = sorted((r.window_start.strftime("%H:%M"), r.containers_processed)
                     for r in spark.read.parquet(final).collect())
     assert closed == [("00:00", 3), ("00:01", 1)]
+
+
+def test_preview_to_memory_table(spark, run_dir, messages):
+    src, _ = _source(spark, run_dir, messages, parts=1)
+    q = P.start_preview(P.enriched_events(P.message_stream(spark, src)), "append", AVAILABLE_NOW,
+                        sink="memory", name="enriched_preview")
+    q.awaitTermination()
+    assert spark.table("enriched_preview").count() == messages.count()
+
+
+def test_decode_envelope_gives_text(spark, messages):
+    from quayside.sources.messages import decode_envelope
+    row = decode_envelope(messages.where(F.col("key").isNotNull())).first()
+    assert row.kafka_key.startswith("CONT_") and isinstance(row.json_data, str)

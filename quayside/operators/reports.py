@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside import model
 from quayside.functions import scores as S
-from quayside.functions.timecols import utc_date, utc_hour_start
+from quayside.functions.timecols import hours_between, utc_date, utc_hour_start
 from quayside.operators.kpis import customs_columns, executive_columns
 
 
@@ -185,3 +185,45 @@ def observed_delay_rates(with_probability: DataFrame) -> DataFrame:
         (F.col("_hold") / F.col("events")).alias("hold_share"),
         "model_delay_probability",
     )
+
+
+def zone_dwell_hours(parsed: DataFrame) -> DataFrame:
+    """Per container and zone: first and last event there, events, and hours between them.
+
+    Yard planning needs to know how long containers occupy each zone; a
+    container whose zone changes mid-flow gets one row per zone.
+    """
+    rows = parsed.where(F.col("container_id").isNotNull() & F.col("zone").isNotNull()
+                        & F.col("event_time").isNotNull())
+    agg = rows.groupBy("container_id", "zone").agg(
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    return agg.select("container_id", "zone", "first_event_time", "last_event_time", "events",
+                      hours_between(F.col("first_event_time"), F.col("last_event_time")).alias("dwell_hours"))
+
+
+def customs_inspection_rate(parsed: DataFrame) -> DataFrame:
+    """Per UTC week (Monday) and shipping line: containers submitted to customs, inspected, and the rate.
+
+    A container counts as submitted in a week when it has a CUSTOMS_SUBMITTED
+    event that week, and as inspected when it also has a CUSTOMS_INSPECTED
+    event that week; the rate targets customs attention by carrier.
+    """
+    t, cid = F.col("event_type"), F.col("container_id")
+    rows = parsed.where(cid.isNotNull() & F.col("shipping_line").isNotNull() & F.col("event_time").isNotNull()
+                        & t.isin("CUSTOMS_SUBMITTED", "CUSTOMS_INSPECTED"))
+    week = F.date_trunc("week", utc_date(F.col("event_time")).cast("timestamp")).cast("date")
+    per_container = rows.groupBy(week.alias("week_start"), "shipping_line", "container_id").agg(
+        F.bool_or(t == "CUSTOMS_SUBMITTED").alias("_submitted"),
+        F.bool_or(t == "CUSTOMS_INSPECTED").alias("_inspected"),
+    )
+    agg = per_container.groupBy("week_start", "shipping_line").agg(
+        F.count_if(F.col("_submitted")).alias("containers_submitted"),
+        F.count_if(F.col("_submitted") & F.col("_inspected")).alias("containers_inspected"),
+    )
+    return agg.where(F.col("containers_submitted") > 0).select(
+        "week_start", "shipping_line", "containers_submitted", "containers_inspected",
+        (F.col("containers_inspected") * 100.0 / F.col("containers_submitted")).alias("inspection_rate_pct"),
+    )

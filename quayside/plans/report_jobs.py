@@ -60,3 +60,11 @@ def approx_distinct_containers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.stage_delay_quantiles(parsed(spark, data_dir))
+
+
+def zone_dwell_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_dwell_hours(parsed(spark, data_dir))
+
+
+def customs_inspection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customs_inspection_rate(parsed(spark, data_dir))

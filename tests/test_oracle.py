@@ -1,15 +1,18 @@
-"""Each batch query against its DuckDB statement over the same sf0.01 tables."""
+"""Each query (batch, storage and streaming replays) against its DuckDB statement at sf0.01."""
 
 from __future__ import annotations
 
 import pytest
 
 from quayside.operators.sql import oracle_queries
-from quayside.plans import kpi_jobs, lifecycle_jobs, movement_jobs, quality_jobs, report_jobs, tower_jobs
+from quayside.plans import (kpi_jobs, lifecycle_jobs, movement_jobs, quality_jobs, report_jobs, storage_jobs,
+                            tower_jobs)
+from quayside.streaming import jobs as stream_jobs
 
 from frames import assert_same_rows, duck_rows, spark_rows
 
-JOB_MODULES = [kpi_jobs, report_jobs, tower_jobs, lifecycle_jobs, quality_jobs, movement_jobs]
+JOB_MODULES = [kpi_jobs, report_jobs, tower_jobs, lifecycle_jobs, quality_jobs, movement_jobs, storage_jobs,
+               stream_jobs]
 STATEMENTS = oracle_queries()
 
 

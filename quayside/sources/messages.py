@@ -13,8 +13,8 @@ UTF-8 JSON object.  Decoding is strict about types and lenient about damage:
 * event_time is NULL unless it reads ``yyyy-MM-ddTHH:mm:ss`` with an optional
   fraction of up to six digits, taken as UTC.
 
-Parsing is one ``from_json`` per row with a declared schema; Catalyst prunes
-the JSON schema to the fields a query actually uses.
+Parsing is one ``from_json`` per message with the declared schema, evaluated
+once inside a generator however many fields a query reads.
 """
 
 from __future__ import annotations

@@ -206,3 +206,34 @@ def test_decode_envelope_gives_text(spark, messages):
     from quayside.sources.messages import decode_envelope
     row = decode_envelope(messages.where(F.col("key").isNotNull())).first()
     assert row.kafka_key.startswith("CONT_") and isinstance(row.json_data, str)
+
+
+def test_hourly_distinct_stream_within_bounds(spark, run_dir, messages):
+    src, _ = _source(spark, run_dir, messages, parts=2)
+    table = os.path.join(run_dir, "hourly")
+    P.start_hourly_distinct(P.message_stream(spark, src, max_files_per_trigger=1), table,
+                            os.path.join(run_dir, "ck"), trigger=AVAILABLE_NOW).awaitTermination()
+    got = {(r.hour_start, r.event_type): (r.events, r.containers_estimate)
+           for r in P.latest_per_key(spark, table, ["hour_start", "event_type"]).collect()}
+    events = parse_events(messages).where(F.col("event_time").isNotNull() & F.col("container_id").isNotNull())
+    exact = (events.groupBy(F.date_trunc("hour", "event_time").alias("h"), "event_type")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("container_id").alias("c")).collect())
+    assert len(exact) == len(got)
+    for r in exact:
+        n, est = got[(r.h, r.event_type)]
+        assert n == r.n and abs(est - r.c) <= 0.05 * r.c and (r.c >= 10 or est == r.c)
+
+
+def test_processor_tables_equal_batch(spark, small_dir):
+    from quayside.plans.storage_jobs import kpi_tables
+    from quayside.streaming import jobs
+    counts = {r.table: r.rows for r in jobs.run_port_streams(spark, small_dir).collect()}
+    messages = read_messages(spark, tables.table_path(small_dir, "container_messages"))
+    enriched = enrich(parse_events(messages))
+    assert counts["enriched_events"] == messages.count()
+    expected = kpi_tables(enriched)
+    for name in P.KPI_PROJECTIONS:
+        assert counts[name] == expected[name].count()
+    newest = enriched.select(F.max("event_time")).first()[0]
+    closed = kpis.flow_kpis(enriched).where(F.col("window_end") <= F.lit(newest - dt.timedelta(minutes=1)))
+    assert counts["flow_kpis"] == closed.count()

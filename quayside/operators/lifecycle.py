@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside import model
 from quayside.functions.timecols import MICROS_PER_HOUR, hours_between, plus_hours
-from quayside.operators.ordering import global_position
+from quayside.operators.ordering import running_total
 
 DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
 
@@ -94,12 +94,18 @@ def stalled_containers(parsed: DataFrame, state: DataFrame, stage_model: DataFra
 
 
 def port_pressure(parsed: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
-    """Pressure implied at each container's first event: 2.5 per container seen so far, capped at 100."""
+    """Pressure implied at each container's first event: 2.5 per container seen so far, capped at 100.
+
+    Containers are first counted per distinct first-event time, so any number
+    of containers that share a time cost one row; the running count over those
+    times is taken bucket by bucket (hours of time) and joined back.
+    """
     firsts = (parsed.where(F.col("container_id").isNotNull() & F.col("event_time").isNotNull())
               .groupBy("container_id").agg(F.min("event_time").alias("first_event_time")))
-    ranked = global_position(firsts, _time_bucket(F.col("first_event_time"), bucket_micros),
-                             [F.col("first_event_time")], "containers_so_far", with_ties=True)
-    return ranked.select(
+    per_time = firsts.groupBy("first_event_time").agg(F.count(F.lit(1)).alias("_arrivals"))
+    so_far = running_total(per_time, _time_bucket(F.col("first_event_time"), bucket_micros),
+                           [F.col("first_event_time")], F.col("_arrivals"), "containers_so_far")
+    return firsts.join(so_far.select("first_event_time", "containers_so_far"), "first_event_time").select(
         "container_id", "first_event_time", "containers_so_far",
         F.least(F.col("containers_so_far") * F.lit(model.PRESSURE_STEP),
                 F.lit(model.PRESSURE_MAX)).alias("port_pressure"),

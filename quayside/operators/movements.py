@@ -12,14 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import model
-from quayside.operators.ordering import global_position
-from quayside.functions.timecols import MICROS_PER_DAY
+from quayside.operators.ordering import global_position, sampled_bucket
 
-# Bucket sizes for the global numbering: one bucket per UTC day of movement
-# time, and blocks of sequence numbers for the order of first appearance.
-TIME_BUCKET_MICROS = MICROS_PER_DAY
+# Units are numbered in blocks of this many consecutive first sequence ids.
 SEQUENCE_BLOCK = 1_000_000
-NULL_TIME_BUCKET = 2**62
 
 
 def derived_columns() -> dict:
@@ -50,20 +46,22 @@ def distinct_movements(movements: DataFrame) -> DataFrame:
     return movements.dropDuplicates(["movement_id"])
 
 
-def assign_identifiers(movements: DataFrame) -> DataFrame:
+def assign_identifiers(movements: DataFrame, buckets: int | None = None) -> DataFrame:
     """sequence_id by (movement_time, NULL last; movement_id) and CONT_ names by first appearance.
 
     Both numberings are global orders computed bucket by bucket (see
-    ``operators.ordering``): days of movement time for the events, blocks of
-    sequence numbers for the units.
+    ``operators.ordering``).  Movements are cut into buckets at sampled
+    quantiles of their full order key, so even one timestamp shared by a
+    large share of the export is spread over many tasks; units are numbered
+    in blocks of consecutive first sequence ids.
     """
     once = distinct_movements(movements)
-    time_bucket = F.coalesce(
-        F.floor(F.unix_micros("movement_time") / F.lit(TIME_BUCKET_MICROS)).cast("long"),
-        F.lit(NULL_TIME_BUCKET).cast("long"))
+    spark = movements.sparkSession
+    key = [F.col("movement_time").isNull(), F.col("movement_time"), F.col("movement_id")]
+    n_buckets = buckets or 4 * spark.sparkContext.defaultParallelism
     numbered = global_position(
-        once, time_bucket, [F.col("movement_time").asc_nulls_last(), F.col("movement_id").asc()],
-        "sequence_id")
+        once, sampled_bucket(once, key, n_buckets),
+        [F.col("movement_time").asc_nulls_last(), F.col("movement_id").asc()], "sequence_id")
     firsts = (numbered.where(F.col("unit_number").isNotNull())
               .groupBy("unit_number").agg(F.min("sequence_id").alias("_first_seq")))
     units = global_position(

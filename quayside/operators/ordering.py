@@ -1,11 +1,17 @@
-"""Global positions without a single-partition window.
+"""Global positions and running totals without a single-partition window.
 
 Numbering rows in one global order (``row_number() OVER (ORDER BY ...)``
 with no PARTITION BY) moves every row through one task.  Instead rows are
 split into ordered buckets: a bucket column that never decreases along the
-order (an hour of event time, a block of sequence numbers).  Rows are ranked
-within their bucket in parallel, and each bucket's offset is the running sum
-of the per-bucket counts, a table with one row per bucket.
+order.  Rows are ranked (or summed) within their bucket in parallel, and each
+bucket's offset is the running sum of the per-bucket totals, a table with one
+row per bucket.
+
+Buckets come either from the data's own scale (an hour of event time, a block
+of sequence numbers) or from ``sampled_bucket``, which cuts the order at
+quantiles of a bounded sample of the full order key.  Because the key
+includes the tie-breaking columns, sampled buckets stay balanced even when a
+third of all rows share one timestamp.
 """
 
 from __future__ import annotations
@@ -13,32 +19,75 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+DEFAULT_SAMPLE_ROWS = 20_000
+
 
-def global_position(df: DataFrame, bucket: Column, order: list[Column], name: str,
-                    with_ties: bool = False) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order``.
+def running_total(df: DataFrame, bucket: Column, order: list[Column], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to and including this one in ``order``.
 
-    ``bucket`` must be non-decreasing along ``order``.  With ``with_ties`` the
-    value is the number of rows ordered at or before the row, ties included
-    (a RANGE frame), instead of a row number.
+    ``bucket`` must be non-decreasing along ``order``, and ``order`` must be a
+    total order (unique keys) for the result to be deterministic.
     """
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
+    b = df.withColumn("_bucket", bucket).withColumn("_v", value.cast("long"))
+    totals = b.groupBy("_bucket").agg(F.sum("_v").alias("_n"))
+    offsets = totals.select(
         "_bucket",
         F.coalesce(
             F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    if with_ties:
-        within = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    else:
-        within = F.row_number().over(w)
-    ranked = b.withColumn("_within", within)
+    w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = b.withColumn("_within", F.sum("_v").over(w))
     return (
         ranked.join(offsets, "_bucket")
         .withColumn(name, (F.col("_offset") + F.col("_within")).cast("long"))
-        .drop("_bucket", "_offset", "_within")
+        .drop("_bucket", "_offset", "_within", "_v")
     )
+
+
+def global_position(df: DataFrame, bucket: Column, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order`` (a total order)."""
+    return running_total(df, bucket, order, F.lit(1), name)
+
+
+def _null_first_key(values: tuple) -> tuple:
+    return tuple((0,) if v is None else (1, v) for v in values)
+
+
+def sampled_bucket(df: DataFrame, key: list[Column], buckets: int,
+                   sample_rows: int = DEFAULT_SAMPLE_ROWS) -> Column:
+    """A bucket column that cuts ``key`` order (ascending, NULL first) at sampled quantiles.
+
+    At most about ``sample_rows`` keys are sampled to the driver; the bucket of
+    a row is found by a balanced tree of struct comparisons (depth log2 of
+    ``buckets``), which stays inside generated code.
+    """
+    names = [f"k{i}" for i in range(len(key))]
+    struct_key = F.struct(*[c.alias(n) for c, n in zip(key, names)])
+    total = df.count()
+    if total == 0 or buckets <= 1:
+        return F.lit(0)
+    fraction = min(1.0, sample_rows / total)
+    sample = sorted((tuple(r) for r in df.select(*[c.alias(n) for c, n in zip(key, names)])
+                     .sample(fraction=fraction, seed=7).collect()), key=_null_first_key)
+    if not sample:
+        return F.lit(0)
+    cuts = []
+    for i in range(1, buckets):
+        cut = sample[min(len(sample) - 1, (len(sample) * i) // buckets)]
+        if not cuts or _null_first_key(cut) > _null_first_key(cuts[-1]):
+            cuts.append(cut)
+
+    def literal(values: tuple) -> Column:
+        return F.struct(*[F.lit(v).cast(df.select(c).schema[0].dataType).alias(n)
+                          for v, c, n in zip(values, key, names)])
+
+    def tree(lo: int, hi: int) -> Column:
+        # Bucket index in [lo, hi]; cut j separates bucket j from bucket j + 1.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(struct_key < literal(cuts[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
+
+    return tree(0, len(cuts))

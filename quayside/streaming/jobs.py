@@ -124,11 +124,11 @@ def stream_hourly_distinct_containers(spark: SparkSession, data_dir: str) -> Dat
 
 
 def run_port_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processor: enriched table, four per-event KPI tables and the flow table, together.
+    """The processor: enriched events, the four per-event KPI tables and the flow table, together.
 
-    Three queries share one topic: the enriched-event table, one query that
-    enriches each batch once and writes the four per-event KPI tables, and
-    the windowed flow query.  Returns (table, rows) of what was stored.
+    Two queries share the topic: one enriches each micro-batch once and writes
+    the enriched table and the four per-event KPI tables from it, the other
+    keeps the windowed flow table.  Returns (table, rows) of what was stored.
     """
     from pyspark.sql import functions as F
     run = new_run_dir(spark, "run_port_streams")
@@ -136,9 +136,8 @@ def run_port_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     ck = os.path.join(run, "_checkpoints")
     cores = spark.sparkContext.defaultParallelism
     queries = [
-        P.start_enriched_table(P.message_stream(spark, source, spread=cores), os.path.join(run, "enriched_events"),
-                               os.path.join(ck, "enriched"), REPLAY),
-        P.start_kpi_tables(P.message_stream(spark, source, spread=cores), run, os.path.join(ck, "kpis"), REPLAY),
+        P.start_kpi_tables(P.message_stream(spark, source, spread=cores), run, os.path.join(ck, "events"),
+                           REPLAY, with_enriched=True),
         P.start_flow_table(P.message_stream(spark, source, spread=cores), os.path.join(run, "flow_kpis"),
                            os.path.join(ck, "flow"), trigger=REPLAY),
     ]

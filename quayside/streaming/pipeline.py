@@ -136,16 +136,20 @@ def start_kpi_table(envelope: DataFrame, table: str, table_path: str, checkpoint
     return _trigger(writer, trigger).start()
 
 
-def start_kpi_tables(envelope: DataFrame, root: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+def start_kpi_tables(envelope: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
+                     with_enriched: bool = False) -> StreamingQuery:
     """Write the four per-event KPI tables from one query: the topic is read and parsed once.
 
-    Each micro-batch is enriched once and persisted for the four writes, then
+    Each micro-batch is enriched once and persisted for the writes, then
     released; each table gets the batch in its own ``batch_id`` partition.
+    With ``with_enriched`` the enriched events themselves are stored too
+    (table ``enriched_events``), so one query feeds every per-event table.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
+            if with_enriched:
+                sinks.write_batch(df, os.path.join(root, "enriched_events"), batch_id)
             for name, projection in KPI_PROJECTIONS.items():
                 sinks.write_batch(kpis.sink_projection(projection(df)), os.path.join(root, name), batch_id)
         finally:

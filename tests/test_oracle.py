@@ -5,27 +5,21 @@ from __future__ import annotations
 import pytest
 
 from quayside.operators.sql import oracle_queries
-from quayside.plans import (kpi_jobs, lifecycle_jobs, movement_jobs, quality_jobs, report_jobs, storage_jobs,
-                            tower_jobs)
-from quayside.streaming import jobs as stream_jobs
+from quayside.plans.catalog import jobs
 
 from frames import assert_same_rows, duck_rows, spark_rows
 
-JOB_MODULES = [kpi_jobs, report_jobs, tower_jobs, lifecycle_jobs, quality_jobs, movement_jobs, storage_jobs,
-               stream_jobs]
 STATEMENTS = oracle_queries()
+JOBS = jobs()
 
 
-def job(name):
-    for module in JOB_MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
-    raise KeyError(name)
+def test_every_statement_names_a_job():
+    assert set(STATEMENTS) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_query_matches_statement(spark, duck, sf_dir, name):
-    df = job(name)(spark, sf_dir)
+    df = JOBS[name](spark, sf_dir)
     cols, got = spark_rows(df)
     ecols, expected = duck_rows(duck, STATEMENTS[name])
     assert cols == ecols, f"columns {cols} != {ecols}"

@@ -98,7 +98,7 @@ def container_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = os.path.join(run, "container_state")
     stages = dimension(read_stage_model(spark, data_dir))
     _finish(P.start_container_state(env, stages, table, os.path.join(run, "_checkpoint"), REPLAY))
-    return P.read_snapshot(spark, table).select(*STATE_COLUMNS)
+    return P.read_state_table(spark, table).select(*STATE_COLUMNS)
 
 
 def live_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:

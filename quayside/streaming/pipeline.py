@@ -10,10 +10,11 @@ Exactly-once storage comes from two mechanisms:
   ``batch_id=n`` with overwrite (``sources.sinks.write_batch``), so a replayed
   batch replaces its earlier attempt.
 
-Tables that are updated in place (container state, live buffer) are written as
-versioned snapshots ``version=n``: batch ``n`` merges its changes into the
-newest version below ``n`` and writes version ``n``; readers take the newest
-complete version.  A replayed batch rebuilds the same version.
+The container state table is updated in place: each batch upserts the rows of
+the containers it changed, rewriting only the hash buckets they fall in.  The
+live buffer is written as versioned snapshots ``version=n``: batch ``n`` merges
+its rows into the newest version below ``n`` and writes version ``n``; readers
+take the newest complete version.  A replayed batch gives the same table.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from quayside.functions.features import enrich
 from quayside.functions.timecols import utc_date
 from quayside.operators import kpis, lifecycle, tower
 from quayside.sources import sinks
+from quayside.session import checkpoint_root
 from quayside.sources.messages import parse_events
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -211,20 +213,61 @@ def container_state_updates(envelope: DataFrame, stage_model: DataFrame) -> Data
     return state.select(*lifecycle.STATE_COLUMNS)
 
 
+STATE_BUCKETS = 64
+
+
+def _state_bucket(buckets: int):
+    return F.pmod(F.xxhash64("container_id"), F.lit(buckets)).cast("int")
+
+
+def upsert_by_container(changed: DataFrame, table_path: str, buckets: int = STATE_BUCKETS) -> None:
+    """Replace the rows of the changed containers in a table partitioned by container bucket.
+
+    Only the buckets the batch touches are read, merged and rewritten
+    (dynamic partition overwrite), so a batch costs the size of those
+    buckets, not of the whole table.  The merged rows are checkpointed to the
+    shared checkpoint folder before the overwrite, so the write never reads
+    the files it replaces.  Re-applying the same batch gives the same table.
+    """
+    spark = changed.sparkSession
+    keyed = changed.withColumn("bucket", _state_bucket(buckets))
+    touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    if _exists(spark, table_path):
+        current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
+        merged = current.join(keyed.select("container_id"), "container_id", "left_anti").unionByName(keyed)
+    else:
+        merged = keyed
+    checkpoint_root(spark)
+    (merged.repartition("bucket").checkpoint(eager=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table_path))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def read_state_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).drop("bucket")
+
+
 def start_container_state(envelope: DataFrame, stage_model: DataFrame, table_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep the container state table current: upsert changed containers by container_id.
 
     The aggregate's state lives in the state store (checkpointed); each batch
     emits the full current row of every container it touched, which replaces
-    that container's row in a new snapshot version.
+    that container's row in the table (see ``upsert_by_container``).
     """
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        current = read_snapshot(spark, table_path, before=batch_id)
-        merged = changed if current is None else (
-            current.join(changed.select("container_id"), "container_id", "left_anti").unionByName(changed))
-        _write_snapshot(merged.repartition("container_id"), table_path, batch_id)
+        changed.persist()
+        try:
+            upsert_by_container(changed, table_path)
+        finally:
+            changed.unpersist()
     writer = (container_state_updates(envelope, stage_model).writeStream.outputMode("update")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()

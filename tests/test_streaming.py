@@ -111,7 +111,7 @@ def test_container_state_stream_equals_batch(spark, run_dir, messages, small_dir
     _publish(paths[3:], src, start_index=3)
     P.start_container_state(P.message_stream(spark, src, max_files_per_trigger=1), stages, table, ck,
                             AVAILABLE_NOW).awaitTermination()
-    state = P.read_snapshot(spark, table).select(*lifecycle.STATE_COLUMNS)
+    state = P.read_state_table(spark, table).select(*lifecycle.STATE_COLUMNS)
     assert state.count() == state.select("container_id").distinct().count()
     _same(state, lifecycle.container_state(parse_events(messages), stages).select(*lifecycle.STATE_COLUMNS))
 
@@ -237,3 +237,16 @@ def test_processor_tables_equal_batch(spark, small_dir):
     newest = enriched.select(F.max("event_time")).first()[0]
     closed = kpis.flow_kpis(enriched).where(F.col("window_end") <= F.lit(newest - dt.timedelta(minutes=1)))
     assert counts["flow_kpis"] == closed.count()
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, run_dir):
+    table = os.path.join(run_dir, "state")
+    rows = [(f"CONT_{i:05d}", i) for i in range(200)]
+    P.upsert_by_container(spark.createDataFrame(rows, "container_id string, step int"), table, buckets=8)
+    before = {f: os.path.getmtime(os.path.join(table, f)) for f in os.listdir(table) if f.startswith("bucket=")}
+    P.upsert_by_container(spark.createDataFrame([("CONT_00007", 99)], "container_id string, step int"), table, 8)
+    P.upsert_by_container(spark.createDataFrame([("CONT_00007", 99)], "container_id string, step int"), table, 8)
+    after = {f: os.path.getmtime(os.path.join(table, f)) for f in os.listdir(table) if f.startswith("bucket=")}
+    assert sum(before[f] != after[f] for f in before) == 1
+    got = dict(P.read_state_table(spark, table).select("container_id", "step").collect())
+    assert len(got) == 200 and got["CONT_00007"] == 99 and got["CONT_00008"] == 8

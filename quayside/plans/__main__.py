@@ -23,7 +23,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(available)))
+        for name in sorted(available):
+            summary = (available[name].__doc__ or "").strip().splitlines()
+            print(f"{name:36} {summary[0] if summary else ''}")
         return
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data folder; use --list")

@@ -33,18 +33,22 @@ def daily_stage_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bottleneck_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event, unreadable ones included: local bottleneck flag, bottleneck score, zone pressure index."""
     return kpis.bottleneck_kpis(enriched(spark, data_dir))
 
 
 def customs_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customs event: delay flag, inspection pressure, manual review, risk tier, clearance efficiency, high-risk cargo."""
     return kpis.customs_kpis(enriched(spark, data_dir))
 
 
 def congestion_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: zone pressure score, delay congestion score, bottleneck rate, congestion trend, heat score."""
     return kpis.congestion_kpis(enriched(spark, data_dir))
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: executive risk index, port health, stability, alert level, priority queue, summary label."""
     return kpis.executive_kpis(enriched(spark, data_dir))
 
 

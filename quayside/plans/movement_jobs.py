@@ -10,15 +10,18 @@ from quayside.sources.publish import encode_events
 
 
 def derive_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movement row: event category, delay hours and delayed flag derived from stage, hours and status."""
     return mv.derive_event_fields(movements(spark, data_dir))
 
 
 def assign_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movement: sequence id in time order and CONT_ name in order of first appearance."""
     return mv.assign_identifiers(movements(spark, data_dir)).select(
         "movement_id", "unit_number", "sequence_id", "container_id")
 
 
 def build_events_from_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full container events built from the movement export, ready to publish or analyse."""
     return mv.build_events_from_movements(movements(spark, data_dir))
 
 

@@ -10,61 +10,76 @@ from quayside.sources.messages import is_readable
 
 
 def daily_port_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per UTC day: events, containers, deliveries, delays, failures, bottlenecks, mean delay and pressure."""
     return reports.daily_port_summary(enriched(spark, data_dir))
 
 
 def customs_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of customs events: containers, manual reviews, delays, high-risk cargo, mean inspection pressure."""
     return reports.customs_risk_summary(enriched(spark, data_dir))
 
 
 def executive_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, containers and P1 events per UTC day and executive alert level, for the trend report."""
     return reports.executive_alert_summary(enriched(spark, data_dir))
 
 
 def bottleneck_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and stage: events, bottleneck events, bottleneck rate and mean bottleneck score."""
     return reports.bottleneck_hotspots(enriched(spark, data_dir))
 
 
 def shipping_line_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipping line: events, containers, delays, failures, delay rate, mean delay and risk, to compare carriers."""
     return reports.shipping_line_performance(enriched(spark, data_dir))
 
 
 def failure_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (status, failure reason) of readable messages: events, containers, first and last seen."""
     return reports.failure_reason_breakdown(parsed(spark, data_dir), is_readable())
 
 
 def zone_daily_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and zone: events, bottleneck events, mean operational heat score, peak pressure."""
     return reports.zone_daily_congestion(enriched(spark, data_dir))
 
 
 def port_pressure_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour: events, mean and peak pressure, high-pressure events, delayed events."""
     return reports.port_pressure_by_hour(parsed(spark, data_dir))
 
 
 def stage_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stage: mean planned, actual and delay hours, mean efficiency, planned hours outside the stage model."""
     return reports.stage_duration_stats(enriched(spark, data_dir), stage_model(spark, data_dir))
 
 
 def observed_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed delay, failure and hold shares per stage and pressure level, beside the stage model's probability."""
     rows = lifecycle.with_delay_probability(enriched(spark, data_dir), stage_model(spark, data_dir))
     return reports.observed_delay_rates(rows)
 
 
 def fit_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stage: a logistic model of delay against pressure, fitted to observed outcomes."""
     return delay_model.fit_delay_model(parsed(spark, data_dir), stage_model(spark, data_dir))
 
 
 def approx_distinct_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and approximate distinct containers per UTC day and stage (HyperLogLog)."""
     return sketches.approx_distinct_containers(parsed(spark, data_dir))
 
 
 def stage_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delay hours per stage, for service levels."""
     return sketches.stage_delay_quantiles(parsed(spark, data_dir))
 
 
 def zone_dwell_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per container and zone: first and last event there and the hours between, for yard planning."""
     return reports.zone_dwell_hours(parsed(spark, data_dir))
 
 
 def customs_inspection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC week and shipping line: containers submitted to customs, inspected, and the inspection rate."""
     return reports.customs_inspection_rate(parsed(spark, data_dir))

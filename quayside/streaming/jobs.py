@@ -38,6 +38,7 @@ def _finish(query) -> None:
 
 
 def stream_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the topic into the enriched event table (every message once); returns the table."""
     run, env = _replay(spark, data_dir, "stream_enriched_events")
     table = os.path.join(run, "enriched_events")
     _finish(P.start_enriched_table(env, table, os.path.join(run, "_checkpoint"), REPLAY))
@@ -45,6 +46,7 @@ def stream_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_flow_kpis_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow indicators emitted once per 1-minute window after the 1-minute watermark closes it."""
     run, env = _replay(spark, data_dir, "stream_flow_kpis_final")
     table = os.path.join(run, "flow_final")
     _finish(P.start_flow_final(env, table, os.path.join(run, "_checkpoint"), trigger=REPLAY))
@@ -52,6 +54,7 @@ def stream_flow_kpis_final(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_flow_kpis_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow indicators re-emitted per changed window at each trigger; returns each window's last value."""
     run, env = _replay(spark, data_dir, "stream_flow_kpis_updates")
     table = os.path.join(run, "flow_updates")
     _finish(P.start_flow_updates(env, table, os.path.join(run, "_checkpoint"), trigger=REPLAY))
@@ -59,6 +62,7 @@ def stream_flow_kpis_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored flow KPI table: closed windows without their bounds, one write per micro-batch."""
     run, env = _replay(spark, data_dir, "stream_flow_table")
     table = os.path.join(run, "flow_kpis")
     _finish(P.start_flow_table(env, table, os.path.join(run, "_checkpoint"), trigger=REPLAY))
@@ -73,26 +77,31 @@ def _kpi_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
 
 
 def stream_bottleneck_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bottleneck KPI table kept current from the topic (label column dropped)."""
     from quayside.operators.kpis import BOTTLENECK_COLUMNS
     return _kpi_table(spark, data_dir, "bottleneck_kpis", BOTTLENECK_COLUMNS[:-1])
 
 
 def stream_customs_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored customs KPI table kept current from the topic (label column dropped)."""
     from quayside.operators.kpis import CUSTOMS_COLUMNS
     return _kpi_table(spark, data_dir, "customs_kpis", CUSTOMS_COLUMNS[:-1])
 
 
 def stream_congestion_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored congestion KPI table kept current from the topic (label column dropped)."""
     from quayside.operators.kpis import CONGESTION_COLUMNS
     return _kpi_table(spark, data_dir, "congestion_kpis", CONGESTION_COLUMNS[:-1])
 
 
 def stream_executive_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored executive KPI table kept current from the topic (label column dropped)."""
     from quayside.operators.kpis import EXECUTIVE_COLUMNS
     return _kpi_table(spark, data_dir, "executive_kpis", EXECUTIVE_COLUMNS[:-1])
 
 
 def container_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The container state table upserted by container as events arrive; returns the final table."""
     from quayside.operators.lifecycle import STATE_COLUMNS
     run, env = _replay(spark, data_dir, "container_state_stream")
     table = os.path.join(run, "container_state")
@@ -102,6 +111,7 @@ def container_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control tower's rolling buffer of the newest 3,000 messages, refreshed per micro-batch."""
     run, env = _replay(spark, data_dir, "live_buffer_stream")
     table = os.path.join(run, "live_buffer")
     _finish(P.start_live_buffer(env, table, os.path.join(run, "_checkpoint"), 3000, REPLAY))
@@ -109,6 +119,7 @@ def live_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic unchanged, partitioned by broker UTC date; restarts add nothing twice."""
     run, env = _replay(spark, data_dir, "archive_raw_messages", decode=False)
     table = os.path.join(run, "raw_messages")
     _finish(P.start_archive(env, table, os.path.join(run, "_checkpoint"), REPLAY))
@@ -116,6 +127,7 @@ def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_distinct_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming events and HyperLogLog distinct containers per event-time hour and stage."""
     run, env = _replay(spark, data_dir, "stream_hourly_distinct_containers")
     table = os.path.join(run, "hourly_distinct")
     _finish(P.start_hourly_distinct(env, table, os.path.join(run, "_checkpoint"), trigger=REPLAY))

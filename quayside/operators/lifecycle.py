@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quayside import model
 from quayside.functions.timecols import MICROS_PER_HOUR, hours_between, plus_hours
 from quayside.operators.ordering import running_total
+from quayside.session import checkpoint_root
 
 DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
 
@@ -135,7 +136,15 @@ def delay_probability(parsed: DataFrame, stage_model: DataFrame) -> DataFrame:
 
 
 def _sequenced(rows: DataFrame, bucket_micros: int) -> DataFrame:
-    return rows.withColumn("_bucket", _time_bucket(F.col("event_time"), bucket_micros))
+    """Rows with their time bucket, stored once in the shared checkpoint folder.
+
+    The sequence jobs read these rows twice (the per-row window and the
+    per-bucket carry).  Checkpointing the few columns they need writes them
+    once and cuts the lineage, so the message values are decoded once and a
+    lost executor re-reads stored rows instead of decoding again.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.withColumn("_bucket", _time_bucket(F.col("event_time"), bucket_micros)).checkpoint(eager=True)
 
 
 def _bucket_window() -> Window:

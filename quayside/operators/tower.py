@@ -58,13 +58,26 @@ def live_container_counts(parsed: DataFrame, n: int = 300) -> DataFrame:
 
 
 def _tagged_windows(parsed: DataFrame, n: int) -> DataFrame:
-    live = live_window(parsed, n).withColumn("_live", F.lit(True))
-    prev = previous_window(parsed, n).withColumn("_live", F.lit(False))
-    return live.unionByName(prev)
+    """The newest ``2n`` messages, each flagged as in the live and/or previous window.
+
+    One top-k selection serves both windows: the live window is the first
+    ``n`` of them newest-first, the previous window the last ``n`` (the two
+    overlap when fewer than ``2n`` messages exist).  The ranking window runs
+    over at most ``2n`` rows.
+    """
+    top = parsed.orderBy(*newest_first()).limit(2 * n)
+    ranked = top.withColumns({
+        "_rank": F.row_number().over(Window.orderBy(*newest_first())),
+        "_total": F.count(F.lit(1)).over(Window.partitionBy()),
+    })
+    return ranked.withColumns({
+        "_in_live": F.col("_rank") <= n,
+        "_in_previous": F.col("_total") - F.col("_rank") < n,
+    })
 
 
 def _by_window(value, live: bool):
-    return F.when(F.col("_live") == F.lit(live), value)
+    return F.when(F.col("_in_live" if live else "_in_previous"), value)
 
 
 def window_deltas(parsed: DataFrame, n: int = 300) -> DataFrame:

@@ -79,18 +79,36 @@ def next_stage(state: DataFrame, stage_model: DataFrame) -> DataFrame:
             .select("container_id", "step", "next_stage"))
 
 
-def stalled_containers(parsed: DataFrame, state: DataFrame, stage_model: DataFrame,
-                       idle_hours: float = 48.0) -> DataFrame:
-    """Undelivered containers whose last event is ``idle_hours`` or more before the newest event."""
-    as_of = parsed.select(F.max("event_time")).scalar()
+def stalled_containers(parsed: DataFrame, stage_model: DataFrame, idle_hours: float = 48.0) -> DataFrame:
+    """Undelivered containers whose last event is ``idle_hours`` or more before the newest event.
+
+    One aggregate per container over all rows gives both the container state
+    (from rows of known stages) and each container's newest event time of any
+    kind; that small table is checkpointed, and the newest event in the data
+    is its maximum, so the events are read and decoded once.
+    """
+    rows = parsed.join(stage_steps(stage_model), "event_type", "left")
+    staged = F.col("step").isNotNull()
+    latest = F.max(F.when(staged, F.struct(*[F.col(c) for c in SEQUENCE_ORDER], "event_type")))
+    per_container = rows.groupBy("container_id").agg(
+        (F.max("step") + 1).cast("int").alias("step"),
+        F.bool_or(staged & (F.col("event_type") == model.DELIVERED)).alias("completed"),
+        latest.alias("_latest"),
+        F.max(F.when(staged, F.col("event_time"))).alias("last_event_time"),
+        F.max("event_time").alias("_newest_any"),
+    )
+    checkpoint_root(parsed.sparkSession)
+    per_container = per_container.checkpoint(eager=True)
+    as_of = per_container.select(F.max("_newest_any")).scalar()
     idle = hours_between(F.col("last_event_time"), as_of)
     cutoff = F.unix_micros(as_of) - F.lit(int(round(idle_hours * MICROS_PER_HOUR)))
-    stalled = state.where(~F.col("completed") & F.col("last_event_time").isNotNull()).where(
-        F.unix_micros(F.col("last_event_time")) <= cutoff)
+    stalled = per_container.where(
+        F.col("container_id").isNotNull() & F.col("step").isNotNull() & ~F.col("completed")
+        & F.col("last_event_time").isNotNull() & (F.unix_micros(F.col("last_event_time")) <= cutoff))
     with_next = stalled.join(
         stage_model.select(F.col("step").alias("_s"), F.col("stage").alias("next_stage")),
         F.col("step") == F.col("_s"), "left")
-    return with_next.select("container_id", "last_stage", "last_event_time",
+    return with_next.select("container_id", F.col("_latest.event_type").alias("last_stage"), "last_event_time",
                             idle.alias("idle_hours"), "next_stage")
 
 

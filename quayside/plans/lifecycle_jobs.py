@@ -22,8 +22,7 @@ def next_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stalled_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undelivered containers idle 48 hours or more before the newest event, with their next stage."""
-    events, stages = parsed(spark, data_dir), stage_model(spark, data_dir)
-    return lifecycle.stalled_containers(events, lifecycle.container_state(events, stages), stages, 48.0)
+    return lifecycle.stalled_containers(parsed(spark, data_dir), stage_model(spark, data_dir), 48.0)
 
 
 def port_pressure(spark: SparkSession, data_dir: str) -> DataFrame:

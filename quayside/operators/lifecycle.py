@@ -121,6 +121,10 @@ def port_pressure(parsed: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS)
     """
     firsts = (parsed.where(F.col("container_id").isNotNull() & F.col("event_time").isNotNull())
               .groupBy("container_id").agg(F.min("event_time").alias("first_event_time")))
+    # Read three times below (per-time counts, their running total, the
+    # join back); stored once so the events are decoded once.
+    checkpoint_root(parsed.sparkSession)
+    firsts = firsts.checkpoint(eager=True)
     per_time = firsts.groupBy("first_event_time").agg(F.count(F.lit(1)).alias("_arrivals"))
     so_far = running_total(per_time, _time_bucket(F.col("first_event_time"), bucket_micros),
                            [F.col("first_event_time")], F.col("_arrivals"), "containers_so_far")

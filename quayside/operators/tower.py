@@ -144,10 +144,10 @@ def _count_by(events: DataFrame, key: str) -> DataFrame:
 def _with_share(counts: DataFrame) -> DataFrame:
     """share_pct = events * 100 / total events over all groups.
 
-    The total comes from a scalar subquery over the grouped counts (one row
-    per group), so no row of the event table is moved for it.
+    The total is a window over the grouped counts (one row per group), so no
+    row of the event table moves for it and the events are read once.
     """
-    total = counts.select(F.sum("events")).scalar()
+    total = F.sum("events").over(Window.partitionBy())
     return counts.withColumn("share_pct", F.col("events") * 100.0 / total)
 
 

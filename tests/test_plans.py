@@ -42,3 +42,28 @@ def test_sequence_windows_are_split_by_time_bucket(spark, sf_dir, job):
     assert windows
     for line in windows:
         assert "_bucket" in line or "partitionBy" not in line
+
+
+def _formatted(df) -> str:
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+def _batch_jobs():
+    from quayside.plans import kpi_jobs, lifecycle_jobs, quality_jobs, report_jobs, tower_jobs
+    for module in (kpi_jobs, report_jobs, tower_jobs, lifecycle_jobs, quality_jobs):
+        for name in sorted(dir(module)):
+            fn = getattr(module, name)
+            if (callable(fn) and getattr(fn, "__module__", "") == module.__name__
+                    and fn.__code__.co_varnames[:2] == ("spark", "data_dir")):
+                yield name, fn
+
+
+@pytest.mark.parametrize("name,job", list(_batch_jobs()))
+def test_topic_decoded_at_most_once(spark, small_dir, name, job):
+    plan = _formatted(job(spark, small_dir))
+    assert plan.count("inline(array(from_json(") <= 1, name

@@ -10,6 +10,7 @@ BASE_TIME = dt.datetime(2026, 3, 2, 8, 0, 0)
 
 
 def event(**fields) -> dict:
+    """A made-up parsed event: all fields NULL except those given."""
     row = {f: None for f in model.PARSED_FIELDS}
     row.update(msg_partition=0, msg_offset=0, msg_timestamp=BASE_TIME)
     row.update(fields)

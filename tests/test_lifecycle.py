@@ -19,6 +19,7 @@ T0 = dt.datetime(2026, 3, 2, 0, 0)
 
 
 def _journey(cid, stages, start, attrs=None, offset=0, hours=3):
+    """Made-up events of one container through the given stages, ``hours`` apart."""
     attrs = attrs or {}
     rows = []
     for i, stage in enumerate(stages):

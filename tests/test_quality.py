@@ -11,6 +11,7 @@ from quayside.sources import tables
 
 from events import event, parsed_frame
 
+# A made-up, fully valid customs event; each fault below changes a copy of it.
 CLEAN = dict(sequence_id=1, container_id="CONT_00001", event_type="CUSTOMS_SUBMITTED", event_category="CUSTOMS",
              event_time=dt.datetime(2026, 3, 3, 8, 0), container_type="40FT", shipping_line="ORCA_OCEAN",
              zone="CUSTOMS_AREA", weight=18250.75, port_name="Saltmere Harbour", planned_duration_hours=18,

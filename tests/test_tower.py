@@ -12,6 +12,7 @@ from events import event, parsed_frame
 
 
 def _rows(n, **extra):
+    """Made-up messages arriving one second apart over seven containers."""
     base = dt.datetime(2026, 3, 2)
     return [event(msg_partition=i % 3, msg_offset=i, msg_timestamp=base + dt.timedelta(seconds=i),
                   sequence_id=i, container_id=f"CONT_{i % 7:05d}", system_pressure=2.5 * (1 + i % 40),

@@ -144,15 +144,9 @@ def run_port_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
     run = new_run_dir(spark, "run_port_streams")
-    source = tables.table_path(data_dir, "container_messages")
-    ck = os.path.join(run, "_checkpoints")
-    cores = spark.sparkContext.defaultParallelism
-    queries = [
-        P.start_kpi_tables(P.message_stream(spark, source, spread=cores), run, os.path.join(ck, "events"),
-                           REPLAY, with_enriched=True),
-        P.start_flow_table(P.message_stream(spark, source, spread=cores), os.path.join(run, "flow_kpis"),
-                           os.path.join(ck, "flow"), trigger=REPLAY),
-    ]
+    queries = P.run_processor(spark, tables.table_path(data_dir, "container_messages"), run,
+                              os.path.join(run, "_checkpoints"), trigger=REPLAY,
+                              spread=spark.sparkContext.defaultParallelism)
     for q in queries:
         _finish(q)
     names = ["enriched_events", "flow_kpis", *P.KPI_PROJECTIONS]

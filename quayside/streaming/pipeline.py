@@ -320,3 +320,33 @@ def latest_per_key(spark: SparkSession, table_path: str, keys: list[str]) -> Dat
     cols = [c for c in df.columns if c != sinks.BATCH_COLUMN]
     last = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), sinks.BATCH_COLUMN).alias("_r"))
     return last.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def run_processor(spark: SparkSession, source: str, root: str, checkpoints: str, fmt: str = "parquet",
+                  options: dict | None = None, trigger: dict | None = None, spread: int | None = None,
+                  previews: bool = False) -> list[StreamingQuery]:
+    """Start the event processor: every table the topic feeds, from two queries.
+
+    One query enriches each micro-batch once and writes the enriched events and
+    the four per-event KPI tables; the other keeps the windowed flow table.
+    With ``previews`` two console queries show the enriched events (every 5
+    seconds) and the flow updates (every 10 seconds).  Returns the started
+    queries; ``await_any`` blocks until one of them ends.
+    """
+    def topic() -> DataFrame:
+        return message_stream(spark, source, fmt, options, spread=spread)
+
+    queries = [
+        start_kpi_tables(topic(), root, os.path.join(checkpoints, "events"), trigger, with_enriched=True),
+        start_flow_table(topic(), os.path.join(root, "flow_kpis"), os.path.join(checkpoints, "flow"),
+                         trigger=trigger),
+    ]
+    if previews:
+        queries.append(start_preview(enriched_events(topic()), "append", {"processingTime": "5 seconds"}))
+        queries.append(start_preview(flow_stream(topic()), "update", {"processingTime": "10 seconds"}))
+    return queries
+
+
+def await_any(spark: SparkSession) -> None:
+    """Block until any active streaming query of the session ends (or fails)."""
+    spark.streams.awaitAnyTermination()

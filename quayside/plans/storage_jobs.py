@@ -59,7 +59,11 @@ def ingest_events(spark: SparkSession, messages_path: str, table_path: str, quar
     input leaves them unchanged.
     """
     messages = read_messages(spark, messages_path)
+    # Rebalancing on the partition column lets AQE gather each date's rows and
+    # split large dates evenly, so the table gets a few well-sized files per
+    # date instead of one small file per task and date.
     (distinct_readable_events(messages).select(*EVENT_TABLE_COLUMNS)
+     .hint("rebalance", "event_date")
      .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
     (quarantined_messages(messages)
      .write.mode("overwrite").parquet(quarantine_path))

@@ -227,3 +227,36 @@ def customs_inspection_rate(parsed: DataFrame) -> DataFrame:
         "week_start", "shipping_line", "containers_submitted", "containers_inspected",
         (F.col("containers_inspected") * 100.0 / F.col("containers_submitted")).alias("inspection_rate_pct"),
     )
+
+
+def line_delivery_sla(parsed: DataFrame, sla_hours: float = 72.0) -> DataFrame:
+    """Per shipping line: containers arrived, delivered, delivered within ``sla_hours``, turnaround.
+
+    A container belongs to the line on its earliest VESSEL_ARRIVED event; its
+    turnaround is the hours from that arrival to its earliest DELIVERED event.
+    Containers still in port count as arrived but not delivered.  Carriers are
+    compared on how quickly their boxes leave the port.
+    """
+    t, et = F.col("event_type"), F.col("event_time")
+    per_container = (
+        parsed.where(F.col("container_id").isNotNull() & et.isNotNull() & t.isin("VESSEL_ARRIVED", model.DELIVERED))
+        .groupBy("container_id").agg(
+            F.min(F.when(t == "VESSEL_ARRIVED", F.struct(et.alias("at"), F.col("shipping_line").alias("line"))))
+            .alias("_arrival"),
+            F.min(F.when(t == model.DELIVERED, et)).alias("_delivered"),
+        )
+        .where(F.col("_arrival").isNotNull() & F.col("_arrival.line").isNotNull())
+    )
+    turnaround = hours_between(F.col("_arrival.at"), F.col("_delivered"))
+    rows = per_container.select(F.col("_arrival.line").alias("shipping_line"), turnaround.alias("_hours"))
+    agg = rows.groupBy("shipping_line").agg(
+        F.count(F.lit(1)).alias("containers_arrived"),
+        F.count("_hours").alias("containers_delivered"),
+        F.count_if(F.col("_hours") <= F.lit(float(sla_hours))).alias("delivered_within_sla"),
+        F.avg("_hours").alias("avg_turnaround_hours"),
+    )
+    return agg.select(
+        "shipping_line", "containers_arrived", "containers_delivered", "delivered_within_sla",
+        (F.col("delivered_within_sla") * 100.0 / F.col("containers_arrived")).alias("sla_rate_pct"),
+        "avg_turnaround_hours",
+    )

@@ -83,3 +83,8 @@ def zone_dwell_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def customs_inspection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC week and shipping line: containers submitted to customs, inspected, and the inspection rate."""
     return reports.customs_inspection_rate(parsed(spark, data_dir))
+
+
+def line_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipping line: containers arrived and delivered, share delivered within 72 hours, mean turnaround."""
+    return reports.line_delivery_sla(parsed(spark, data_dir), 72.0)

@@ -8,7 +8,6 @@ out by hand from the formulas.
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from quayside.functions.features import enrich
 from quayside.operators import kpis

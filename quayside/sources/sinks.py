@@ -50,3 +50,21 @@ def jdbc_table_writer(url: str, properties: dict | None = None):
     def write(df: DataFrame, table: str) -> None:
         jdbc_append(df, url, table, properties)
     return write
+
+
+def batch_partition_writer(table_path: str):
+    """A micro-batch writer (df, batch_id) that overwrites the batch's own partition (exactly once)."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, table_path, batch_id)
+    return write
+
+
+def jdbc_batch_writer(url: str, table: str, properties: dict | None = None):
+    """A micro-batch writer (df, batch_id) that appends to a database table (at least once).
+
+    A batch replayed after a failure is appended again; readers that need
+    exactly-once rows use ``batch_partition_writer`` instead.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        jdbc_append(df, url, table, properties)
+    return write

@@ -79,6 +79,24 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or DEFAULT_TRIGGER))
 
 
+def stream_to_table(df: DataFrame, write_batch, checkpoint: str, trigger: dict | None = None,
+                    mode: str = "append", drop: tuple[str, ...] = ()) -> StreamingQuery:
+    """Write each micro-batch of ``df`` with ``write_batch(batch_df, batch_id)``.
+
+    ``drop`` names columns the stored table leaves out (labels, window
+    bounds).  The checkpoint belongs to this sink alone.  Use
+    ``sources.sinks.batch_partition_writer`` for exactly-once Parquet tables or
+    ``sources.sinks.jdbc_batch_writer`` for a reporting database.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.drop(*[c for c in drop if c in batch.columns]), batch_id)
+    writer = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+SINK_DROP = ("kpi_category", "window_start", "window_end")
+
+
 def enriched_events(envelope: DataFrame) -> DataFrame:
     """Parsed and enriched events of a (streaming) envelope."""
     return enrich(parse_events(envelope))
@@ -109,33 +127,22 @@ def start_flow_final(envelope: DataFrame, table_path: str, checkpoint: str, widt
 def start_flow_updates(envelope: DataFrame, table_path: str, checkpoint: str, width: str = "1 minute",
                        lateness: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
     """Re-emit every changed window with its value so far at each trigger (update mode)."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(df, table_path, batch_id)
-    writer = (flow_stream(envelope, width, lateness).writeStream.outputMode("update")
-              .foreachBatch(write).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return stream_to_table(flow_stream(envelope, width, lateness), sinks.batch_partition_writer(table_path),
+                           checkpoint, trigger, mode="update")
 
 
 def start_flow_table(envelope: DataFrame, table_path: str, checkpoint: str, width: str = "1 minute",
                      lateness: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
     """Store closed flow windows in the flow KPI table without window bounds."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(kpis.sink_projection(df), table_path, batch_id)
-    writer = (flow_stream(envelope, width, lateness).writeStream.outputMode("append")
-              .foreachBatch(write).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return stream_to_table(flow_stream(envelope, width, lateness), sinks.batch_partition_writer(table_path),
+                           checkpoint, trigger, drop=SINK_DROP)
 
 
 def start_kpi_table(envelope: DataFrame, table: str, table_path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Keep one per-event KPI table (bottleneck, customs, congestion, executive) current."""
-    projection = KPI_PROJECTIONS[table]
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(kpis.sink_projection(df), table_path, batch_id)
-    writer = (projection(enriched_events(envelope)).writeStream.outputMode("append")
-              .foreachBatch(write).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return stream_to_table(KPI_PROJECTIONS[table](enriched_events(envelope)),
+                           sinks.batch_partition_writer(table_path), checkpoint, trigger, drop=SINK_DROP)
 
 
 def start_kpi_tables(envelope: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
@@ -307,11 +314,9 @@ def hourly_distinct_stream(envelope: DataFrame, lateness: str = "3 days", lg_con
 
 def start_hourly_distinct(envelope: DataFrame, table_path: str, checkpoint: str, lateness: str = "3 days",
                           trigger: dict | None = None) -> StreamingQuery:
-    def write(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(df, table_path, batch_id)
-    writer = (hourly_distinct_stream(envelope, lateness).writeStream.outputMode("update")
-              .foreachBatch(write).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    """Keep the hourly distinct-container counts, re-emitting changed hours (update mode)."""
+    return stream_to_table(hourly_distinct_stream(envelope, lateness), sinks.batch_partition_writer(table_path),
+                           checkpoint, trigger, mode="update")
 
 
 def latest_per_key(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:

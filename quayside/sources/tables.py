@@ -16,7 +16,7 @@ from quayside import model
 
 # Largest dimension that is shipped whole to every task.  The stage model and
 # the status rules are a handful of rows; anything bigger is joined by shuffle.
-BROADCAST_ROW_LIMIT = 10_000
+BROADCAST_MAX_BYTES = 8 * 1024 * 1024
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -38,12 +38,17 @@ def read_status_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(model.STATUS_RULES_SCHEMA).parquet(table_path(data_dir, "status_rules"))
 
 
-def dimension(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast when its row count is within ``limit``.
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size estimate of a DataFrame (from file sizes; no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
 
-    The count is taken on the dimension alone (a few rows), so the hint is
-    only given to tables whose size is checked; a larger table is left to the
-    planner and AQE, which then join it by shuffle.
+
+def dimension(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a dimension for broadcast when its estimated size is within ``max_bytes``.
+
+    The estimate comes from the planner (file sizes), so the check costs no
+    job; a table over the bound is left to the planner and AQE, which then
+    join it by shuffle.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

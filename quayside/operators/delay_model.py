@@ -1,11 +1,13 @@
 """Per-stage logistic model of delay against port pressure.
 
 P(delayed) = 1 / (1 + exp(-(a + b x))) with x = pressure / 100, fitted by
-maximum likelihood on observed outcomes.  The events are first reduced by
-Spark to sufficient statistics, one row per (stage, x) with the number of
-events and of delayed events; the fit then runs per stage on those counts
-(Newton's method on the two parameters) inside ``applyInPandas``.  A stage's
-group therefore holds one row per distinct pressure value, not one per event.
+maximum likelihood on observed outcomes.  Events are first reduced to counts
+per (stage, x): the number of events and of delayed events.  The fit is
+Newton's method (iteratively reweighted least squares): each iteration is one
+Spark aggregation that sums the gradient and Hessian terms of every stage over
+that count table, with the current parameters joined in as a small broadcast
+table.  The driver only solves a 2 x 2 system per stage, so no stage's rows
+ever gather in one task, however many distinct pressures it has.
 
 The maximum does not exist when a stage has no delays, only delays, a single
 pressure value, or pressures that separate delayed from other outcomes; the
@@ -14,21 +16,19 @@ parameters are then NULL.
 
 from __future__ import annotations
 
-import sys
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import model
-
-FIT_SCHEMA = "event_type string, events long, delayed_events long, intercept double, slope double"
+from quayside.session import checkpoint_root
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-12
 
+FIT_COLUMNS = ["event_type", "events", "delayed_events", "intercept", "slope"]
+
 
 def outcome_counts(parsed: DataFrame, stage_model: DataFrame) -> DataFrame:
     """(event_type, x, n, k): events and delayed events per stage and pressure."""
@@ -40,54 +40,72 @@ def outcome_counts(parsed: DataFrame, stage_model: DataFrame) -> DataFrame:
     )
 
 
-def _separated(x: np.ndarray, n: np.ndarray, k: np.ndarray) -> bool:
-    """True when delayed and other outcomes are (quasi-)separated along x."""
-    pos, neg = x[k > 0], x[(n - k) > 0]
-    return bool(pos.max() <= neg.min() or neg.max() <= pos.min())
-
-
-def fit_counts(x: np.ndarray, n: np.ndarray, k: np.ndarray) -> tuple[float | None, float | None]:
-    """Maximum-likelihood (a, b) from grouped binomial counts, or (None, None)."""
-    total, delayed = n.sum(), k.sum()
-    if delayed == 0 or delayed == total or np.unique(x).size < 2 or _separated(x, n, k):
-        return None, None
-    share = delayed / total
-    beta = np.array([np.log(share / (1 - share)), 0.0])
-    design = np.column_stack([np.ones_like(x), x])
-    for _ in range(MAX_ITERATIONS):
-        eta = design @ beta
-        p = 1.0 / (1.0 + np.exp(-eta))
-        grad = design.T @ (k - n * p)
-        w = n * p * (1 - p)
-        hess = design.T @ (design * w[:, None])
-        try:
-            step = np.linalg.solve(hess, grad)
-        except np.linalg.LinAlgError:
-            return None, None
-        beta = beta + step
-        if np.max(np.abs(step)) < TOLERANCE * (1 + np.max(np.abs(beta))):
-            break
-    if not np.all(np.isfinite(beta)):
-        return None, None
-    return float(beta[0]), float(beta[1])
-
-
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    x = pdf["x"].to_numpy(dtype=float)
-    n = pdf["n"].to_numpy(dtype=float)
-    k = pdf["k"].to_numpy(dtype=float)
-    a, b = fit_counts(x, n, k)
-    return pd.DataFrame({
-        "event_type": [pdf["event_type"].iloc[0]],
-        "events": [int(n.sum())],
-        "delayed_events": [int(k.sum())],
-        "intercept": [a],
-        "slope": [b],
-    })
-
-
-def fit_delay_model(parsed: DataFrame, stage_model: DataFrame) -> DataFrame:
+def _stage_summary(counts: DataFrame) -> DataFrame:
+    """Per stage: totals and the x ranges of delayed and of other outcomes."""
+    x = F.col("x")
+    return counts.groupBy("event_type").agg(
+        F.sum("n").alias("events"),
+        F.sum("k").alias("delayed_events"),
+        F.min(x).alias("x_min"), F.max(x).alias("x_max"),
+        F.min(F.when(F.col("k") > 0, x)).alias("pos_min"), F.max(F.when(F.col("k") > 0, x)).alias("pos_max"),
+        F.min(F.when(F.col("n") > F.col("k"), x)).alias("neg_min"),
+        F.max(F.when(F.col("n") > F.col("k"), x)).alias("neg_max"),
+    )
+
+
+def _has_maximum(r) -> bool:
+    if r.delayed_events == 0 or r.delayed_events == r.events or r.x_min == r.x_max:
+        return False
+    separated = r.pos_max <= r.neg_min or r.neg_max <= r.pos_min
+    return not separated
+
+
+def _newton_sums(counts: DataFrame, params: DataFrame) -> DataFrame:
+    """Gradient and Hessian sums per stage at the current parameters."""
+    x, n, k = F.col("x"), F.col("n"), F.col("k")
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("a") + F.col("b") * x)))
+    w = n * p * (F.lit(1.0) - p)
+    r = k - n * p
+    return counts.join(F.broadcast(params), "event_type").groupBy("event_type").agg(
+        F.sum(r).alias("g0"), F.sum(r * x).alias("g1"),
+        F.sum(w).alias("h00"), F.sum(w * x).alias("h01"), F.sum(w * x * x).alias("h11"),
+    )
+
+
+def fit_delay_model(parsed: DataFrame, stage_model: DataFrame, max_iterations: int = MAX_ITERATIONS,
+                    tolerance: float = TOLERANCE) -> DataFrame:
     """Per stage: events, delayed events, and the fitted intercept and slope."""
-    # Ship the fit with the task so executors need no copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return outcome_counts(parsed, stage_model).groupBy("event_type").applyInPandas(_fit_group, FIT_SCHEMA)
+    spark = parsed.sparkSession
+    checkpoint_root(spark)
+    # Read once per Newton iteration: stored so the events are decoded once.
+    counts = outcome_counts(parsed, stage_model).checkpoint(eager=True)
+    summary = {r.event_type: r for r in _stage_summary(counts).collect()}
+    params = {}
+    for stage, r in summary.items():
+        if _has_maximum(r):
+            share = r.delayed_events / r.events
+            params[stage] = [math.log(share / (1.0 - share)), 0.0]
+    active = set(params)
+    for _ in range(max_iterations):
+        if not active:
+            break
+        table = spark.createDataFrame([(s, *params[s]) for s in sorted(active)], "event_type string, a double, b double")
+        for g in _newton_sums(counts, table).collect():
+            det = g.h00 * g.h11 - g.h01 * g.h01
+            if det <= 0 or not math.isfinite(det):
+                params[g.event_type] = [None, None]
+                active.discard(g.event_type)
+                continue
+            step_a = (g.h11 * g.g0 - g.h01 * g.g1) / det
+            step_b = (g.h00 * g.g1 - g.h01 * g.g0) / det
+            a, b = params[g.event_type]
+            params[g.event_type] = [a + step_a, b + step_b]
+            if max(abs(step_a), abs(step_b)) < tolerance * (1.0 + max(abs(a + step_a), abs(b + step_b))):
+                active.discard(g.event_type)
+    rows = []
+    for stage, r in summary.items():
+        a, b = params.get(stage, [None, None])
+        finite = a is not None and math.isfinite(a) and math.isfinite(b)
+        rows.append((stage, int(r.events), int(r.delayed_events), a if finite else None, b if finite else None))
+    return spark.createDataFrame(
+        rows, "event_type string, events long, delayed_events long, intercept double, slope double")

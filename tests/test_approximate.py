@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from quayside import model
 from quayside.functions.timecols import utc_date
 from quayside.operators import delay_model, sketches
 from quayside.plans.inputs import parsed, stage_model
+from quayside.sources import tables
 
 
 def test_distinct_estimate_within_bounds(spark, sf_dir):
@@ -76,12 +79,36 @@ def test_fit_matches_brute_force_and_score_law(spark, sf_dir):
             assert fit.intercept is None and fit.slope is None
 
 
-@pytest.mark.parametrize("x,n,k", [
-    ([0.1, 0.2], [5, 5], [0, 0]),          # no delays
-    ([0.1, 0.2], [5, 5], [5, 5]),          # only delays
-    ([0.3], [10], [4]),                    # one pressure value
-    ([0.1, 0.2, 0.3], [4, 4, 4], [0, 0, 4]),   # separable
-    ([0.1, 0.2, 0.3], [4, 4, 4], [0, 2, 4]),   # quasi-separable at 0.2
+def _outcomes(spark, stage, points):
+    """Made-up outcomes: (pressure, status) pairs for one stage."""
+    return spark.createDataFrame([(stage, p, st) for p, st in points],
+                                 "event_type string, system_pressure double, status string")
+
+
+@pytest.mark.parametrize("points", [
+    [(10.0, "SUCCESS"), (20.0, "FAILED")],                                  # no delays
+    [(10.0, "DELAYED"), (20.0, "DELAYED")],                                 # only delays
+    [(30.0, "DELAYED"), (30.0, "SUCCESS"), (30.0, "HOLD")],                 # one pressure value
+    [(10.0, "SUCCESS"), (20.0, "SUCCESS"), (30.0, "DELAYED")],              # separable
+    [(10.0, "SUCCESS"), (20.0, "SUCCESS"), (20.0, "DELAYED"), (30.0, "DELAYED")],  # quasi-separable
 ])
-def test_fit_is_null_without_a_maximum(x, n, k):
-    assert delay_model.fit_counts(np.array(x), np.array(n, float), np.array(k, float)) == (None, None)
+def test_fit_is_null_without_a_maximum(spark, small_dir, points):
+    stages = tables.read_stage_model(spark, small_dir)
+    fit = delay_model.fit_delay_model(_outcomes(spark, "YARD_ENTER", points), stages).first()
+    assert fit.events == len(points) and fit.intercept is None and fit.slope is None
+
+
+def test_fit_with_many_distinct_pressures(spark, small_dir):
+    # Made-up continuous pressures: every row has its own x, so no grouping bounds the rows.
+    import random
+    rng = random.Random(3)
+    points = []
+    for _ in range(4000):
+        p = rng.uniform(0, 100)
+        points.append((p, "DELAYED" if rng.random() < 1 / (1 + math.exp(-(-2 + 3 * p / 100))) else "SUCCESS"))
+    stages = tables.read_stage_model(spark, small_dir)
+    fit = delay_model.fit_delay_model(_outcomes(spark, "GATE_OUT", points), stages).first()
+    x = np.array([p / 100 for p, _ in points])
+    y = np.array([1.0 if s == "DELAYED" else 0.0 for _, s in points])
+    a, b = _brute_fit(x, y)
+    assert fit.intercept == pytest.approx(a, rel=1e-6) and fit.slope == pytest.approx(b, rel=1e-6)

@@ -25,7 +25,7 @@ from quayside import model
 from quayside.session import checkpoint_root
 
 MAX_ITERATIONS = 100
-TOLERANCE = 1e-12
+TOLERANCE = 1e-9
 
 FIT_COLUMNS = ["event_type", "events", "delayed_events", "intercept", "slope"]
 
@@ -41,9 +41,17 @@ def outcome_counts(parsed: DataFrame, stage_model: DataFrame) -> DataFrame:
 
 
 def _stage_summary(counts: DataFrame) -> DataFrame:
-    """Per stage: totals and the x ranges of delayed and of other outcomes."""
-    x = F.col("x")
+    """Per stage: totals, the x ranges of delayed and of other outcomes, and start sums.
+
+    The start sums give a weighted least-squares line through the smoothed
+    empirical logits, log((k + 0.5) / (n - k + 0.5)), a close first guess
+    from which Newton's method needs only a few iterations.
+    """
+    x, n, k = F.col("x"), F.col("n"), F.col("k")
+    z = F.log((k + F.lit(0.5)) / (n - k + F.lit(0.5)))
     return counts.groupBy("event_type").agg(
+        F.sum(n * x).alias("s_x"), F.sum(n * x * x).alias("s_xx"),
+        F.sum(n * z).alias("s_z"), F.sum(n * x * z).alias("s_xz"),
         F.sum("n").alias("events"),
         F.sum("k").alias("delayed_events"),
         F.min(x).alias("x_min"), F.max(x).alias("x_max"),
@@ -60,6 +68,17 @@ def _has_maximum(r) -> bool:
     return not separated
 
 
+def _start(r) -> list[float]:
+    """Weighted least-squares intercept and slope of the smoothed logits."""
+    n = float(r.events)
+    det = n * r.s_xx - r.s_x * r.s_x
+    if det <= 0:
+        share = r.delayed_events / r.events
+        return [math.log(share / (1.0 - share)), 0.0]
+    b = (n * r.s_xz - r.s_x * r.s_z) / det
+    return [(r.s_z - b * r.s_x) / n, b]
+
+
 def _newton_sums(counts: DataFrame, params: DataFrame) -> DataFrame:
     """Gradient and Hessian sums per stage at the current parameters."""
     x, n, k = F.col("x"), F.col("n"), F.col("k")
@@ -83,8 +102,7 @@ def fit_delay_model(parsed: DataFrame, stage_model: DataFrame, max_iterations: i
     params = {}
     for stage, r in summary.items():
         if _has_maximum(r):
-            share = r.delayed_events / r.events
-            params[stage] = [math.log(share / (1.0 - share)), 0.0]
+            params[stage] = _start(r)
     active = set(params)
     for _ in range(max_iterations):
         if not active:

@@ -6,9 +6,10 @@ derived over a real event table.
 
 Per-container sequences are the skew risk: one test container can hold a
 tenth of all events.  Sequence work (previous event, earlier delivery) is
-therefore done per (container, time bucket) partition, and only a one-row
-summary per bucket is carried across bucket boundaries, so no container's
-whole history lands in one task.
+therefore done per (container, bucket) partition, with buckets cut at sampled
+quantiles of the (container, time) order, and only a one-row summary per
+bucket is carried across bucket boundaries, so no container's whole history
+lands in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside import model
 from quayside.functions.timecols import MICROS_PER_HOUR, hours_between, plus_hours
-from quayside.operators.ordering import running_total
+from quayside.operators.ordering import running_total, sampled_bucket
 from quayside.session import checkpoint_root
 
 DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
@@ -157,29 +158,36 @@ def delay_probability(parsed: DataFrame, stage_model: DataFrame) -> DataFrame:
         "adjusted_delay_probability", "effective_delay_probability")
 
 
-def _sequenced(rows: DataFrame, bucket_micros: int) -> DataFrame:
-    """Rows with their time bucket, stored once in the shared checkpoint folder.
+def _sequenced(rows: DataFrame, buckets: int | None) -> DataFrame:
+    """Rows cut into ordered buckets of their (container, event time, arrival) order.
 
-    The sequence jobs read these rows twice (the per-row window and the
-    per-bucket carry).  Checkpointing the few columns they need writes them
-    once and cuts the lineage, so the message values are decoded once and a
-    lost executor re-reads stored rows instead of decoding again.
+    Bucket boundaries are sampled quantiles of that full key, so a container
+    with a very dense stretch of events is split across buckets like any
+    other range of rows, and buckets never decrease along a container's
+    order.  The rows are stored once in the shared checkpoint folder first:
+    the sequence jobs read them twice (the per-row window and the per-bucket
+    carry), so the message values are decoded once and a lost executor
+    re-reads stored rows instead of decoding again.
     """
-    checkpoint_root(rows.sparkSession)
-    return rows.withColumn("_bucket", _time_bucket(F.col("event_time"), bucket_micros)).checkpoint(eager=True)
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    stored = rows.checkpoint(eager=True)
+    n_buckets = buckets or 4 * spark.sparkContext.defaultParallelism
+    key = [F.col("container_id")] + [F.col(c) for c in SEQUENCE_ORDER]
+    return stored.withColumn("_bucket", sampled_bucket(stored, key, n_buckets))
 
 
 def _bucket_window() -> Window:
     return Window.partitionBy("container_id", "_bucket").orderBy(*SEQUENCE_ORDER)
 
 
-def stage_timeline(parsed: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def stage_timeline(parsed: DataFrame, buckets: int | None = None) -> DataFrame:
     """Expected time of each event (previous event + this stage's hours) and the slack against it."""
     rows = _sequenced(
         parsed.where(F.col("container_id").isNotNull() & F.col("event_time").isNotNull())
         .select("msg_partition", "msg_offset", "msg_timestamp", "container_id", "event_type",
                 "event_time", "actual_duration_hours"),
-        bucket_micros)
+        buckets)
     in_bucket = rows.withColumn("_prev", F.lag("event_time").over(_bucket_window()))
     # The row before a bucket's first row is the last row of the container's
     # previous non-empty bucket, whose event_time is that bucket's maximum.
@@ -200,15 +208,14 @@ def stage_timeline(parsed: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS
 AUDIT_ATTRIBUTES = ["container_type", "shipping_line", "zone", "weight"]
 
 
-def audit_lifecycle(parsed: DataFrame, stage_model: DataFrame,
-                    bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def audit_lifecycle(parsed: DataFrame, stage_model: DataFrame, buckets: int | None = None) -> DataFrame:
     """Lifecycle faults per row: wrong first stage, skipped, repeated or reversed
     stage, event after delivery, changed attributes."""
     rows = _sequenced(
         _staged(parsed.where(F.col("event_time").isNotNull()), stage_model).select(
             "msg_partition", "msg_offset", "msg_timestamp", "container_id", "event_type", "event_time",
             "step", *AUDIT_ATTRIBUTES),
-        bucket_micros)
+        buckets)
     key = F.struct(*[F.col(c) for c in SEQUENCE_ORDER])
     snapshot = F.struct(F.col("step").alias("step"), *[F.col(a) for a in AUDIT_ATTRIBUTES])
     w = _bucket_window()

@@ -46,7 +46,7 @@ def test_audit_finds_each_injected_fault(spark, stage_model):
             + _journey("CONT_00006", s + [s[6]], T0, offset=500)                        # event after delivery
             + _journey("CONT_00007", [s[0], s[2], s[1]], T0, offset=600))               # times out of order
     found = {(r.container_id, r.rule) for r in
-             lifecycle.audit_lifecycle(parsed_frame(spark, rows), stage_model, 3_600_000_000).collect()}
+             lifecycle.audit_lifecycle(parsed_frame(spark, rows), stage_model, 16).collect()}
     assert ("CONT_00001", "skipped_stage") not in found and not any(c == "CONT_00001" for c, _ in found)
     assert ("CONT_00002", "skipped_stage") in found
     assert ("CONT_00003", "repeated_stage") in found
@@ -56,8 +56,8 @@ def test_audit_finds_each_injected_fault(spark, stage_model):
     assert ("CONT_00007", "stage_reversed") in found
 
 
-@pytest.mark.parametrize("bucket_hours", [1, 5, 1000])
-def test_timeline_is_independent_of_bucket_width(spark, bucket_hours):
+@pytest.mark.parametrize("buckets", [1, 3, 40])
+def test_timeline_is_independent_of_bucket_count(spark, buckets):
     rows = []
     for c in range(4):
         rows += _journey(f"CONT_{c:05d}", model.STAGES, T0 + dt.timedelta(minutes=37 * c), offset=100 * c,
@@ -66,7 +66,7 @@ def test_timeline_is_independent_of_bucket_width(spark, bucket_hours):
     rows.append(dict(rows[3], msg_offset=999, msg_timestamp=rows[3]["msg_timestamp"] + dt.timedelta(seconds=1)))
     df = parsed_frame(spark, rows)
     got = {(r.msg_offset,): (r.previous_event_time, r.expected_time, r.slack_hours)
-           for r in lifecycle.stage_timeline(df, bucket_hours * 3_600_000_000).collect()}
+           for r in lifecycle.stage_timeline(df, buckets).collect()}
     w = Window.partitionBy("container_id").orderBy("event_time", "msg_timestamp", "msg_partition", "msg_offset")
     brute = df.withColumn("p", F.lag("event_time").over(w)).collect()
     for r in brute:
@@ -109,3 +109,23 @@ def test_state_attributes_come_from_latest_row(spark, stage_model):
                       zone="YARD_2"))
     r = lifecycle.container_state(parsed_frame(spark, rows), stage_model).first()
     assert (r.step, r.zone, r.weight, r.completed) == (7, "BERTH_B", None, False)
+
+
+def test_dense_container_hour_is_split_and_exact(spark):
+    # Made-up events: one container holds a third of all rows, all inside one hour.
+    rows = []
+    for i in range(1200):
+        rows.append(event(msg_offset=i, msg_timestamp=T0, container_id="CONT_00001", event_type="YARD_ENTER",
+                          event_time=T0 + dt.timedelta(seconds=i % 3000), actual_duration_hours=1))
+    for i in range(2400):
+        rows.append(event(msg_offset=10_000 + i, msg_timestamp=T0, container_id=f"CONT_{2 + i // 8:05d}",
+                          event_type="YARD_ENTER", event_time=T0 + dt.timedelta(hours=i % 8), actual_duration_hours=1))
+    df = parsed_frame(spark, rows)
+    staged = lifecycle._sequenced(df.select("msg_partition", "msg_offset", "msg_timestamp", "container_id",
+                                            "event_type", "event_time"), 12)
+    hot_buckets = staged.where("container_id = 'CONT_00001'").select("_bucket").distinct().count()
+    assert hot_buckets >= 3
+    got = {r.msg_offset: r.previous_event_time for r in lifecycle.stage_timeline(df, 12).collect()}
+    w = Window.partitionBy("container_id").orderBy("event_time", "msg_timestamp", "msg_partition", "msg_offset")
+    brute = {r.msg_offset: r.p for r in df.withColumn("p", F.lag("event_time").over(w)).collect()}
+    assert got == brute

@@ -35,7 +35,7 @@ def test_json_decoded_once_per_row(spark, sf_dir):
 
 
 @pytest.mark.parametrize("job", [lifecycle_jobs.stage_timeline, lifecycle_jobs.audit_lifecycle])
-def test_sequence_windows_are_split_by_time_bucket(spark, sf_dir, job):
+def test_sequence_windows_are_split_by_bucket(spark, sf_dir, job):
     df = job(spark, sf_dir)
     windows = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
                if "Window [" in line]

@@ -48,3 +48,19 @@ def test_running_total_over_buckets(spark):
     got = running_total(df, F.floor(F.col("id") / 250), [F.col("id")], F.col("v"), "total")
     brute = df.withColumn("total", F.sum("v").over(Window.orderBy("id")))
     assert sorted(got.select("id", "total").collect()) == sorted(brute.select("id", "total").collect())
+
+
+def test_empty_inputs_give_empty_results(spark, small_dir):
+    from quayside import model
+    from quayside.operators import lifecycle, movements
+    from quayside.sources import tables
+
+    from events import parsed_frame
+
+    stages = tables.read_stage_model(spark, small_dir)
+    empty = parsed_frame(spark, [])
+    assert lifecycle.stage_timeline(empty).count() == 0
+    assert lifecycle.audit_lifecycle(empty, stages).count() == 0
+    assert lifecycle.port_pressure(empty).count() == 0
+    no_movements = spark.createDataFrame([], model.MOVEMENT_SCHEMA)
+    assert movements.assign_identifiers(no_movements).count() == 0

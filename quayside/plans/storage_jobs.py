@@ -23,7 +23,7 @@ from quayside.functions.timecols import utc_date
 from quayside.operators import kpis
 from quayside.session import new_run_dir
 from quayside.sources import sinks, tables
-from quayside.sources.messages import is_readable, parse_events, read_messages
+from quayside.sources.messages import JSON_OPTIONS, is_readable, object_text, parse_events, read_messages
 
 EVENT_TABLE_COLUMNS = ["msg_partition", "msg_offset", "msg_timestamp", "copies", "event_date",
                        *model.EVENT_FIELDS]
@@ -45,8 +45,14 @@ def distinct_readable_events(messages: DataFrame) -> DataFrame:
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
-    """Messages whose value gives no event field at all, with their envelope."""
-    decoded = parse_events(messages, keep=("key", "value"))
+    """Messages whose value gives no event field at all, with their envelope.
+
+    A message whose sequence_id decodes is readable, so a one-field decode
+    first sets those aside; only the few messages without one are decoded in
+    full to decide.
+    """
+    probe = F.from_json(object_text(F.col("value")), "sequence_id BIGINT", JSON_OPTIONS).getField("sequence_id")
+    decoded = parse_events(messages.where(probe.isNull()), keep=("key", "value"))
     return decoded.where(~is_readable()).select(
         "key", "value", F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"),
         F.col("msg_timestamp").alias("timestamp"))

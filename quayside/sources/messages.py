@@ -66,7 +66,7 @@ def decode_envelope(envelope: DataFrame) -> DataFrame:
     )
 
 
-def _object_text(value: Column) -> Column:
+def object_text(value: Column) -> Column:
     """The value as text when it can be one complete JSON object, else NULL.
 
     ``from_json`` already turns truncated or non-object text into NULL fields;
@@ -101,7 +101,7 @@ def parse_events(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     generator, so a query that filters on, say, event_time still decodes each
     value once instead of once in the filter and again in the projection.
     """
-    wire = F.from_json(_object_text(F.col("value")), WIRE_SCHEMA, JSON_OPTIONS)
+    wire = F.from_json(object_text(F.col("value")), WIRE_SCHEMA, JSON_OPTIONS)
     decoded = envelope.select(
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),

@@ -7,7 +7,7 @@ lies at a place that arithmetic gives: a memory map serves any sequence, and its
 mask, without copying and without an index.
 
 One range of document ids makes one shard: a token file (``ids`` and ``mask``;
-the mask is 1 for tokens and 0 for the filling of a shard's last row) and a small
+the mask is true for tokens and false for the filling of a shard's last row) and a small
 file of the documents' places.  Both are written under a name of the attempt's
 own, and only shards named in the table of shards count, so a task that runs
 twice leaves the result as it was.
@@ -26,16 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.llm.columns import file_system, named, stored
+from quayside.llm.columns import file_system, named, portions, stored
 from quayside.llm.token_ids import ID, text_encoder
 
-ENCODED_AT_ONCE = 64  # documents whose ids are held in memory together
-
 
 def sequence_schema(length: int, vocabulary_size: int) -> pa.Schema:
     """Ids take two bytes where the vocabulary allows it, else four."""
     ids = pa.uint16() if vocabulary_size <= 1 << 16 else pa.uint32()
-    return pa.schema([("ids", pa.list_(ids, length)), ("mask", pa.list_(pa.uint8(), length))])
+    return pa.schema([("ids", pa.list_(ids, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 class SequenceWriter:
@@ -59,8 +57,7 @@ class SequenceWriter:
     def _write(self) -> None:
         size = -(-self.filled // self.length) * self.length
         self.block[self.filled:size] = 0
-        mask = np.zeros(size, np.uint8)
-        mask[:self.filled] = 1
+        mask = np.arange(size) < self.filled
         columns = [pa.FixedSizeListArray.from_arrays(pa.array(values), self.length)
                    for values in (self.block[:size], mask)]
         self.stream.write_batch(pa.record_batch(columns, schema=self.schema))
@@ -93,10 +90,10 @@ class SequenceFile:
             self.held = k, pa.ipc.read_record_batch(pa.ipc.read_message(self.source), self.schema)
         return self.held[1]
 
-    def row(self, i: int, column: str = "ids") -> np.ndarray:
-        """Sequence ``i`` or, with ``column="mask"``, its mask."""
+    def row(self, i: int) -> pa.RecordBatch:
+        """Sequence ``i`` and its mask, as a batch of one row that shares the file's memory."""
         k, r = divmod(i, self.batch_rows)
-        return self.batch(k)[column].flatten().to_numpy()[r * self.length:(r + 1) * self.length]
+        return self.batch(k).slice(r, 1)
 
     def pieces(self, start: int, n: int) -> Iterator[np.ndarray]:
         """The ``n`` ids from place ``start`` of the file, as views into its batches."""
@@ -126,8 +123,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end_id: int, l
         writer = places = first = None
         n_docs = n_tokens = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, ENCODED_AT_ONCE):
-                part = batch.slice(at, ENCODED_AT_ONCE)
+            for part in portions(batch, "text"):
                 if writer is None:
                     tokens, index = (fs_and_path[0].open_output_stream(f"{fs_and_path[1]}/{shard}.{kind}.arrows")
                                      for kind in ("tokens", "documents"))

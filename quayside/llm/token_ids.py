@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 
@@ -16,13 +17,13 @@ class TextEncoder:
 
     A vocabulary that drops white space (``by_word``) gives a text the ids of
     its words one after another, so each distinct word is encoded once and
-    remembered.  The memory is bounded: once ``capacity`` words are held, words
+    remembered.  The memory is bounded (about 200 bytes a word): once ``capacity`` words are held, words
     not among them are encoded again whenever they occur.  Other vocabularies
     encode each text as a whole.  No special tokens are added; their strings
     inside a text are treated as the library does by default.
     """
 
-    def __init__(self, path: str, by_word: bool = True, capacity: int = 150_000):
+    def __init__(self, path: str, by_word: bool = True, capacity: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -36,7 +37,7 @@ class TextEncoder:
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, ID).tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
@@ -46,13 +47,12 @@ class TextEncoder:
         words = [(t or "").encode().split() for t in texts]
         new = list(set().union(*words) - self.known.keys())
         ids = dict(zip(new, self._encode_all([w.decode() for w in new])))
-        if len(self.known) + len(ids) <= self.capacity:
-            self.known.update(ids)
-            ids = {}
-        if not ids:
-            return [b"".join(map(self.known.__getitem__, w)) for w in words]
-        seen = self.known
-        return [b"".join([seen[x] if x in seen else ids[x] for x in w]) for w in words]
+        self.known.update(ids)
+        encoded = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        if len(self.known) > self.capacity:
+            for word in new:
+                del self.known[word]
+        return encoded
 
 
 _encoders: dict[tuple, TextEncoder] = {}

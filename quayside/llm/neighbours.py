@@ -35,7 +35,7 @@ GROWTH = 1.15
 
 
 class CollisionIndex:
-    """Sorted projections of one block of vectors."""
+    """Sorted projections of one block of fewer than 65,536 vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 11):
         order = np.argsort(ids, kind="stable")
@@ -45,47 +45,52 @@ class CollisionIndex:
         level = np.sqrt(np.maximum(self.longest - squares, 0))
         self.lines = np.random.default_rng(seed).standard_normal((LINES, vectors.shape[1] + 1))
         places = self.vectors @ self.lines[:, :-1].T + level[:, None] * self.lines[:, -1]
-        self.sorted = np.argsort(places, axis=0, kind="stable").T.copy()
-        self.places = np.take_along_axis(places.T, self.sorted, axis=1)
+        order = np.argsort(places.T, axis=1, kind="stable")
+        self.places = np.take_along_axis(places.T, order, axis=1)
+        # Where each vector stands on each line: it lies in a window if that is between the window's ends.
+        self.ranks = np.argsort(order, axis=1).astype(np.uint16)
         # Two vectors of the block lie this far apart on average.
         self.spread = np.sqrt(2 * places.var(axis=0).mean())
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, ids and scores of the ``k`` best found, best first; never the vector with its own id."""
         centres = self.lines[:, :-1] @ queries.T
+        windows: list[tuple[np.ndarray, np.ndarray]] = []  # per radius, where each query's windows begin and end
+
+        def window(step: int) -> tuple[np.ndarray, np.ndarray]:
+            if step == len(windows):
+                reach = HALF_WIDTH * self.radius(step)
+                windows.append(tuple(np.array([p.searchsorted(c + shift, side) for p, c in zip(self.places, centres)])
+                                     for shift, side in ((-reach, "left"), (reach, "right"))))
+            return windows[step]
+
         for i, query in enumerate(queries):
-            yield self._search(query, centres[:, i], own[i], k)
+            yield self._search(query, lambda step: tuple(w[:, i:i + 1] for w in window(step)), own[i], k)
+
+    def radius(self, step: int) -> float:
+        """The radii that a search goes through; the first is well below the average distance."""
+        return 0.7 * self.spread * GROWTH ** step
 
-    def _search(self, query, centres, own, k):
-        n, radius = len(self.ids), self.spread / 2
-        collisions = np.zeros(n, np.int16)
+    def _search(self, query, window, own, k):
+        n, step = len(self.ids), 0
         scores = np.full(n, -np.inf)
         checked = self.ids == own
-        low = high = None
         while True:
-            reach = HALF_WIDTH * radius
-            new_low = [p.searchsorted(c - reach) for p, c in zip(self.places, centres)]
-            new_high = [p.searchsorted(c + reach, "right") for p, c in zip(self.places, centres)]
-            for line, (a, b) in enumerate(zip(new_low, new_high)):
-                members = self.sorted[line]
-                if low is None:
-                    collisions[members[a:b]] += 1
-                else:  # only what the wider window adds
-                    collisions[members[a:low[line]]] += 1
-                    collisions[members[high[line]:b]] += 1
-            low, high = new_low, new_high
+            low, high = window(step)
+            inside = self.ranks - low.astype(np.uint16) < (high - low).astype(np.uint16)  # below low wraps around
+            collisions = np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8)
             found = np.flatnonzero((collisions >= THRESHOLD * LINES) & ~checked)
             scores[found] = self.vectors[found] @ query
             checked[found] = True
-            everything = min(b - a for a, b in zip(low, high)) == n
+            everything = (high - low).min() == n
             enough = min(k, n)
             worst = np.partition(scores, n - enough)[n - enough]
             # A score s lies at the squared distance longest + |query|^2 - 2 s.
-            if everything or self.longest + query @ query - 2 * worst <= radius ** 2:
-                best = np.lexsort((self.ids, -scores))[:enough]
-                best = best[np.isfinite(scores[best])]
+            if everything or self.longest + query @ query - 2 * worst <= self.radius(step) ** 2:
+                best = np.flatnonzero((scores >= worst) & np.isfinite(scores))
+                best = best[np.lexsort((self.ids[best], -scores[best]))][:enough]
                 return self.ids[best], scores[best]
-            radius *= GROWTH
+            step += 1
 
 
 def usable(vector: Column) -> Column:

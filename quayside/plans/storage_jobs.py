@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside import model
 from quayside.functions.features import enrich
@@ -23,7 +24,7 @@ from quayside.functions.timecols import utc_date
 from quayside.operators import kpis
 from quayside.session import new_run_dir
 from quayside.sources import sinks, tables
-from quayside.sources.messages import JSON_OPTIONS, is_readable, object_text, parse_events, read_messages
+from quayside.sources.messages import decoded_objects, is_readable, parse_events, read_messages
 
 EVENT_TABLE_COLUMNS = ["msg_partition", "msg_offset", "msg_timestamp", "copies", "event_date",
                        *model.EVENT_FIELDS]
@@ -51,8 +52,9 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
     first sets those aside; only the few messages without one are decoded in
     full to decide.
     """
-    probe = F.from_json(object_text(F.col("value")), "sequence_id BIGINT", JSON_OPTIONS).getField("sequence_id")
-    decoded = parse_events(messages.where(probe.isNull()), keep=("key", "value"))
+    probe = decoded_objects(F.col("value"), "struct<sequence_id:bigint>")
+    readable = F.coalesce((F.size(probe) == 1) & F.get(probe, F.lit(0))["sequence_id"].isNotNull(), F.lit(False))
+    decoded = parse_events(messages.where(~readable), keep=("key", "value"))
     return decoded.where(~is_readable()).select(
         "key", "value", F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"),
         F.col("msg_timestamp").alias("timestamp"))
@@ -75,8 +77,15 @@ def ingest_events(spark: SparkSession, messages_path: str, table_path: str, quar
      .write.mode("overwrite").parquet(quarantine_path))
 
 
+EVENT_TABLE_SCHEMA = T.StructType(
+    [T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
+     T.StructField("msg_timestamp", T.TimestampType()), T.StructField("copies", T.LongType()),
+     T.StructField("event_date", T.DateType()), *model.EVENT_SCHEMA.fields])
+
+
 def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*EVENT_TABLE_COLUMNS)
+    """The stored event table; one without rows has the same columns."""
+    return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_path).select(*EVENT_TABLE_COLUMNS)
 
 
 def ingest_event_table(spark: SparkSession, data_dir: str) -> DataFrame:

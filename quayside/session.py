@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 import uuid
 
@@ -26,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -68,6 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if existing:
         # setCheckpointDir adds one folder per application below the root.
         return existing.rstrip("/").rsplit("/", 1)[0]
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="quayside-ckpt-")
     log.warning("spark.checkpoint.dir is unset; using %s for this session", root)
     sc.setCheckpointDir(root)

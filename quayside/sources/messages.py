@@ -43,18 +43,9 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored copy of the topic (Parquet) with the declared envelope schema.
 
-    JSON decoding is the dominant per-row cost of every job.  When the copy
-    scans in fewer tasks than the session has cores (a few large row groups),
-    rows are hash-distributed on their broker position before decoding so that
-    every core decodes; large copies already scan in many tasks and are left
-    as they are.  Hashing on (partition, offset) keeps the placement the same
-    when a task is retried.
+    The stored layout sets how many tasks decode it; no message value is shuffled.
     """
-    df = spark.read.schema(model.ENVELOPE_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, "partition", "offset")
-    return df
+    return spark.read.schema(model.ENVELOPE_SCHEMA).parquet(path)
 
 
 def decode_envelope(envelope: DataFrame) -> DataFrame:
@@ -66,14 +57,20 @@ def decode_envelope(envelope: DataFrame) -> DataFrame:
     )
 
 
-def object_text(value: Column) -> Column:
-    """The value as text when it can be one complete JSON object, else NULL.
+def decoded_objects(value: Column, schema: T.StructType | str) -> Column:
+    """The JSON objects of a message value, as an array; a message is one event only if it has size 1.
 
-    ``from_json`` already turns truncated or non-object text into NULL fields;
-    this guard also rejects text that continues after the closing brace.
+    Between brackets, text after an object, a second object or a cut-off one makes
+    the array unreadable or longer, which a plain object decode would not notice.
     """
-    text = value.cast("string")
-    return F.when(F.rtrim(text).endswith("}"), text).when(text.rlike(r"\}\s*$"), text)
+    element = schema if isinstance(schema, str) else schema.simpleString()
+    text = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+    return F.from_json(text, f"array<{element}>", JSON_OPTIONS)
+
+
+def only_object(objects: str, field: str) -> Column:
+    """A field of the one object in column ``objects``; NULL if there is none or more than one."""
+    return F.when(F.size(objects) == 1, F.col(objects)[0][field])
 
 
 def _finite(x: Column) -> Column:
@@ -81,7 +78,7 @@ def _finite(x: Column) -> Column:
 
 
 def _typed(field: T.StructField) -> Column:
-    c = F.col(field.name)
+    c = only_object("_objects", field.name)
     if field.name == "event_time":
         c = parse_utc_iso(c)
     elif isinstance(field.dataType, T.DoubleType):
@@ -96,18 +93,18 @@ def parse_events(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     unreadable values stay as rows of their own.  ``keep`` names envelope
     columns to carry through unchanged (after the event fields).
 
-    The JSON is decoded once per message inside a generator (``inline`` of a
+    The JSON is decoded once per message inside a generator (``explode`` of a
     one-element array).  Filters on event fields cannot be pushed below a
     generator, so a query that filters on, say, event_time still decodes each
     value once instead of once in the filter and again in the projection.
     """
-    wire = F.from_json(object_text(F.col("value")), WIRE_SCHEMA, JSON_OPTIONS)
+    objects = decoded_objects(F.col("value"), WIRE_SCHEMA)
     decoded = envelope.select(
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("msg_timestamp"),
         *[F.col(k).alias(f"_keep_{k}") for k in keep],
-        F.inline(F.array(wire)),
+        F.explode(F.array(objects)).alias("_objects"),
     )
     return decoded.select(*model.POSITION_FIELDS, *[_typed(f) for f in model.EVENT_SCHEMA.fields],
                           *[F.col(f"_keep_{k}").alias(k) for k in keep])

@@ -39,9 +39,12 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 
 def parquet_table_writer(root: str):
-    """A writer (df, table_name) -> None that appends Parquet tables under ``root``."""
+    """A writer (df, table_name) -> None of Parquet tables under ``root``.
+
+    A table is replaced as a whole, so recomputing it leaves no row twice.
+    """
     def write(df: DataFrame, table: str) -> None:
-        df.write.mode("append").parquet(os.path.join(root, table))
+        df.write.mode("overwrite").parquet(os.path.join(root, table))
     return write
 
 

@@ -13,22 +13,23 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 from quayside import model
 from quayside.operators.kpis import FLOW_COLUMNS
 from quayside.session import new_run_dir
 from quayside.sources import sinks, tables
+from quayside.sources.messages import parse_events
 from quayside.sources.tables import dimension, read_stage_model
 from quayside.streaming import pipeline as P
 
 REPLAY = {"availableNow": True}
 
 
-def _replay(spark: SparkSession, data_dir: str, job: str, decode: bool = True):
-    """A fresh run folder and the stored topic as a stream, spread over the cores when it is decoded."""
+def _replay(spark: SparkSession, data_dir: str, job: str):
+    """A fresh run folder and the stored topic as a stream."""
     run = new_run_dir(spark, job)
-    envelope = P.message_stream(spark, tables.table_path(data_dir, "container_messages"),
-                                spread=spark.sparkContext.defaultParallelism if decode else None)
+    envelope = P.message_stream(spark, tables.table_path(data_dir, "container_messages"))
     return run, envelope
 
 
@@ -102,11 +103,14 @@ def stream_executive_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def container_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The container state table upserted by container as events arrive; returns the final table."""
-    from quayside.operators.lifecycle import STATE_COLUMNS
+    from quayside.operators.lifecycle import STATE_COLUMNS, container_state
     run, env = _replay(spark, data_dir, "container_state_stream")
     table = os.path.join(run, "container_state")
     stages = dimension(read_stage_model(spark, data_dir))
     _finish(P.start_container_state(env, stages, table, os.path.join(run, "_checkpoint"), REPLAY))
+    if not P.table_exists(spark, table):  # no event has arrived yet
+        none = parse_events(spark.createDataFrame([], model.ENVELOPE_SCHEMA))
+        return container_state(none, stages).select(*STATE_COLUMNS)
     return P.read_state_table(spark, table).select(*STATE_COLUMNS)
 
 
@@ -120,10 +124,11 @@ def live_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic unchanged, partitioned by broker UTC date; restarts add nothing twice."""
-    run, env = _replay(spark, data_dir, "archive_raw_messages", decode=False)
+    run, env = _replay(spark, data_dir, "archive_raw_messages")
     table = os.path.join(run, "raw_messages")
     _finish(P.start_archive(env, table, os.path.join(run, "_checkpoint"), REPLAY))
-    return spark.read.parquet(table).select(*[f.name for f in model.ENVELOPE_SCHEMA.fields], "ingest_date")
+    schema = StructType([*model.ENVELOPE_SCHEMA.fields, StructField("ingest_date", DateType())])
+    return spark.read.schema(schema).parquet(table)
 
 
 def stream_hourly_distinct_containers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +150,7 @@ def run_port_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
     run = new_run_dir(spark, "run_port_streams")
     queries = P.run_processor(spark, tables.table_path(data_dir, "container_messages"), run,
-                              os.path.join(run, "_checkpoints"), trigger=REPLAY,
-                              spread=spark.sparkContext.defaultParallelism)
+                              os.path.join(run, "_checkpoints"), trigger=REPLAY)
     for q in queries:
         _finish(q)
     names = ["enriched_events", "flow_kpis", *P.KPI_PROJECTIONS]

@@ -43,7 +43,7 @@ KPI_PROJECTIONS = {
 
 
 def message_stream(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
-                   max_files_per_trigger: int | None = None, spread: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The event topic as a streaming envelope.
 
     ``fmt="kafka"`` subscribes to the topic from its earliest offset (the
@@ -51,10 +51,8 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet", optio
     the declared envelope schema.  A path naming a single file is turned into a
     one-file glob, since the file source lists folders.
 
-    ``spread`` hash-distributes each micro-batch on (partition, offset) into
-    that many tasks before decoding; use it when the source delivers fewer
-    tasks than there are cores (a few large files, or a topic with few
-    partitions).
+    The source's own partitions decode the messages.  A topic with few partitions
+    can be read in more tasks by the source's ``minPartitions`` option.
     """
     options = dict(options or {})
     if fmt == "kafka":
@@ -66,7 +64,7 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet", optio
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.load(_listable(source))
-    return stream.repartition(spread, "partition", "offset") if spread else stream
+    return stream
 
 
 def _listable(path: str) -> str:
@@ -236,12 +234,20 @@ def upsert_by_container(changed: DataFrame, table_path: str, buckets: int = STAT
     shared checkpoint folder before the overwrite, so the write never reads
     the files it replaces.  Re-applying the same batch gives the same table.
     """
-    spark = changed.sparkSession
-    keyed = changed.withColumn("bucket", _state_bucket(buckets))
+    # The batch is read three times below; held, it is evaluated once.
+    keyed = changed.withColumn("bucket", _state_bucket(buckets)).persist()
+    try:
+        _merge_buckets(keyed, table_path)
+    finally:
+        keyed.unpersist()
+
+
+def _merge_buckets(keyed: DataFrame, table_path: str) -> None:
+    spark = keyed.sparkSession
     touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
     if not touched:
         return
-    if _exists(spark, table_path):
+    if table_exists(spark, table_path):
         current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
         merged = current.join(keyed.select("container_id"), "container_id", "left_anti").unionByName(keyed)
     else:
@@ -252,7 +258,7 @@ def upsert_by_container(changed: DataFrame, table_path: str, buckets: int = STAT
      .partitionBy("bucket").parquet(table_path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
@@ -328,7 +334,7 @@ def latest_per_key(spark: SparkSession, table_path: str, keys: list[str]) -> Dat
 
 
 def run_processor(spark: SparkSession, source: str, root: str, checkpoints: str, fmt: str = "parquet",
-                  options: dict | None = None, trigger: dict | None = None, spread: int | None = None,
+                  options: dict | None = None, trigger: dict | None = None,
                   previews: bool = False) -> list[StreamingQuery]:
     """Start the event processor: every table the topic feeds, from two queries.
 
@@ -339,7 +345,7 @@ def run_processor(spark: SparkSession, source: str, root: str, checkpoints: str,
     queries; ``await_any`` blocks until one of them ends.
     """
     def topic() -> DataFrame:
-        return message_stream(spark, source, fmt, options, spread=spread)
+        return message_stream(spark, source, fmt, options)
 
     queries = [
         start_kpi_tables(topic(), root, os.path.join(checkpoints, "events"), trigger, with_enriched=True),

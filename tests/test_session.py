@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from quayside import session
 from quayside.session import checkpoint_root, new_run_dir
 
 
@@ -11,3 +12,14 @@ def test_run_folders_live_under_the_checkpoint_root(spark):
         root.rstrip("/") in spark.sparkContext.getCheckpointDir()
     first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert first.startswith(root) and second.startswith(root) and first != second
+
+
+def test_cluster_without_shared_folder_is_an_error():
+    from types import SimpleNamespace
+
+    import pytest
+
+    unset = SimpleNamespace(get=lambda key, default=None: default)
+    context = SimpleNamespace(getConf=lambda: unset, getCheckpointDir=lambda: None, master="spark://host:7077")
+    with pytest.raises(ValueError):
+        session.checkpoint_root(SimpleNamespace(sparkContext=context, conf=unset))

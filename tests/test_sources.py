@@ -96,3 +96,28 @@ def test_ingest_is_idempotent_and_quarantines(spark, small_dir):
     assert spark.read.parquet(quarantine).count() == parsed.where(~is_readable()).count()
     copies = sum(r[first[0].index("copies")] for r in first[1])
     assert copies == parsed.where(is_readable()).count()
+
+
+def test_only_a_single_object_is_an_event(spark):
+    # Made-up values that hold more or less than one JSON object.
+    values = [b'{"sequence_id": 1}{"sequence_id": 2}', b'{"sequence_id": 1} junk }', b'{"sequence_id": 1},{"sequence_id": 2}',
+              b' {"sequence_id": 1} \n']
+    rows = parse_events(_envelope(spark, values)).orderBy("msg_offset").collect()
+    assert [r.sequence_id for r in rows] == [None, None, None, 1]
+    assert all(r[f] is None for r in rows[:3] for f in model.EVENT_FIELDS)
+
+
+def test_messages_are_decoded_where_they_are_read(spark, small_dir):
+    plan = parse_events(read_messages(spark, tables.table_path(small_dir, "container_messages")))
+    assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_jobs_on_a_topic_without_messages(spark, tmp_path):
+    from quayside.plans import storage_jobs
+    from quayside.streaming import jobs
+    for table in ("stage_model", "status_rules"):
+        spark.read.parquet(tables.table_path(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), table)).write.parquet(
+            str(tmp_path / f"{table}.parquet"))
+    spark.createDataFrame([], model.ENVELOPE_SCHEMA).write.parquet(str(tmp_path / "container_messages.parquet"))
+    for job in (storage_jobs.ingest_event_table, jobs.archive_raw_messages, jobs.container_state_stream):
+        assert job(spark, str(tmp_path)).count() == 0

@@ -108,7 +108,8 @@ def control_tower_cards(parsed: DataFrame, n: int = 300) -> DataFrame:
     """The six headline cards as (position, title, value) rows."""
     cid, st = F.col("container_id"), F.col("status")
     failed = F.when(st == model.FAILED, cid)
-    p = F.col("system_pressure")
+    # Decimal means: a difference of doubles can fall just short of a tie.
+    p = F.col("system_pressure").cast("decimal(20,6)")
     agg = _tagged_windows(parsed, n).agg(
         F.count_distinct(_by_window(cid, True)).alias("C"),
         F.count_distinct(_by_window(F.when(F.col("event_type") == model.DELIVERED, cid), True)).alias("D"),
@@ -121,7 +122,9 @@ def control_tower_cards(parsed: DataFrame, n: int = 300) -> DataFrame:
     # F * 100 / C in hundredths, rounded half up with integer arithmetic.
     rate_h = F.expr("CASE WHEN C > 0 THEN (F * 20000 + C) div (2 * C) ELSE 0 END")
     pressure = F.when(F.col("P").isNull(), F.lit("n/a")).otherwise(
-        F.format_string("%.1f (%+.1f)", F.col("P"), F.col("P") - F.col("Pp")))
+        F.format_string("%.1f (%s)", F.round("P", 1).cast("double"),
+                        F.when(F.col("Pp").isNull(), "n/a").otherwise(
+                            F.format_string("%+.1f", F.round(F.col("P") - F.col("Pp"), 1).cast("double")))))
     cards = agg.select(
         F.format_number(F.col("C"), 0).alias("v1"),
         F.format_number(F.col("D"), 0).alias("v2"),

@@ -88,3 +88,12 @@ def test_shares_sum_to_100(spark, sf_dir):
     for job in (tower_jobs.shipping_line_share, tower_jobs.zone_utilization):
         total = sum(r.share_pct for r in job(spark, sf_dir).collect())
         assert abs(total - 100.0) < 1e-9
+
+
+@pytest.mark.parametrize("before, card", [(31.8, "45.1 (+13.3)"), (None, "45.1 (n/a)")])
+def test_pressure_card_rounds_ties_up(spark, before, card):
+    # The means are exactly 45.05 and 31.8, so the delta is exactly 13.25.
+    rows = [event(msg_offset=i, msg_timestamp=dt.datetime(2026, 3, 2, 0, 0, i), system_pressure=p)
+            for i, p in enumerate([before, before, 45.0, 45.1])]
+    cards = {r.title: r.value for r in tower.control_tower_cards(parsed_frame(spark, rows), 2).collect()}
+    assert cards["Pressure Δ"] == card

@@ -69,10 +69,8 @@ def _with_rules(df: DataFrame, stage_col: str, stage_model: DataFrame, status_ru
 def validate_events(parsed: DataFrame, stage_model: DataFrame, status_rules: DataFrame) -> DataFrame:
     """Every broken rule of every parsed event: unreadable, missing, out of domain, inconsistent.
 
-    A rule whose inputs include a NULL or a value outside its domain (a stage
-    missing from the stage model, a status missing from the status rules, a
-    category other than CUSTOMS or OPERATIONS) is skipped, so one bad value is
-    reported once rather than again through every rule that reads it.
+    A rule with a NULL input is skipped, and so are the ranges and reasons of an
+    unknown stage or status.  Whether fields agree is checked for any values.
     """
     c = F.col
     rows = _with_rules(parsed, "event_type", stage_model, status_rules)
@@ -87,12 +85,12 @@ def validate_events(parsed: DataFrame, stage_model: DataFrame, status_rules: Dat
         + [
             _violation(c("event_category").isNotNull() & ~c("event_category").isin(*model.EVENT_CATEGORIES),
                        "out_of_domain", "event_category"),
-            _violation(c("event_category").isin(*model.EVENT_CATEGORIES) & stage_known
+            _violation(c("event_category").isNotNull() & c("event_type").isNotNull()
                        & (c("event_category") != expected_category), "inconsistent", "event_category"),
             _violation(c("delay_hours").isNotNull() & c("planned_duration_hours").isNotNull()
                        & c("actual_duration_hours").isNotNull()
                        & (c("delay_hours").cast("long") != expected_delay), "inconsistent", "delay_hours"),
-            _violation(c("is_delayed").isNotNull() & status_known
+            _violation(c("is_delayed").isNotNull() & c("status").isNotNull()
                        & (c("is_delayed") != (c("status") == model.DELAYED)), "inconsistent", "is_delayed"),
         ]
     )

@@ -19,6 +19,6 @@ SELECT * FROM (
     UNION ALL SELECT 3, 'Delayed/Hold', format('{:,}', h) FROM v
     UNION ALL SELECT 4, 'Failures Δ', f::VARCHAR || ' (' || CASE WHEN f - fp >= 0 THEN '+' ELSE '-' END || abs(f - fp)::VARCHAR || ')' FROM v
     UNION ALL SELECT 5, 'Failure Rate', (rate_h // 100)::VARCHAR || '.' || lpad((rate_h % 100)::VARCHAR, 2, '0') || '%' FROM v
-    UNION ALL SELECT 6, 'Pressure Δ', CASE WHEN p IS NULL THEN 'n/a' ELSE
+    UNION ALL SELECT 6, 'Pressure Δ', CASE WHEN p IS NULL THEN 'nan (+nan)' WHEN pp IS NULL THEN p1::VARCHAR || ' (+nan)' ELSE
         p1::VARCHAR || ' (' || CASE WHEN d1 >= 0 THEN '+' ELSE '-' END || abs(d1)::VARCHAR || ')' END FROM v
 )

@@ -39,13 +39,13 @@ v AS (
              THEN {'rule': 'out_of_domain', 'field': 'actual_duration_hours'} END,
         CASE WHEN k_status IS NOT NULL AND NOT list_contains(reasons, failure_reason)
              THEN {'rule': 'out_of_domain', 'field': 'failure_reason'} END,
-        CASE WHEN k_stage IS NOT NULL AND event_category IN ('CUSTOMS', 'OPERATIONS')
+        CASE WHEN event_type IS NOT NULL
               AND event_category <> CASE WHEN contains(event_type, 'CUSTOMS') THEN 'CUSTOMS' ELSE 'OPERATIONS' END
              THEN {'rule': 'inconsistent', 'field': 'event_category'} END,
         CASE WHEN planned_duration_hours IS NOT NULL AND actual_duration_hours IS NOT NULL
               AND delay_hours <> greatest(actual_duration_hours::BIGINT - planned_duration_hours, 0)
              THEN {'rule': 'inconsistent', 'field': 'delay_hours'} END,
-        CASE WHEN k_status IS NOT NULL AND is_delayed <> (status = 'DELAYED') THEN {'rule': 'inconsistent', 'field': 'is_delayed'} END
+        CASE WHEN is_delayed <> (status = 'DELAYED') THEN {'rule': 'inconsistent', 'field': 'is_delayed'} END
     ] END) AS x
     FROM j)
 SELECT msg_partition, msg_offset, x.rule AS rule, x.field AS field FROM v WHERE x IS NOT NULL

@@ -121,9 +121,9 @@ def control_tower_cards(parsed: DataFrame, n: int = 300) -> DataFrame:
     )
     # F * 100 / C in hundredths, rounded half up with integer arithmetic.
     rate_h = F.expr("CASE WHEN C > 0 THEN (F * 20000 + C) div (2 * C) ELSE 0 END")
-    pressure = F.when(F.col("P").isNull(), F.lit("n/a")).otherwise(
+    pressure = F.when(F.col("P").isNull(), F.lit("nan (+nan)")).otherwise(
         F.format_string("%.1f (%s)", F.round("P", 1).cast("double"),
-                        F.when(F.col("Pp").isNull(), "n/a").otherwise(
+                        F.when(F.col("Pp").isNull(), "+nan").otherwise(
                             F.format_string("%+.1f", F.round(F.col("P") - F.col("Pp"), 1).cast("double")))))
     cards = agg.select(
         F.format_number(F.col("C"), 0).alias("v1"),

@@ -30,7 +30,7 @@ FAULTS = {
     "category": ({"event_category": "OPERATIONS"}, {("inconsistent", "event_category")}),
     "delay": ({"delay_hours": 5}, {("inconsistent", "delay_hours")}),
     "flag": ({"is_delayed": False}, {("inconsistent", "is_delayed")}),
-    "odd_status": ({"status": "delayed"}, {("out_of_domain", "status")}),
+    "odd_status": ({"status": "delayed"}, {("out_of_domain", "status"), ("inconsistent", "is_delayed")}),
     "missing_zone": ({"zone": None}, {("missing", "zone")}),
     "unknown_stage": ({"event_type": "CUSTOMS_PAID"}, {("out_of_domain", "event_type")}),
     "missing_planned": ({"planned_duration_hours": None}, {("missing", "planned_duration_hours")}),

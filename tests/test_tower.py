@@ -90,7 +90,7 @@ def test_shares_sum_to_100(spark, sf_dir):
         assert abs(total - 100.0) < 1e-9
 
 
-@pytest.mark.parametrize("before, card", [(31.8, "45.1 (+13.3)"), (None, "45.1 (n/a)")])
+@pytest.mark.parametrize("before, card", [(31.8, "45.1 (+13.3)"), (None, "45.1 (+nan)")])
 def test_pressure_card_rounds_ties_up(spark, before, card):
     # The means are exactly 45.05 and 31.8, so the delta is exactly 13.25.
     rows = [event(msg_offset=i, msg_timestamp=dt.datetime(2026, 3, 2, 0, 0, i), system_pressure=p)

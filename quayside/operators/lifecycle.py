@@ -6,8 +6,8 @@ derived over a real event table.
 
 Per-container sequences are the skew risk: one test container can hold a
 tenth of all events.  Sequence work (previous event, earlier delivery) is
-therefore done per (container, bucket) partition, with buckets cut at sampled
-quantiles of the (container, time) order, and only a one-row summary per
+therefore done per (container, bucket) partition, with buckets that are
+ranges of the (container, time) order, and only a one-row summary per
 bucket is carried across bucket boundaries, so no container's whole history
 lands in one task.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside import model
 from quayside.functions.timecols import MICROS_PER_HOUR, hours_between, plus_hours
-from quayside.operators.ordering import running_total, sampled_bucket
+from quayside.operators.ordering import in_ordered_buckets, running_total
 from quayside.session import checkpoint_root
 
 DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
@@ -161,20 +161,13 @@ def delay_probability(parsed: DataFrame, stage_model: DataFrame) -> DataFrame:
 def _sequenced(rows: DataFrame, buckets: int | None) -> DataFrame:
     """Rows cut into ordered buckets of their (container, event time, arrival) order.
 
-    Bucket boundaries are sampled quantiles of that full key, so a container
-    with a very dense stretch of events is split across buckets like any
-    other range of rows, and buckets never decrease along a container's
-    order.  The rows are stored once in the shared checkpoint folder first:
-    the sequence jobs read them twice (the per-row window and the per-bucket
-    carry), so the message values are decoded once and a lost executor
-    re-reads stored rows instead of decoding again.
+    A container with a very dense stretch of events is split across buckets
+    like any other range of rows.  The rows are stored once: the sequence jobs
+    read them twice (the per-row window and the per-bucket carry), so the
+    message values are decoded once and a lost executor re-reads stored rows
+    instead of decoding again.
     """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
-    stored = rows.checkpoint(eager=True)
-    n_buckets = buckets or 4 * spark.sparkContext.defaultParallelism
-    key = [F.col("container_id")] + [F.col(c) for c in SEQUENCE_ORDER]
-    return stored.withColumn("_bucket", sampled_bucket(stored, key, n_buckets))
+    return in_ordered_buckets(rows, [F.col(c) for c in ("container_id", *SEQUENCE_ORDER)], buckets)
 
 
 def _bucket_window() -> Window:

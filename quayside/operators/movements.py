@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import model
-from quayside.operators.ordering import global_position, sampled_bucket
+from quayside.operators.ordering import global_position, in_ordered_buckets
 
 # Units are numbered in blocks of this many consecutive first sequence ids.
 SEQUENCE_BLOCK = 1_000_000
@@ -47,33 +47,34 @@ def distinct_movements(movements: DataFrame) -> DataFrame:
 
 
 def assign_identifiers(movements: DataFrame, buckets: int | None = None) -> DataFrame:
-    """sequence_id by (movement_time, NULL last; movement_id) and CONT_ names by first appearance.
-
-    Both numberings are global orders computed bucket by bucket (see
-    ``operators.ordering``).  Movements are cut into buckets at sampled
-    quantiles of their full order key, so even one timestamp shared by a
-    large share of the export is spread over many tasks; units are numbered
-    in blocks of consecutive first sequence ids.
+    """Per movement_id: sequence_id by (movement_time, NULL last; movement_id), and the unit's CONT_ name.
+
+    Names follow the order in which units first appear; a movement without a
+    unit has none.  Both numberings are global orders computed bucket by bucket
+    (see ``operators.ordering``) on the three columns they need: movements by
+    ranges of their full order key, so even one timestamp shared by a large
+    share of the export is spread over many tasks, and units by blocks of
+    consecutive first sequence ids.
     """
-    once = distinct_movements(movements)
-    spark = movements.sparkSession
-    key = [F.col("movement_time").isNull(), F.col("movement_time"), F.col("movement_id")]
-    n_buckets = buckets or 4 * spark.sparkContext.defaultParallelism
-    numbered = global_position(
-        once, sampled_bucket(once, key, n_buckets),
-        [F.col("movement_time").asc_nulls_last(), F.col("movement_id").asc()], "sequence_id")
-    firsts = (numbered.where(F.col("unit_number").isNotNull())
-              .groupBy("unit_number").agg(F.min("sequence_id").alias("_first_seq")))
+    order = [F.col("movement_time").asc_nulls_last(), F.col("movement_id").asc()]
+    rows = in_ordered_buckets(
+        distinct_movements(movements).select("movement_id", "unit_number", "movement_time"), order, buckets)
+    numbered = global_position(rows, F.col("_bucket"), order, "sequence_id").drop("movement_time")
+    with_unit = numbered.where(F.col("unit_number").isNotNull())
+    firsts = with_unit.groupBy("unit_number").agg(F.min("sequence_id").alias("_first_seq"))
     units = global_position(
         firsts, F.floor(F.col("_first_seq") / F.lit(SEQUENCE_BLOCK)).cast("long"),
         [F.col("_first_seq").asc()], "_unit_no")
     names = units.select("unit_number", F.format_string("CONT_%05d", F.col("_unit_no")).alias("container_id"))
-    return numbered.join(names, "unit_number", "left")
+    # Movements without a unit stay out of the join, which would gather them in one task.
+    unnamed = numbered.where(F.col("unit_number").isNull()).withColumn("container_id", F.lit(None).cast("string"))
+    return with_unit.join(names, "unit_number").unionByName(unnamed)
 
 
 def build_events_from_movements(movements: DataFrame) -> DataFrame:
     """Full container events from the export: ids, derived fields and copied attributes."""
-    ided = assign_identifiers(movements)
+    ids = assign_identifiers(movements).select(F.col("movement_id").alias("_id"), "sequence_id", "container_id")
+    ided = distinct_movements(movements).join(ids, F.col("movement_id").eqNullSafe(F.col("_id")))
     d = derived_columns()
     return ided.select(
         "sequence_id", "container_id",

@@ -8,10 +8,10 @@ bucket's offset is the running sum of the per-bucket totals, a table with one
 row per bucket.
 
 Buckets come either from the data's own scale (an hour of event time, a block
-of sequence numbers) or from ``sampled_bucket``, which cuts the order at
-quantiles of a bounded sample of the full order key.  Because the key
-includes the tie-breaking columns, sampled buckets stay balanced even when a
-third of all rows share one timestamp.
+of sequence numbers) or from ``in_ordered_buckets``, which range-partitions the
+rows on their full order key.  Because the key includes the tie-breaking
+columns, those buckets stay balanced even when a third of all rows share one
+timestamp.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SAMPLE_ROWS = 20_000
+from quayside.session import checkpoint_root
 
 
 def running_total(df: DataFrame, bucket: Column, order: list[Column], value: Column, name: str) -> DataFrame:
@@ -51,43 +51,15 @@ def global_position(df: DataFrame, bucket: Column, order: list[Column], name: st
     return running_total(df, bucket, order, F.lit(1), name)
 
 
-def _null_first_key(values: tuple) -> tuple:
-    return tuple((0,) if v is None else (1, v) for v in values)
+def in_ordered_buckets(df: DataFrame, order: list[Column], buckets: int | None = None) -> DataFrame:
+    """The rows of ``df`` with ``_bucket``: a number that never decreases along ``order``.
 
-
-def sampled_bucket(df: DataFrame, key: list[Column], buckets: int,
-                   sample_rows: int = DEFAULT_SAMPLE_ROWS) -> Column:
-    """A bucket column that cuts ``key`` order (ascending, NULL first) at sampled quantiles.
-
-    At most about ``sample_rows`` keys are sampled to the driver; the bucket of
-    a row is found by a balanced tree of struct comparisons (depth log2 of
-    ``buckets``), which stays inside generated code.
+    A bucket is a range partition, so Spark samples the boundaries and the plan
+    is the same for any number of buckets: ``buckets``, or as many shuffle
+    partitions as the data fills.  The rows are stored in the shared checkpoint
+    folder, since a second evaluation could draw other boundaries, and every
+    reader of the result has to see the same ones.
     """
-    names = [f"k{i}" for i in range(len(key))]
-    struct_key = F.struct(*[c.alias(n) for c, n in zip(key, names)])
-    total = df.count()
-    if total == 0 or buckets <= 1:
-        return F.lit(0)
-    fraction = min(1.0, sample_rows / total)
-    sample = sorted((tuple(r) for r in df.select(*[c.alias(n) for c, n in zip(key, names)])
-                     .sample(fraction=fraction, seed=7).collect()), key=_null_first_key)
-    if not sample:
-        return F.lit(0)
-    cuts = []
-    for i in range(1, buckets):
-        cut = sample[min(len(sample) - 1, (len(sample) * i) // buckets)]
-        if not cuts or _null_first_key(cut) > _null_first_key(cuts[-1]):
-            cuts.append(cut)
-
-    def literal(values: tuple) -> Column:
-        return F.struct(*[F.lit(v).cast(df.select(c).schema[0].dataType).alias(n)
-                          for v, c, n in zip(values, key, names)])
-
-    def tree(lo: int, hi: int) -> Column:
-        # Bucket index in [lo, hi]; cut j separates bucket j from bucket j + 1.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(struct_key < literal(cuts[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
-
-    return tree(0, len(cuts))
+    ranged = df.repartitionByRange(buckets, *order) if buckets else df.repartitionByRange(*order)
+    checkpoint_root(df.sparkSession)
+    return ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)

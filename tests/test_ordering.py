@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quayside.operators.ordering import global_position, running_total, sampled_bucket
+from quayside.operators.movements import assign_identifiers
+from quayside.operators.ordering import global_position, in_ordered_buckets, running_total
 
 
 def _skewed(spark):
@@ -25,24 +27,39 @@ def _skewed(spark):
     return spark.createDataFrame(rows, "movement_id long, movement_time timestamp")
 
 
-def test_sampled_buckets_split_a_hot_timestamp(spark):
+def _order():
+    return [F.col("movement_time").asc_nulls_last(), F.col("movement_id").asc()]
+
+
+def test_ordered_buckets_split_a_hot_timestamp(spark):
     df = _skewed(spark)
-    key = [F.col("movement_time").isNull(), F.col("movement_time"), F.col("movement_id")]
-    bucket = sampled_bucket(df, key, 16)
-    sizes = [r["count"] for r in df.groupBy(bucket.alias("b")).count().collect()]
-    assert len(sizes) >= 12
-    assert max(sizes) < df.count() / 4
+    bucketed = in_ordered_buckets(df, _order(), 16)
+    sizes = [r["count"] for r in bucketed.groupBy("_bucket").count().collect()]
+    assert len(sizes) >= 12 and sum(sizes) == 6000
+    assert max(sizes) < 6000 / 4
+    in_order = [r._bucket for r in bucketed.orderBy(*_order()).collect()]
+    assert in_order == sorted(in_order)
 
 
-def test_positions_equal_row_number_with_nulls_last(spark):
+@pytest.mark.parametrize("buckets", [None, 1, 16])
+def test_positions_equal_row_number_with_nulls_last(spark, buckets):
     df = _skewed(spark)
-    key = [F.col("movement_time").isNull(), F.col("movement_time"), F.col("movement_id")]
-    order = [F.col("movement_time").asc_nulls_last(), F.col("movement_id").asc()]
-    got = global_position(df, sampled_bucket(df, key, 16), order, "pos")
-    brute = df.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+    got = global_position(in_ordered_buckets(df, _order(), buckets), F.col("_bucket"), _order(), "pos")
+    brute = df.withColumn("pos", F.row_number().over(Window.orderBy(*_order())))
     assert sorted(got.select("movement_id", "pos").collect()) == sorted(brute.select("movement_id", "pos").collect())
 
 
+def test_identifiers_by_time_and_first_appearance(spark):
+    # Made-up movements: a repeated load, a tie in time, a missing time and a missing unit.
+    at = dt.datetime(2026, 3, 2, 8)
+    rows = [(5, "U2", at), (5, "U2", at), (3, "U1", at), (9, "U3", None), (1, "U1", at + dt.timedelta(hours=1)),
+            (2, None, at - dt.timedelta(hours=1))]
+    df = spark.createDataFrame(rows, "movement_id long, unit_number string, movement_time timestamp")
+    got = {r.movement_id: (r.sequence_id, r.container_id) for r in assign_identifiers(df, 3).collect()}
+    assert got == {2: (1, None), 3: (2, "CONT_00001"), 5: (3, "CONT_00002"), 1: (4, "CONT_00001"),
+                   9: (5, "CONT_00003")}
+
+
 def test_running_total_over_buckets(spark):
     df = spark.range(0, 3000).select(F.col("id"), (F.col("id") % 5).alias("v"))
     got = running_total(df, F.floor(F.col("id") / 250), [F.col("id")], F.col("v"), "total")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quayside.plans import kpi_jobs, lifecycle_jobs, report_jobs, tower_jobs
@@ -36,12 +38,12 @@ def test_json_decoded_once_per_row(spark, sf_dir):
 
 @pytest.mark.parametrize("job", [lifecycle_jobs.stage_timeline, lifecycle_jobs.audit_lifecycle])
 def test_sequence_windows_are_split_by_bucket(spark, sf_dir, job):
-    df = job(spark, sf_dir)
-    windows = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
-               if "Window [" in line]
-    assert windows
-    for line in windows:
-        assert "_bucket" in line or "partitionBy" not in line
+    # A window's line ends with its partition columns and its order.
+    windows = [re.search(r"\], \[([^\[\]]*)\], \[[^\[\]]*\]$", line).group(1)
+               for line in _plan(job(spark, sf_dir)).splitlines() if " Window [" in line]
+    # The carry between buckets runs over one row per container and bucket; rows are split further.
+    assert any("_bucket" in columns for columns in windows)
+    assert all("container_id" in columns for columns in windows)
 
 
 def _formatted(df) -> str:

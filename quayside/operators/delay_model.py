@@ -26,6 +26,7 @@ from quayside.session import checkpoint_root
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-9
+LIKELIHOOD_ROUNDING = 1e-10  # relative difference of two likelihoods that counts as none
 
 FIT_COLUMNS = ["event_type", "events", "delayed_events", "intercept", "slope"]
 
@@ -80,50 +81,66 @@ def _start(r) -> list[float]:
 
 
 def _newton_sums(counts: DataFrame, params: DataFrame) -> DataFrame:
-    """Gradient and Hessian sums per stage at the current parameters."""
+    """Log-likelihood, gradient and Hessian sums per stage at the given parameters."""
     x, n, k = F.col("x"), F.col("n"), F.col("k")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("a") + F.col("b") * x)))
+    logit = F.col("a") + F.col("b") * x
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
+    log_odds_sum = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))  # log(1 + exp(logit))
     w = n * p * (F.lit(1.0) - p)
     r = k - n * p
     return counts.join(F.broadcast(params), "event_type").groupBy("event_type").agg(
+        F.sum(k * logit - n * log_odds_sum).alias("likelihood"),
         F.sum(r).alias("g0"), F.sum(r * x).alias("g1"),
         F.sum(w).alias("h00"), F.sum(w * x).alias("h01"), F.sum(w * x * x).alias("h11"),
     )
 
 
+def _newton_step(g) -> tuple[float, float] | None:
+    """The full step from the point where ``g`` was summed; None where the Hessian is numerically singular."""
+    det = g.h00 * g.h11 - g.h01 * g.h01
+    if det <= 0 or not math.isfinite(det):
+        return None
+    return (g.h11 * g.g0 - g.h01 * g.g1) / det, (g.h00 * g.g1 - g.h01 * g.g0) / det
+
+
 def fit_delay_model(parsed: DataFrame, stage_model: DataFrame, max_iterations: int = MAX_ITERATIONS,
                     tolerance: float = TOLERANCE) -> DataFrame:
-    """Per stage: events, delayed events, and the fitted intercept and slope."""
+    """Per stage: events, delayed events, and the fitted intercept and slope.
+
+    A Newton step that lowers the likelihood is halved until it doesn't.  Both
+    parameters are NULL where no maximum exists; a stage that has one but is not
+    fitted within ``max_iterations`` raises an error.
+    """
     spark = parsed.sparkSession
     checkpoint_root(spark)
     # Read once per Newton iteration: stored so the events are decoded once.
     counts = outcome_counts(parsed, stage_model).checkpoint(eager=True)
     summary = {r.event_type: r for r in _stage_summary(counts).collect()}
-    params = {}
-    for stage, r in summary.items():
-        if _has_maximum(r):
-            params[stage] = _start(r)
-    active = set(params)
+    tried = {stage: _start(r) for stage, r in summary.items() if _has_maximum(r)}
+    reached, fitted = {}, {}  # reached: the best point so far, its likelihood and the step tried from it
     for _ in range(max_iterations):
-        if not active:
+        if not tried:
             break
-        table = spark.createDataFrame([(s, *params[s]) for s in sorted(active)], "event_type string, a double, b double")
+        table = spark.createDataFrame([(s, *tried[s]) for s in sorted(tried)], "event_type string, a double, b double")
         for g in _newton_sums(counts, table).collect():
-            det = g.h00 * g.h11 - g.h01 * g.h01
-            if det <= 0 or not math.isfinite(det):
-                params[g.event_type] = [None, None]
-                active.discard(g.event_type)
+            stage, step = g.event_type, _newton_step(g)
+            point, likelihood, last_step = reached.get(stage, (None, -math.inf, None))
+            if step and g.likelihood >= likelihood - LIKELIHOOD_ROUNDING * abs(g.likelihood):
+                point = tried[stage]
+                reached[stage] = point, g.likelihood, step
+            elif point:
+                step = last_step[0] / 2, last_step[1] / 2
+                reached[stage] = point, likelihood, step
+            else:  # too steep a start: begin from the stage's mean probability
+                share = summary[stage].delayed_events / summary[stage].events
+                tried[stage] = [math.log(share / (1.0 - share)), 0.0]
                 continue
-            step_a = (g.h11 * g.g0 - g.h01 * g.g1) / det
-            step_b = (g.h00 * g.g1 - g.h01 * g.g0) / det
-            a, b = params[g.event_type]
-            params[g.event_type] = [a + step_a, b + step_b]
-            if max(abs(step_a), abs(step_b)) < tolerance * (1.0 + max(abs(a + step_a), abs(b + step_b))):
-                active.discard(g.event_type)
-    rows = []
-    for stage, r in summary.items():
-        a, b = params.get(stage, [None, None])
-        finite = a is not None and math.isfinite(a) and math.isfinite(b)
-        rows.append((stage, int(r.events), int(r.delayed_events), a if finite else None, b if finite else None))
+            tried[stage] = [v + d for v, d in zip(point, step)]
+            if max(map(abs, step)) < tolerance * (1.0 + max(map(abs, tried[stage]))):
+                fitted[stage] = tried.pop(stage)
+    if tried:
+        raise RuntimeError(f"delay model not fitted after {max_iterations} iterations: {', '.join(sorted(tried))}")
+    rows = [(stage, int(r.events), int(r.delayed_events), *fitted.get(stage, (None, None)))
+            for stage, r in summary.items()]
     return spark.createDataFrame(
         rows, "event_type string, events long, delayed_events long, intercept double, slope double")

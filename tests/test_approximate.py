@@ -112,3 +112,24 @@ def test_fit_with_many_distinct_pressures(spark, small_dir):
     y = np.array([1.0 if s == "DELAYED" else 0.0 for _, s in points])
     a, b = _brute_fit(x, y)
     assert fit.intercept == pytest.approx(a, rel=1e-6) and fit.slope == pytest.approx(b, rel=1e-6)
+
+
+@pytest.mark.parametrize("groups", [
+    # Made-up (pressure, events, delayed) groups: a jump from never to always, and outliers at the far end.
+    [(10, 500, 0), (49, 500, 1), (51, 500, 499), (90, 500, 500)],
+    [(0, 1000, 1), (1, 1000, 999), (100, 3, 2)],
+])
+def test_fit_of_steep_slopes_reaches_the_maximum(spark, small_dir, groups):
+    points = [(float(p), "DELAYED" if i < k else "SUCCESS") for p, n, k in groups for i in range(n)]
+    stages = tables.read_stage_model(spark, small_dir)
+    fit = delay_model.fit_delay_model(_outcomes(spark, "GATE_OUT", points), stages).first()
+    x, n, k = np.array(groups, float).T
+    residual = k - n / (1 + np.exp(-(fit.intercept + fit.slope * x / 100)))
+    assert residual.sum() == pytest.approx(0, abs=1e-6) and (residual * x).sum() == pytest.approx(0, abs=1e-4)
+
+
+def test_unfinished_fit_is_an_error(spark, small_dir):
+    points = [(p, s) for p in (10.0, 20.0, 70.0) for s in ("DELAYED", "SUCCESS", "SUCCESS")] + [(70.0, "DELAYED")]
+    stages = tables.read_stage_model(spark, small_dir)
+    with pytest.raises(RuntimeError, match="GATE_OUT"):
+        delay_model.fit_delay_model(_outcomes(spark, "GATE_OUT", points), stages, max_iterations=1)

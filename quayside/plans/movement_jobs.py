@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import movements as mv
 from quayside.plans.inputs import movements
-from quayside.sources.publish import encode_events
+from quayside.session import new_run_dir
+from quayside.sources.publish import encode_events, publish
 
 
 def derive_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,5 +29,8 @@ def build_events_from_movements(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events built from the export, encoded as (key, value) topic messages."""
-    return encode_events(mv.build_events_from_movements(movements(spark, data_dir)))
+    """Publish the events built from the export as files of (key, value) messages; returns what was sent."""
+    folder = os.path.join(new_run_dir(spark, "publish_events"), "messages")
+    messages = encode_events(mv.build_events_from_movements(movements(spark, data_dir)))
+    publish(messages, "parquet", {"path": folder})
+    return spark.read.schema(messages.schema).parquet(folder)

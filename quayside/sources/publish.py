@@ -35,10 +35,12 @@ def publish(messages: DataFrame, fmt: str, options: dict, topic: str = model.EVE
     ``fmt="kafka"`` sends with ``acks=all`` and the idempotent producer, so
     broker retries never duplicate a message; any other format writes files
     (for example Parquet) with the same two columns at ``options["path"]``.
+    A folder takes one publication: writing to one that exists is an error, so
+    running a job again never adds the same messages twice.
     """
     if fmt == "kafka":
         opts = {"kafka.acks": "all", "kafka.enable.idempotence": "true", "topic": topic}
         opts.update(options)
         messages.write.format("kafka").options(**opts).save()
     else:
-        messages.write.mode("append").format(fmt).options(**options).save()
+        messages.write.mode("error").format(fmt).options(**options).save()

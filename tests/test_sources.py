@@ -6,15 +6,19 @@ import datetime as dt
 import json
 import os
 import tempfile
+from unittest import mock
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quayside import model
 from quayside.operators import movements as mv
-from quayside.plans import storage_jobs
+from quayside.plans import movement_jobs, storage_jobs
 from quayside.sources import tables
 from quayside.sources.messages import is_readable, parse_events, read_messages
-from quayside.sources.publish import encode_events
+from quayside.sources.publish import encode_events, publish
+from quayside.sources.sinks import jdbc_append
 
 from frames import assert_same_rows, spark_rows
 
@@ -80,6 +84,36 @@ def test_publish_then_parse_is_lossless(spark, small_dir):
     assert sample.key.decode() == json.loads(sample.value.decode())["container_id"]
 
 
+def test_published_files_hold_each_event_once(spark, small_dir, tmp_path):
+    sent = movement_jobs.publish_events(spark, small_dir)
+    assert sent.columns == ["key", "value"]
+    assert sent.count() == tables.read_movements(spark, small_dir).select("movement_id").distinct().count()
+    folder = {"path": str(tmp_path / "messages")}
+    publish(sent, "parquet", folder)
+    with pytest.raises(AnalysisException):
+        publish(sent, "parquet", folder)
+    assert spark.read.parquet(folder["path"]).count() == sent.count()
+
+
+def test_topic_gets_acknowledged_idempotent_sends():
+    writer = mock.MagicMock()
+    writer.format.return_value = writer.options.return_value = writer
+    publish(mock.Mock(write=writer), "kafka", {"kafka.bootstrap.servers": "broker:9092"})
+    writer.format.assert_called_once_with("kafka")
+    writer.options.assert_called_once_with(**{
+        "kafka.acks": "all", "kafka.enable.idempotence": "true", "topic": model.EVENT_TOPIC,
+        "kafka.bootstrap.servers": "broker:9092"})
+    writer.save.assert_called_once_with()
+
+
+def test_database_rows_are_appended():
+    rows = mock.MagicMock()
+    jdbc_append(rows, "jdbc:postgresql://host/port", "flow_kpis", {"user": "loader"})
+    rows.write.mode.assert_called_once_with("append")
+    rows.write.mode.return_value.jdbc.assert_called_once_with(
+        "jdbc:postgresql://host/port", "flow_kpis", properties={"user": "loader"})
+
+
 def test_ingest_is_idempotent_and_quarantines(spark, small_dir):
     run = tempfile.mkdtemp(prefix="quayside-ingest-")
     src = tables.table_path(small_dir, "container_messages")

@@ -10,6 +10,7 @@ trigger (see ``run_port_streams``).
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from quayside.sources.messages import parse_events
 from quayside.sources.tables import dimension, read_stage_model
 from quayside.streaming import pipeline as P
 
+log = logging.getLogger(__name__)
+
 REPLAY = {"availableNow": True}
 
 
@@ -143,14 +146,14 @@ def stream_hourly_distinct_containers(spark: SparkSession, data_dir: str) -> Dat
 def run_port_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processor: enriched events, the four per-event KPI tables and the flow table, together.
 
-    Two queries share the topic: one enriches each micro-batch once and writes
-    the enriched table and the four per-event KPI tables from it, the other
-    keeps the windowed flow table.  Returns (table, rows) of what was stored.
+    Each message is decoded once, into the enriched table that feeds the
+    others; its preview goes to the log.  Returns (table, rows) of what was stored.
     """
     from pyspark.sql import functions as F
     run = new_run_dir(spark, "run_port_streams")
     queries = P.run_processor(spark, tables.table_path(data_dir, "container_messages"), run,
-                              os.path.join(run, "_checkpoints"), trigger=REPLAY)
+                              os.path.join(run, "_checkpoints"), trigger=REPLAY,
+                              previews=["enriched_events"], show=log.info)
     for q in queries:
         _finish(q)
     names = ["enriched_events", "flow_kpis", *P.KPI_PROJECTIONS]

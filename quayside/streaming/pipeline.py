@@ -20,6 +20,7 @@ take the newest complete version.  A replayed batch gives the same table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from quayside.session import checkpoint_root
 from quayside.sources.messages import parse_events
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
+MAX_OFFSETS_PER_TRIGGER = 10_000_000  # a backlog is worked off in batches of at most this many messages
 KPI_PROJECTIONS = {
     "bottleneck_kpis": kpis.bottleneck_kpis,
     "customs_kpis": kpis.customs_kpis,
@@ -56,7 +58,8 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet", optio
     """
     options = dict(options or {})
     if fmt == "kafka":
-        opts = {"subscribe": model.EVENT_TOPIC, "startingOffsets": "earliest"}
+        opts = {"subscribe": model.EVENT_TOPIC, "startingOffsets": "earliest",
+                "maxOffsetsPerTrigger": str(MAX_OFFSETS_PER_TRIGGER)}
         opts.update(options)
         stream = spark.readStream.format("kafka").options(**opts).load()
     else:
@@ -108,12 +111,27 @@ def start_enriched_table(envelope: DataFrame, table_path: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def flow_stream(envelope: DataFrame, width: str = "1 minute", lateness: str = "1 minute") -> DataFrame:
-    """Flow indicators per event-time window and stage under a watermark."""
-    events = enriched_events(envelope).where(F.col("event_time").isNotNull())
+def read_enriched_stream(spark: SparkSession, table_path: str) -> DataFrame:
+    """New rows of a table kept by ``start_enriched_table``, as a stream.
+
+    The table's commit log says which files count, so a batch that was written
+    twice is read once.
+    """
+    schema = enriched_events(spark.createDataFrame([], model.ENVELOPE_SCHEMA)).schema
+    return spark.readStream.schema(schema).parquet(table_path)
+
+
+def flow_windows(enriched: DataFrame, width: str = "1 minute", lateness: str = "1 minute") -> DataFrame:
+    """Flow indicators of enriched events per event-time window and stage under a watermark."""
+    events = enriched.where(F.col("event_time").isNotNull())
     return kpis.flow_from_partials(kpis.flow_partials(events.withWatermark("event_time", lateness), width))
 
 
+def flow_stream(envelope: DataFrame, width: str = "1 minute", lateness: str = "1 minute") -> DataFrame:
+    """Flow indicators of the topic's messages (see ``flow_windows``)."""
+    return flow_windows(enriched_events(envelope), width, lateness)
+
+
 def start_flow_final(envelope: DataFrame, table_path: str, checkpoint: str, width: str = "1 minute",
                      lateness: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
     """Emit each window once, after the watermark closes it (append mode, file sink)."""
@@ -143,20 +161,16 @@ def start_kpi_table(envelope: DataFrame, table: str, table_path: str, checkpoint
                            sinks.batch_partition_writer(table_path), checkpoint, trigger, drop=SINK_DROP)
 
 
-def start_kpi_tables(envelope: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
-                     with_enriched: bool = False) -> StreamingQuery:
+def start_kpi_tables(envelope: DataFrame, root: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
     """Write the four per-event KPI tables from one query: the topic is read and parsed once.
 
     Each micro-batch is enriched once and persisted for the writes, then
     released; each table gets the batch in its own ``batch_id`` partition.
-    With ``with_enriched`` the enriched events themselves are stored too
-    (table ``enriched_events``), so one query feeds every per-event table.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            if with_enriched:
-                sinks.write_batch(df, os.path.join(root, "enriched_events"), batch_id)
             for name, projection in KPI_PROJECTIONS.items():
                 sinks.write_batch(kpis.sink_projection(projection(df)), os.path.join(root, name), batch_id)
         finally:
@@ -167,15 +181,19 @@ def start_kpi_tables(envelope: DataFrame, root: str, checkpoint: str, trigger: d
 
 
 def start_preview(df: DataFrame, mode: str = "append", trigger: dict | None = None, rows: int = 20,
-                  sink: str = "console", name: str | None = None) -> StreamingQuery:
-    """Show a stream's batches untruncated for inspection (console, or an in-memory table).
+                  sink: str = "console", name: str | None = None,
+                  show: Callable[[str], object] = print) -> StreamingQuery:
+    """Show ``rows`` rows of each batch untruncated, or keep all rows in an in-memory table.
 
-    Enriched events are usually previewed every 5 seconds in append mode and
-    the KPI tables every 10 seconds; flow previews use update mode.
+    ``show`` gets the batch's first rows by its first column as text.  Only those
+    reach the driver; Spark's own console sink would collect the whole batch.
     """
-    writer = df.writeStream.outputMode(mode).format(sink)
-    if sink == "console":
-        writer = writer.option("truncate", "false").option("numRows", rows)
+    def show_batch(batch: DataFrame, batch_id: int) -> None:
+        # Sorting reads every partition: a windowed stream fails if one is left out.
+        first = batch.orderBy(batch.columns[0]).limit(rows)
+        show(f"{name or 'batch'} {batch_id}\n{first.toPandas().to_string()}")
+    writer = df.writeStream.outputMode(mode)
+    writer = writer.foreachBatch(show_batch) if sink == "console" else writer.format(sink)
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, trigger).start()
@@ -334,27 +352,34 @@ def latest_per_key(spark: SparkSession, table_path: str, keys: list[str]) -> Dat
 
 
 def run_processor(spark: SparkSession, source: str, root: str, checkpoints: str, fmt: str = "parquet",
-                  options: dict | None = None, trigger: dict | None = None,
-                  previews: bool = False) -> list[StreamingQuery]:
-    """Start the event processor: every table the topic feeds, from two queries.
-
-    One query enriches each micro-batch once and writes the enriched events and
-    the four per-event KPI tables; the other keeps the windowed flow table.
-    With ``previews`` two console queries show the enriched events (every 5
-    seconds) and the flow updates (every 10 seconds).  Returns the started
-    queries; ``await_any`` blocks until one of them ends.
+                  options: dict | None = None, trigger: dict | None = None, previews: Iterable[str] = (),
+                  show: Callable[[str], object] = print) -> list[StreamingQuery]:
+    """Start the event processor: every table the topic feeds, each message decoded once.
+
+    One query stores the enriched events; the four per-event KPI tables and the
+    windowed flow table, which keeps its window bounds, follow that table as
+    streams of their own and read only the columns they need.  ``previews``
+    names the tables to show as well (``enriched_events``, ``flow_kpis`` or a
+    per-event KPI table).  With a trigger that ends, the enriched events are
+    complete before the others start.  Returns the started queries;
+    ``await_any`` blocks until one of them ends.
     """
-    def topic() -> DataFrame:
-        return message_stream(spark, source, fmt, options)
-
-    queries = [
-        start_kpi_tables(topic(), root, os.path.join(checkpoints, "events"), trigger, with_enriched=True),
-        start_flow_table(topic(), os.path.join(root, "flow_kpis"), os.path.join(checkpoints, "flow"),
-                         trigger=trigger),
-    ]
-    if previews:
-        queries.append(start_preview(enriched_events(topic()), "append", {"processingTime": "5 seconds"}))
-        queries.append(start_preview(flow_stream(topic()), "update", {"processingTime": "10 seconds"}))
+    table = os.path.join(root, "enriched_events")
+    queries = [start_enriched_table(message_stream(spark, source, fmt, options), table,
+                                    os.path.join(checkpoints, "enriched_events"), trigger)]
+    if trigger and "processingTime" not in trigger:
+        queries[0].awaitTermination()
+    events = read_enriched_stream(spark, table)
+    outputs = {name: projection(events) for name, projection in KPI_PROJECTIONS.items()}
+    outputs["flow_kpis"] = flow_windows(events)
+    for name, rows in outputs.items():
+        queries.append(stream_to_table(rows, sinks.batch_partition_writer(os.path.join(root, name)),
+                                       os.path.join(checkpoints, name), trigger, drop=("kpi_category",)))
+    outputs["enriched_events"] = events
+    for name in previews:
+        every = trigger or {"processingTime": "5 seconds" if name == "enriched_events" else "10 seconds"}
+        queries.append(start_preview(outputs[name], "update" if name == "flow_kpis" else "append", every,
+                                     name=f"preview_{name}", show=show))
     return queries
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside import model
 from quayside.functions.features import enrich
 from quayside.operators import kpis, lifecycle, tower
+from quayside.session import RECOMMENDED_CONF
 from quayside.sources import sinks, tables
 from quayside.sources.messages import parse_events, read_messages
 from quayside.streaming import pipeline as P
@@ -102,6 +103,16 @@ def test_replayed_batch_is_not_written_twice(spark, run_dir, messages):
     assert sinks.read_batches(spark, table).count() == batch.count()
 
 
+@pytest.fixture()
+def recommended_state_store(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+    yield
+    spark.conf.set(key, before)
+
+
+@pytest.mark.usefixtures("recommended_state_store")
 def test_container_state_stream_equals_batch(spark, run_dir, messages, small_dir):
     src, paths = _source(spark, run_dir, messages, parts=4, first=3)
     stages = tables.read_stage_model(spark, small_dir)
@@ -239,6 +250,30 @@ def test_processor_tables_equal_batch(spark, small_dir):
     assert counts["flow_kpis"] == closed.count()
 
 
+def test_processor_restart_neither_loses_nor_repeats_rows(spark, run_dir, messages):
+    src, paths = _source(spark, run_dir, messages, parts=2, first=1)
+    root, shown = os.path.join(run_dir, "tables"), []
+
+    def run(previews=()):
+        for q in P.run_processor(spark, src, root, os.path.join(run_dir, "ck"), trigger=AVAILABLE_NOW,
+                                 previews=previews, show=shown.append):
+            q.awaitTermination()
+    run()
+    _publish(paths[1:], src, start_index=1)
+    run(previews=["enriched_events", "flow_kpis", *P.KPI_PROJECTIONS])
+    enriched = enrich(parse_events(messages))
+    _same(spark.read.parquet(os.path.join(root, "enriched_events")), enriched)
+    for name, projection in P.KPI_PROJECTIONS.items():
+        stored = sinks.read_batches(spark, os.path.join(root, name))
+        assert "kpi_category" not in stored.columns
+        _same(stored, projection(enriched).select(*stored.columns))
+    flow = sinks.read_batches(spark, os.path.join(root, "flow_kpis"))
+    assert flow.columns == kpis.FLOW_COLUMNS
+    assert 0 < flow.count() == flow.select("window_start", "event_type").distinct().count()
+    assert {text.split()[0] for text in shown} == {
+        f"preview_{name}" for name in ("enriched_events", "flow_kpis", *P.KPI_PROJECTIONS)}
+
+
 def test_upsert_rewrites_only_touched_buckets(spark, run_dir):
     table = os.path.join(run_dir, "state")
     rows = [(f"CONT_{i:05d}", i) for i in range(200)]

@@ -130,8 +130,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end_id: int, l
                     writer = SequenceWriter(tokens, sequence_schema(length, encoder.vocabulary_size), rows_per_batch)
                     place_schema = pa.schema([("id", part["id"].type), ("start", pa.int64()), ("n_tokens", pa.int64())])
                     places, first = pa.ipc.new_stream(index, place_schema), part["id"][:1]
-                encoded = [np.append(np.frombuffer(x, ID), ID.type(end_id))
-                           for x in encoder.encode(part["text"].to_pylist())]
+                encoded = [np.append(ids, ID.type(end_id)) for ids in encoder.encode(part["text"])]
                 sizes = np.array([len(x) for x in encoded], np.int64)
                 writer.add(np.concatenate(encoded).astype(writer.dtype))
                 starts = n_tokens + np.cumsum(sizes) - sizes

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 from array import array
+from itertools import filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -39,20 +42,27 @@ class TextEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null text has none."""
+        texts = pc.fill_null(texts, "")
         if not self.by_word:
-            return self._encode_all([t or "" for t in texts])
-        # bytes.split() cuts at ASCII white space only, where no token can reach across.
-        words = [(t or "").encode().split() for t in texts]
-        new = list(set().union(*words) - self.known.keys())
-        ids = dict(zip(new, self._encode_all([w.decode() for w in new])))
-        self.known.update(ids)
-        encoded = [b"".join(map(self.known.__getitem__, w)) for w in words]
+            return [np.frombuffer(ids, ID) for ids in self._encode_all(texts.to_pylist())]
+        # Cut at ASCII white space only, where no token can reach across.
+        words = pc.ascii_split_whitespace(texts)
+        ends = np.cumsum(pc.list_value_length(words).to_numpy())
+        places = words.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = list(filterfalse(self.known.__contains__, distinct))
+        self.known.update(zip(new, self._encode_all([w.decode() for w in new])))
+        found = list(map(self.known.__getitem__, distinct))
         if len(self.known) > self.capacity:
             for word in new:
                 del self.known[word]
-        return encoded
+        # The ids of the distinct words are laid out once, and each text picks its own.
+        bounds = np.cumsum([0, *map(len, found)]) // ID.itemsize
+        pool = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(found), ID)))
+        picked = pool.take(places.indices)
+        return np.split(picked.values.to_numpy(), picked.offsets.to_numpy()[ends[:-1]])
 
 
 _encoders: dict[tuple, TextEncoder] = {}

@@ -42,10 +42,12 @@ def library_ids(name: str, text: str | None) -> list[int]:
 
 def test_encoder_gives_the_library_ids_with_a_full_memory_too():
     texts = TEXTS + random_texts(500)
-    expected = [np.array(library_ids(WORDS, t), "<u4").tobytes() for t in texts[:40]]
-    assert TextEncoder(vocabulary(WORDS)).encode(texts)[:40] == expected
-    assert TextEncoder(vocabulary(WORDS), capacity=3).encode(texts)[:40] == expected
-    assert TextEncoder(vocabulary(WORDS), by_word=False).encode(texts)[:40] == expected
+    expected = [library_ids(WORDS, t) for t in texts[:40]]
+    for options in ({}, {"capacity": 3}, {"by_word": False}):
+        encoder = TextEncoder(vocabulary(WORDS), **options)
+        for column in (pa.array(texts), pa.array(["before", *texts])[1:]):
+            assert [ids.tolist() for ids in encoder.encode(column)[:40]] == expected
+        assert [ids.tolist() for ids in encoder.encode(pa.array([None, ""], pa.string()))] == [[], []]
 
 
 def test_counter_agrees_with_the_library():

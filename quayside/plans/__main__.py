@@ -1,7 +1,7 @@
 """Run one job over a data folder: ``python -m quayside.plans JOB DATA_DIR [--out PATH] [--show N]``.
 
 Without ``--out`` the first rows are printed; with it the result is written as
-Parquet (overwriting that folder).  ``--list`` prints the job names.
+Parquet to that folder, which must not exist yet.  ``--list`` prints the job names.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m quayside.plans")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the job names")
@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = available[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

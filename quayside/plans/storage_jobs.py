@@ -63,8 +63,8 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
 def ingest_events(spark: SparkSession, messages_path: str, table_path: str, quarantine_path: str) -> None:
     """Write the event table (partitioned by event_date) and the quarantine.
 
-    Both are overwritten as a whole, so running the job again over the same
-    input leaves them unchanged.
+    Both go to new folders: a table that exists is left as it is and raises an
+    error, so no run adds rows twice or removes what another one stored.
     """
     messages = read_messages(spark, messages_path)
     # Rebalancing on the partition column lets AQE gather each date's rows and
@@ -72,9 +72,9 @@ def ingest_events(spark: SparkSession, messages_path: str, table_path: str, quar
     # date instead of one small file per task and date.
     (distinct_readable_events(messages).select(*EVENT_TABLE_COLUMNS)
      .hint("rebalance", "event_date")
-     .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
+     .write.partitionBy("event_date").parquet(table_path))
     (quarantined_messages(messages)
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.parquet(quarantine_path))
 
 
 EVENT_TABLE_SCHEMA = T.StructType(
@@ -116,8 +116,9 @@ def backfill(spark: SparkSession, messages_path: str, staging_path: str, write_t
     The topic is decoded and enriched once into a staging table; the five
     tables are then computed from that stored table, so the JSON is not
     decoded five times and a lost executor recomputes from the staged files.
+    The staging folder must be new.
     """
-    enrich(parse_events(read_messages(spark, messages_path))).write.mode("overwrite").parquet(staging_path)
+    enrich(parse_events(read_messages(spark, messages_path))).write.parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     for name, df in kpi_tables(staged).items():
         write_table(df, name)

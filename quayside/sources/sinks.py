@@ -39,12 +39,13 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 
 def parquet_table_writer(root: str):
-    """A writer (df, table_name) -> None of Parquet tables under ``root``.
+    """A writer (df, table_name) -> None of new Parquet tables under ``root``.
 
-    A table is replaced as a whole, so recomputing it leaves no row twice.
+    A table that exists is left as it is and raises an error; recompute into a
+    new root and point readers at it.
     """
     def write(df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(root, table))
+        df.write.parquet(os.path.join(root, table))
     return write
 
 

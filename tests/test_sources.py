@@ -120,9 +120,12 @@ def test_ingest_is_idempotent_and_quarantines(spark, small_dir):
     table, quarantine = os.path.join(run, "events"), os.path.join(run, "quarantine")
     storage_jobs.ingest_events(spark, src, table, quarantine)
     first = spark_rows(storage_jobs.read_event_table(spark, table))
-    storage_jobs.ingest_events(spark, src, table, quarantine)
-    second = spark_rows(storage_jobs.read_event_table(spark, table))
-    assert_same_rows(second[1], first[1], first[0])
+    again = os.path.join(run, "again")
+    storage_jobs.ingest_events(spark, src, again, os.path.join(run, "quarantine_again"))
+    assert_same_rows(spark_rows(storage_jobs.read_event_table(spark, again))[1], first[1], first[0])
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        storage_jobs.ingest_events(spark, src, table, quarantine)
+    assert_same_rows(spark_rows(storage_jobs.read_event_table(spark, table))[1], first[1], first[0])
     messages = read_messages(spark, src)
     parsed = parse_events(messages)
     readable_values = parse_events(messages, keep=("value",)).where(is_readable()).select("value").distinct().count()

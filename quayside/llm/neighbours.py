@@ -51,6 +51,8 @@ class CollisionIndex:
         self.ranks = np.argsort(order, axis=1).astype(np.uint16)
         # Two vectors of the block lie this far apart on average.
         self.spread = np.sqrt(2 * places.var(axis=0).mean())
+        # Copies of one vector have no spread that windows could grow from.
+        self.alike = not self.spread > 1e-6 * np.sqrt(self.longest)
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, ids and scores of the ``k`` best found, best first; never the vector with its own id."""
@@ -75,14 +77,18 @@ class CollisionIndex:
         n, step = len(self.ids), 0
         scores = np.full(n, -np.inf)
         checked = self.ids == own
+        everything = self.alike or n <= k
         while True:
-            low, high = window(step)
-            inside = self.ranks - low.astype(np.uint16) < (high - low).astype(np.uint16)  # below low wraps around
-            collisions = np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8)
-            found = np.flatnonzero((collisions >= THRESHOLD * LINES) & ~checked)
+            if everything:
+                found = np.flatnonzero(~checked)
+            else:
+                low, high = window(step)
+                inside = self.ranks - low.astype(np.uint16) < (high - low).astype(np.uint16)  # below low wraps around
+                collisions = np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8)
+                found = np.flatnonzero((collisions >= THRESHOLD * LINES) & ~checked)
+                everything = (high - low).min() == n
             scores[found] = self.vectors[found] @ query
             checked[found] = True
-            everything = (high - low).min() == n
             enough = min(k, n)
             worst = np.partition(scores, n - enough)[n - enough]
             # A score s lies at the squared distance longest + |query|^2 - 2 s.

@@ -80,6 +80,19 @@ def test_few_vectors_are_all_found(spark):
     assert neighbours.nearest_neighbours(docs.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_lone_vectors_of_another_length_are_found(spark):
+    rows = [(k, [1.0, k / 40, 0.5]) for k in range(40)] + [(100, [1.0, 2.0]), (101, [3.0, 1.0]), (102, [3.0, 1.0]), (103, [0.5, 0.5])]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(docs, F.col("vec_id") == 100, k=5, block_rows=5).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 101, 5.0), (2, 102, 5.0), (3, 103, 1.5)]
+
+
+def test_copies_of_one_vector_are_searched():
+    index = neighbours.CollisionIndex(np.arange(30), np.ones((30, 2)))
+    (ids, scores), = index.search(np.array([[1.0, 3.0]]), np.array([99]), 4)
+    assert set(scores) == {4.0} and set(ids) >= {0, 1, 2, 3}
+
+
 def test_licences_in_another_spelling(spark):
     known = {r.licence: r.text for r in licences.known_licences(spark).collect() if len(r.text) > 300}
     changed = known["MIT"].replace("<year> <copyright holders>", "2020 A. Person").upper().replace(" ", "\n  ", 40)

@@ -38,13 +38,26 @@ MARKED_OUT = set("ad ads advert advertisement advertisements adverts banner brea
                  "complementary consent cookie cookies disqus footer header masthead menu modal nav navbar navigation "
                  "newsletter notice notices popup promo promoted promotion related share sharing sidebar signup social "
                  "sponsor sponsored subscribe toolbar widget".split())
+# Words that may stand beside those in a name; any other word, as in "no-sidebar", makes it a name of something else.
+PLACES = set("area articles bar block bottom box buttons col column container global icons inner item items left links "
+             "list main outer page panel posts primary right secondary section site slot stories top unit wrap wrapper".split())
+# Left out even where they outgrow the article: they have running text of their own.
+OWN_TEXT = set("ad ads advert advertisement advertisements adverts aside comment comments complementary consent cookie "
+               "cookies disqus footer promo promoted promotion related".split())
+# Left out whatever they hold: no text of the page.
+NO_TEXT = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 FAVOURED = set("article content entry main post story text".split())
 
 
-def words_of(attributes: str) -> set[str]:
-    """Lower-case words in an element's class, id and role."""
+def names_of(attributes: str) -> list[set[str]]:
+    """The lower-case words of each name in an element's class, id and role."""
     found = " ".join("".join(m) for m in NAMES.findall(attributes))
-    return set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower()))
+    return [set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) for name in found.split()]
+
+
+def marks_out(names: list[set[str]]) -> set[str]:
+    """The words by which a name as a whole marks something other than the article."""
+    return set().union(*(name & MARKED_OUT for name in names if name <= MARKED_OUT | PLACES))
 
 
 def step(tag: str, attributes: str) -> str:
@@ -55,33 +68,52 @@ def step(tag: str, attributes: str) -> str:
 
 
 class Container:
-    """An element that may hold the article: its path, its texts in order, and its score."""
+    """An element that may hold the article: its path, its texts in order, their running length, and its score."""
 
-    __slots__ = ("path", "parts", "score", "favour")
+    __slots__ = ("path", "parts", "running", "score", "favour")
 
     def __init__(self, path: str, favour: float):
-        self.path, self.parts, self.score, self.favour = path, [], 0.0, favour
+        self.path, self.parts, self.running, self.score, self.favour = path, [], 0, 0.0, favour
 
 
 def containers(html: str) -> list[Container]:
     """All containers of a page in order, each with the whole text below it but for parts left out.
 
-    A text counts in full for the container right around it and half as much for
-    each one further up; links do not count.  Missing end tags end with the
-    element around them.
+    An element that would be left out but holds most of the page's running text
+    is a wrapper: it stays, and only the marked parts inside it are left out.
+    """
+    kept: set[int] = set()
+    while True:
+        found, held = read_containers(html, kept)
+        wrapper = max(held, key=held.get, default=())
+        if 2 * held.get(wrapper, 0) <= found[0].running + sum(held.values()):
+            return found
+        kept.update(wrapper)
+
+
+def read_containers(html: str, kept: set[int]) -> tuple[list[Container], dict[tuple[int, ...], int]]:
+    """The containers, and the length of the running text in each part left out that might be a wrapper.
+
+    A part is given by where it and the parts around it begin; those in ``kept``
+    stay.  A text counts in full for the container right around it and half as
+    much for each one further up; links do not count.  Missing end tags end with
+    the element around them.
     """
     root = Container("", 0.5)
     found, stack, open_ = [root], [], [root]  # stack: (tag, container or None, whether left out)
-    out = links = at = 0
+    out: list[int] = []  # where the parts left out around this place begin; -1 for one that is no wrapper
+    held: dict[tuple[int, ...], int] = {}
+    links = at = 0
 
     def add(text: str) -> None:
         for c in open_:
             c.parts.append(text)
 
     def close(depth: int) -> None:
-        nonlocal out, links
+        nonlocal links
         for tag, container, skipped in reversed(stack[depth:]):
-            out -= skipped
+            if skipped:
+                out.pop()
             links -= tag == "a"
             if container:
                 open_.pop()
@@ -92,9 +124,13 @@ def containers(html: str) -> list[Container]:
             text = unescape(html[at:m.start()])
             add(text)
             if not links and (n := len(text.strip())):
+                for c in open_:
+                    c.running += n
                 for c in reversed(open_):
                     c.score += n
                     n /= 2
+        elif m.start() > at and not links and -1 not in out:
+            held[tuple(out)] = held.get(tuple(out), 0) + len(html[at:m.start()].strip())
         at = m.end()
         tag = m[3] or m[6]
         if not tag:
@@ -118,21 +154,24 @@ def containers(html: str) -> list[Container]:
                         break
                     if stack[depth][0] not in INLINE and stack[depth][0] not in ("td", "p"):
                         break
-            named_ = words_of(attributes) if attributes else set()
-            skipped = tag in LEFT_OUT or tag != "body" and bool(named_ & MARKED_OUT)
+            names = names_of(attributes) if attributes else []
+            marks = marks_out(names) if tag not in ("html", "body") else set()
+            skipped = (tag in LEFT_OUT or bool(marks)) and m.start() not in kept
             container = None
             if tag in CONTAINERS and not skipped and not out:
                 container = Container(f"{open_[-1].path}>{step(tag, attributes)}",
-                                      1.5 if tag in ("article", "main") or named_ & FAVOURED else 1.0)
+                                      1.5 if tag in ("article", "main") or FAVOURED & set().union(*names) else 1.0)
                 found.append(container)
                 open_.append(container)
             stack.append((tag, container, skipped))
-            out += skipped
+            if skipped:
+                out.append(-1 if tag in NO_TEXT or OWN_TEXT & {tag, *marks} else m.start())
             links += tag == "a"
     if not out:
         add(unescape(html[at:]))
         root.score += len(html[at:].strip())
-    return found
+        root.running += len(html[at:].strip())
+    return found, held
 
 
 def best_container(found: list[Container]) -> Container:

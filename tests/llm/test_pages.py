@@ -28,6 +28,16 @@ def test_article_alone_is_left():
     assert extraction.main_text(None) == "" and extraction.main_text("plain  text") == "plain text"
 
 
+@pytest.mark.parametrize("opening", [
+    '<div class="content no-sidebar">', '<div class="site has-header">', '<form action="/x">', '<div id="sidebar">',
+    '<form><div class="site-header">', '<head><title>T</title>'])
+def test_wrappers_keep_the_article(opening):
+    article = "A sentence of the article. " * 5
+    marked = '<div class="cookie-notice">We use cookies</div><div id="siteSidebar">Side</div><nav>Menu</nav>'
+    comments = '<div class="comments-list">' + "I say so, too. " * 30 + "</div>"
+    assert extraction.main_text(f"<html>{opening}{marked}<div><p>{article}</div>{comments}") == article.strip()
+
+
 def test_host_decides_for_its_pages(spark):
     long = "<body><div class=text><p>" + "words " * 30 + "</div><div class=more>x</div>"
     odd = "<body><div class=text>short</div><div class=more>" + "words " * 30 + "</div>"

@@ -1,10 +1,11 @@
 """Extract the main text of web pages by the container its host agrees on.
 
-Every page's containers are scored by the running text they hold, and the best
-one gives a vote to its path: the tags and classes from the body down, without
-numbers.  The votes are counted per host.  Each page is then read again, and the
-text comes from the container at its host's winning path.  A page without such a
-container, or without a host, falls back on its own best one.
+Every page's containers are scored by the running text they hold.  The whole
+article around the best one gives a vote to its path: the tags and classes from
+the body down, without numbers.  The votes are counted per host.  Each page is then
+read again, and the text comes from the container at its host's winning path.  A
+page that holds little of its text there, or has no host, falls back on its own
+article.
 """
 
 from __future__ import annotations
@@ -48,6 +49,9 @@ OWN_TEXT = set("ad ads advert advertisement advertisements adverts aside comment
 NO_TEXT = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 FAVOURED = set("article content entry main post story text".split())
 
+NEARLY_ALL = 0.95  # of a page's running text
+FAIR_SHARE = 0.5  # of the running text in a page's own article
+
 
 def names_of(attributes: str) -> list[set[str]]:
     """The lower-case words of each name in an element's class, id and role."""
@@ -70,10 +74,11 @@ def step(tag: str, attributes: str) -> str:
 class Container:
     """An element that may hold the article: its path, its texts in order, their running length, and its score."""
 
-    __slots__ = ("path", "parts", "running", "score", "favour")
+    __slots__ = ("path", "favour", "around", "is_article", "parts", "running", "headlines", "score")
 
-    def __init__(self, path: str, favour: float):
-        self.path, self.parts, self.running, self.score, self.favour = path, [], 0, 0.0, favour
+    def __init__(self, path: str, favour: float, around: Container | None = None, is_article: bool = False):
+        self.path, self.favour, self.around, self.is_article = path, favour, around, is_article
+        self.parts, self.running, self.headlines, self.score = [], 0, 0, 0.0
 
 
 def containers(html: str) -> list[Container]:
@@ -159,10 +164,14 @@ def read_containers(html: str, kept: set[int]) -> tuple[list[Container], dict[tu
             skipped = (tag in LEFT_OUT or bool(marks)) and m.start() not in kept
             container = None
             if tag in CONTAINERS and not skipped and not out:
+                is_article = tag in ("article", "main")
                 container = Container(f"{open_[-1].path}>{step(tag, attributes)}",
-                                      1.5 if tag in ("article", "main") or FAVOURED & set().union(*names) else 1.0)
+                                      1.5 if is_article or FAVOURED & set().union(*names) else 1.0, open_[-1], is_article)
                 found.append(container)
                 open_.append(container)
+            if tag == "h1" and not out:
+                for c in open_:
+                    c.headlines += 1
             stack.append((tag, container, skipped))
             if skipped:
                 out.append(-1 if tag in NO_TEXT or OWN_TEXT & {tag, *marks} else m.start())
@@ -174,16 +183,29 @@ def read_containers(html: str, kept: set[int]) -> tuple[list[Container], dict[tu
     return found, held
 
 
-def best_container(found: list[Container]) -> Container:
-    return max(found, key=lambda c: c.score * c.favour)
+def whole_article(found: list[Container]) -> Container:
+    """The container with the whole article around the best-scored text.
+
+    That is the nearest article or main element, if possible one with a headline,
+    or else the smallest container with all headlines and nearly all running text.
+    """
+    page, c = found[0], max(found, key=lambda c: c.score * c.favour)
+    around = [c]
+    while c := c.around:
+        around.append(c)
+    if articles := [c for c in around if c.is_article]:
+        return next((c for c in articles if c.headlines), articles[0])
+    return next(c for c in around if c.headlines == page.headlines and c.running >= NEARLY_ALL * page.running)
 
 
 def main_text(html: str | None, path: str | None = None) -> str:
-    """The page's text at ``path`` if it has any there, else in its own best container."""
+    """The page's text at ``path`` if that is a fair share of it, else its own article."""
     found = containers(html or "")
+    own = whole_article(found)
+    text_of = lambda chosen: " ".join(" ".join("".join(c.parts) for c in chosen).split())
     chosen = [c for c in found if c.path == path] if path else []
-    text = " ".join(" ".join("".join(c.parts) for c in chosen).split())
-    return text or " ".join("".join(best_container(found).parts).split())
+    fair = sum(c.running for c in chosen) >= FAIR_SHARE * own.running
+    return fair and text_of(chosen) or text_of(c for c in found if c.path == own.path)
 
 
 def host_of(url: Column) -> Column:
@@ -195,7 +217,7 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     """(site, path): the container path that most pages of a host hold their text in; ties by path."""
     @F.arrow_udf("string")
     def vote(htmls: pa.Array) -> pa.Array:
-        return pa.array([best_container(containers(h.as_py() or "")).path for h in htmls], pa.string())
+        return pa.array([whole_article(containers(h.as_py() or "")).path for h in htmls], pa.string())
 
     votes = pages.where("host is not null").select("host", vote("html").alias("path")).groupBy("host", "path").count()
     return votes.groupBy(F.col("host").alias("site")).agg(F.max_by("path", F.struct("count", "path")).alias("path"))

@@ -38,12 +38,24 @@ def test_wrappers_keep_the_article(opening):
     assert extraction.main_text(f"<html>{opening}{marked}<div><p>{article}</div>{comments}") == article.strip()
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div class=post", "div"])
+def test_headline_lead_and_blocks_stay_together(tag):
+    page = (f"<body><nav>Menu</nav><{tag}><h1>Head</h1><p>A lead.</p><div class=body>{'Long text. ' * 50}</div>"
+            f"<div class=tail>The end.</div></{tag.split()[0]}>")
+    text = f"Head A lead. {'Long text. ' * 50}The end."
+    assert extraction.main_text(page) == text
+    assert extraction.main_text(page + "<div class=teaser>One word</div>", ">body>div.teaser").startswith(text)
+
+
 def test_host_decides_for_its_pages(spark):
     long = "<body><div class=text><p>" + "words " * 30 + "</div><div class=more>x</div>"
     odd = "<body><div class=text>short</div><div class=more>" + "words " * 30 + "</div>"
     rows = [(k, "http://a.b/x", long) for k in range(3)] + [(3, "HTTPS://me@A.b:80/y", odd), (4, None, odd), (5, "http://a.b", None)]
+    both = "<body><div class=text>" + "words " * 30 + "</div><div class=more>" + "others " * 20 + "</div>"
+    rows += [(6, "http://a.b/z", both), (7, None, both)]
     found = {r.page_id: r for r in extraction.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[3].text == "short" and found[4].text.startswith("words") and (found[5].text, found[5].n_chars) == ("", 0)
+    assert found[6].text == ("words " * 30).strip() and found[7].text.endswith("others")
+    assert found[3].text == found[4].text == ("words " * 30).strip() and (found[5].text, found[5].n_chars) == ("", 0)
 
 
 def test_archive_round_trip(spark):

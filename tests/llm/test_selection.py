@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -19,6 +20,26 @@ def test_measures_of_small_texts():
     assert named("é ü b")["word_chars"] == 4
 
 
+def test_one_false_alarm_is_outvoted_and_junk_is_not(spark):
+    # Made-up texts: plain ones, two kinds of junk, and good ones that trip a single rule.
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 8))) for _ in range(2000)]
+    plain = lambda n=100: " ".join(rng.sample(words, n))
+    symbols = lambda: " ".join(w + "$$$" for w in plain().split())
+    shouting = lambda: plain(60).upper() + " BUY THIS NOW" * 12
+    alarms = {"table": plain(85) + " | a | b | c\n| d | e | f |\n| g | h | i |\n| j | k |", "capitals": plain().upper(),
+              "long words": " ".join(w * 3 for w in plain().split()), "refrain": plain(65) + " sing it again" * 12}
+    texts = [("plain", plain()) for _ in range(300)] + [(kind, make()) for kind, make in (("symbols", symbols), ("shouting", shouting))
+                                                        for _ in range(15)] + list(alarms.items())
+    judged = quality.judge_documents(spark.createDataFrame(texts, "doc_id string, text string"))
+    assert not judged.where("base_failed").count()
+    kept = {r.doc_id: r.kept for r in judged.groupBy("doc_id").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept == {"plain": 1, "symbols": 0, "shouting": 0} | dict.fromkeys(alarms, 1)
+    casts = judged.select("doc_id", F.struct(*quality.MEASURES).alias("m")).where(F.col("doc_id").isin(*alarms))
+    against = casts.select(sum((v == -1).cast("int") for v in quality.votes(F.col("m")).values()).alias("n"))
+    assert [r.n for r in against.collect()] == [1] * len(alarms)
+
+
 def test_verdicts_agree_with_held_out_labels(spark):
     folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
     read = lambda table: spark.read.parquet(os.path.join(folder, "sf0.01", f"{table}.parquet"))

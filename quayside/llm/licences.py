@@ -1,7 +1,7 @@
 """Recognise licence texts by a digest of their canonical form.
 
-Copies of a licence differ in case, punctuation, line breaks, copyright lines and
-spelling.  All of that is normalised away, and what remains is hashed.  A whole
+Copies of a licence differ in case, punctuation, line breaks, titles, copyright
+lines and spelling.  All of that is normalised away, and what remains is hashed.  A whole
 text, or a line of it, is a known licence exactly if its digest is known: one hash
 join, with no comparison of texts.
 """
@@ -25,18 +25,27 @@ SPELLINGS = {
     "per cent": "percent", "copyright owner": "copyright holder", "copyright owners": "copyright holders", "https": "http",
 }
 
+# Lines, in canonical text, that some copies of a licence have and others lack.
+TITLES = (
+    r"(?m)^ ?(?:all rights reserved|end of terms and conditions|http www apache org licenses(?: license 2 0)?"
+    r"|(?:the )?unlicense|creative commons legal code|(?:creative commons )?cc0 1 0 universal"
+    r"|version \d(?: \d)?(?: (?:\d\d? )?(?:january|february|june) \d{4})?"
+    r"|(?:the )?(?:mit|expat|x11|isc|zlib(?: libpng)?|apache|mozilla public|gnu (?:lesser |library )?general public"
+    r"|(?:simplified |new |modified |revised )?bsd(?: \d clause)?(?: simplified| new or revised| new| revised)?|\d clause bsd)"
+    r" license(?: mit| expat| isc| zlib)?(?:(?: version)? \d(?: \d)?(?: (?:\d\d? )?(?:january|february|june) \d{4})?)?) ?$")
+
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in canonical form, joined by line feeds; null stays null.
 
-    Copyright lines are dropped, every run of other signs than letters and digits
-    becomes a space, and equivalent spellings become one.
+    Copyright lines and titles of licences are dropped, every run of other signs than
+    letters and digits becomes a space, and equivalent spellings become one.
     """
     text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\b|\(c\)|©)(?=.*(?:\d|\(c\)|©|<|\[)).*$", "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     likely = "|".join(SPELLINGS)
     spelled = reduce(lambda t, pair: F.regexp_replace(t, rf"\b{pair[0]}\b", pair[1]), SPELLINGS.items(), text)
-    return F.when(text.rlike(rf"\b(?:{likely})\b"), spelled).otherwise(text)
+    return F.regexp_replace(F.when(text.rlike(rf"\b(?:{likely})\b"), spelled).otherwise(text), TITLES, "")
 
 
 def digest(canonical: Column) -> Column:
@@ -46,10 +55,14 @@ def digest(canonical: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text) of the licence texts and notices that come with this package."""
+    """(licence, text) of the licence texts and notices that come with this package.
+
+    A text with an appendix on how to apply it is also there without.
+    """
     folder = files("quayside.llm") / "licenses"
     rows = [(f.name.removesuffix(".txt"), f.read_text()) for f in sorted(folder.iterdir(), key=lambda f: f.name)
             if f.name.endswith(".txt") and f.name != "notices.txt"]
+    rows += [(name, text[:end]) for name, text in rows if (end := text.find("END OF TERMS AND CONDITIONS")) > 0]
     notices = (line.split("\t") for line in (folder / "notices.txt").read_text().splitlines() if line)
     return spark.createDataFrame(rows + [(a, b) for a, b in notices], "licence string, text string")
 

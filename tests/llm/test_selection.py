@@ -116,9 +116,25 @@ def test_copies_of_one_vector_are_searched():
 
 def test_licences_in_another_spelling(spark):
     known = {r.licence: r.text for r in licences.known_licences(spark).collect() if len(r.text) > 300}
-    changed = known["MIT"].replace("<year> <copyright holders>", "2020 A. Person").upper().replace(" ", "\n  ", 40)
-    rows = [(1, changed.replace("COPYRIGHT\n  (C)", "COPYRIGHT (C)")), (2, known["Zlib"].replace("acknowledgment", "acknowledgement")),
+    head, body = known["MIT"].replace("<year> <copyright holders>", "2020 A. Person").upper().split("PERMISSION", 1)
+    changed = head + "PERMISSION" + body.replace(" ", "\n  ", 40)
+    rows = [(1, changed), (2, known["Zlib"].replace("acknowledgment", "acknowledgement")),
             (3, "Some text.\nlicenced under CC BY-NC 4.0\nmore"), (4, None), (5, "Copyright 2001 Someone"), (6, known["MIT"] + " not")]
     found = {r.doc_id: r for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert [found[k].licence for k in (2, 3, 4, 5, 6)] == ["Zlib", None, None, None, None]
+    assert [found[k].licence for k in (1, 2, 3, 4, 5, 6)] == ["MIT", "Zlib", None, None, None, None]
     assert found[3].notices == ["CC-BY-NC-4.0"] and found[4].notices == [] and found[5].digest is None
+
+
+def test_whole_copies_with_other_titles(spark):
+    known = {r.licence: r.text for r in reversed(licences.known_licences(spark).collect()) if len(r.text) > 300}
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(known)
+    paragraphs = lambda text: "\n\n".join(" ".join(p.split()) for p in text.split("\n\n"))
+    untitled = lambda name: known[name].split("\n", 1)[1]
+    owner = "Copyright (c) 2020, A. Person\nAll rights reserved.\n\n"
+    rows = [(name, text) for name, text in known.items()] + [
+        ("MIT", untitled("MIT")), ("MIT", "The MIT License (MIT)\n" + untitled("MIT")), ("ISC", untitled("ISC")),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\n" + owner + untitled("BSD-3-Clause")), ("BSD-2-Clause", owner + untitled("BSD-2-Clause")),
+        ("Apache-2.0", known["Apache-2.0"].split("   APPENDIX")[0]), ("Apache-2.0", untitled("Apache-2.0")),
+        ("MPL-2.0", paragraphs(known["MPL-2.0"])), ("GPL-3.0", known["GPL-3.0"].replace("https:", "http:"))]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [(r.doc_id, r.licence) for r in found if r.doc_id != r.licence] == [] and len(found) == len(rows)

@@ -31,13 +31,14 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token sequences, and read each document's tokens back."""
     folder = os.path.join(new_run_dir(spark, "token_sequences"), "files")
-    shards = sequences.write_sequences(read(spark, data_dir, "documents"), folder, vocabulary("word_bpe_49k.json"), end_id=2)
+    shards = sequences.write_sequences(read(spark, data_dir, "documents"), folder, vocabulary("word_bpe_49k.json"), end_id=2,
+                                       by_word=True)
     return sequences.read_documents(shards, folder).withColumnRenamed("id", "doc_id")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 4096 tokens."""
-    return packing.pack_documents(read(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))
+    return packing.pack_documents(read(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"), by_word=True)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

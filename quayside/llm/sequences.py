@@ -106,12 +106,14 @@ class SequenceFile:
 
 
 def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end_id: int, length: int = 2048,
-                    rows_per_batch: int = 64, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                    rows_per_batch: int = 64, id_column: str = "doc_id", text_column: str = "text",
+                    by_word: bool = False) -> DataFrame:
     """Write the token sequences of ``docs`` under ``folder``; returns the table of shards.
 
     A null text counts as empty and gives just the end token.  Null ids come
     first; rows that share an id are kept, next to each other in no fixed order.
-    No documents give no shards.  Other columns are not read.
+    No documents give no shards.  Other columns are not read.  ``by_word`` is faster, and
+    right only for a vocabulary that drops white space.
     """
     fs, path = file_system(folder)
     fs.create_dir(path, recursive=True)
@@ -119,7 +121,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end_id: int, l
     id_type = rows.schema["id"].dataType
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, fs_and_path = text_encoder(tokenizer), uuid.uuid4().hex, file_system(folder)
+        encoder, shard, fs_and_path = text_encoder(tokenizer, by_word), uuid.uuid4().hex, file_system(folder)
         writer = places = first = None
         n_docs = n_tokens = 0
         for batch in batches:

@@ -26,7 +26,7 @@ class TextEncoder:
     inside a text are treated as the library does by default.
     """
 
-    def __init__(self, path: str, by_word: bool = True, capacity: int = 800_000):
+    def __init__(self, path: str, by_word: bool = False, capacity: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -68,7 +68,7 @@ class TextEncoder:
 _encoders: dict[tuple, TextEncoder] = {}
 
 
-def text_encoder(path: str, by_word: bool = True) -> TextEncoder:
+def text_encoder(path: str, by_word: bool = False) -> TextEncoder:
     """One encoder per vocabulary and Python worker, so its words stay known between tasks."""
     if (path, by_word) not in _encoders:
         _encoders[path, by_word] = TextEncoder(path, by_word)

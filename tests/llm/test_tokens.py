@@ -43,7 +43,7 @@ def library_ids(name: str, text: str | None) -> list[int]:
 def test_encoder_gives_the_library_ids_with_a_full_memory_too():
     texts = TEXTS + random_texts(500)
     expected = [library_ids(WORDS, t) for t in texts[:40]]
-    for options in ({}, {"capacity": 3}, {"by_word": False}):
+    for options in ({"by_word": True}, {"by_word": True, "capacity": 3}, {}):
         encoder = TextEncoder(vocabulary(WORDS), **options)
         for column in (pa.array(texts), pa.array(["before", *texts])[1:]):
             assert [ids.tolist() for ids in encoder.encode(column)[:40]] == expected
@@ -63,9 +63,10 @@ def test_count_tokens_keeps_every_row(spark, docs):
     assert count_tokens(docs.limit(0), vocabulary(BYTES)).count() == 0
 
 
-def test_sequences_round_trip(spark, docs):
+@pytest.mark.parametrize("name, options", [(WORDS, {"by_word": True}), (BYTES, {})])
+def test_sequences_round_trip(spark, docs, name, options):
     folder = os.path.join(new_run_dir(spark, "test_sequences"), "files")
-    shards = sequences.write_sequences(docs, folder, vocabulary(WORDS), end_id=2, length=16, rows_per_batch=4)
+    shards = sequences.write_sequences(docs, folder, vocabulary(name), end_id=2, length=16, rows_per_batch=4, **options)
     found = sequences.read_documents(shards, folder).collect()
     assert len(found) == docs.count()
     found.sort(key=lambda r: r.start)
@@ -75,7 +76,7 @@ def test_sequences_round_trip(spark, docs):
         assert row.start == at
         at += row.n_tokens
         if row.id not in (None, 3):
-            ids = np.array([*library_ids(WORDS, TEXTS[row.id]), 2], "<u4")
+            ids = np.array([*library_ids(name, TEXTS[row.id]), 2], "<u4")
             assert (row.n_tokens, row.ids_crc32) == (len(ids), zlib.crc32(ids.tobytes()))
 
 
@@ -131,8 +132,9 @@ def test_plan_equals_packing_one_by_one():
         assert sorted(capacity - sum(x[1] for x in p) for p in filled.values()) == best_fit_decreasing(lengths, capacity)
 
 
-def test_packed_documents_are_whole(spark, docs):
-    rows = packing.pack_documents(docs, vocabulary(WORDS), capacity=50).collect()
+@pytest.mark.parametrize("name, options", [(WORDS, {"by_word": True}), (BYTES, {})])
+def test_packed_documents_are_whole(spark, docs, name, options):
+    rows = packing.pack_documents(docs, vocabulary(name), capacity=50, **options).collect()
     sequences_ = defaultdict(list)
     for r in rows:
         sequences_[r.sequence_id].append((r.offset, r.length))
@@ -141,6 +143,6 @@ def test_packed_documents_are_whole(spark, docs):
         assert all(a[0] + a[1] == b[0] for a, b in zip(places, places[1:])) and places[0][0] == 0
         assert sum(p[1] for p in places) <= 50
     long = sorted((r.piece, r.start, r.length) for r in rows if r.doc_id == 7)
-    assert sum(p[2] for p in long) == len(library_ids(WORDS, TEXTS[7])) + 1
+    assert sum(p[2] for p in long) == len(library_ids(name, TEXTS[7])) + 1
     assert [p[1] for p in long] == [50 * k for k in range(len(long))]
-    assert packing.pack_documents(docs.limit(0), vocabulary(WORDS)).count() == 0
+    assert packing.pack_documents(docs.limit(0), vocabulary(name)).count() == 0

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from quayside.llm import (
     extraction,
     licences,
+    line_dedup,
     mixing,
     neighbours,
     packing,
+    periodic_runs,
     quality,
     sequences,
     similarity,
@@ -82,3 +84,19 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extraction.extract_pages(read(spark, data_dir, "pages"))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines that five documents or more share from all but the last; the rest as a digest."""
+    kept = line_dedup.drop_shared_lines(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "shared_by")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's runs of repeated words: how many, the strongest, and digests of all and of what collapsing leaves."""
+    found, strongest = periodic_runs.collapse_runs(docs), F.col("strongest")
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+        F.floor(1000 * strongest.length / strongest.period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.features import enrich
 from quayside.sources import tables
-from quayside.sources.messages import read_parsed_events
+from quayside.sources.messages import read_messages, read_parsed_events
+
+
+def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's copy of the topic, not decoded."""
+    return read_messages(spark, tables.table_path(data_dir, "container_messages"))
 
 
 def parsed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import lifecycle
-from quayside.plans.inputs import parsed, stage_model
+from quayside.operators import journeys, lifecycle
+from quayside.plans.inputs import messages, parsed, stage_model
 
 
 def container_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +59,18 @@ def top_delayed_containers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customs_clearance_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per container: hours from customs submission to clearance, inspection, delay taken in customs."""
     return lifecycle.customs_clearance_times(parsed(spark, data_dir))
+
+
+def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How containers move from stage to stage: how often, how long it takes, and which moves leave the plan."""
+    return journeys.stage_transitions(journeys.distinct_moves(messages(spark, data_dir)), stage_model(spark, data_dir))
+
+
+def common_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every whole journey up to delivery, its share of all journeys and its mean hours."""
+    return journeys.common_journeys(journeys.distinct_moves(messages(spark, data_dir)), stage_model(spark, data_dir))
+
+
+def delivery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per container under way: the hours it still needs by observed stage times, and whether it is overdue."""
+    return journeys.delivery_forecast(parsed(spark, data_dir), stage_model(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import delay_model, lifecycle, reports, sketches
+from quayside.operators import congestion, delay_model, lifecycle, reports, sketches
 from quayside.plans.inputs import enriched, parsed, stage_model
 from quayside.sources.messages import is_readable
 
@@ -88,3 +88,13 @@ def customs_inspection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shipping line: containers arrived and delivered, share delivered within 72 hours, mean turnaround."""
     return reports.line_delivery_sla(parsed(spark, data_dir), 72.0)
+
+
+def zone_occupancy_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Containers present per zone and UTC hour, those that have not left included, for yard capacity planning."""
+    return congestion.zone_occupancy_by_hour(parsed(spark, data_dir))
+
+
+def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken spell of high pressure: its length, peak, and the containers and bottlenecks in it."""
+    return congestion.congestion_episodes(enriched(spark, data_dir))

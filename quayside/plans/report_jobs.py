@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import congestion, delay_model, lifecycle, reports, sketches
+from quayside.operators import congestion, delay_backtest, delay_model, lifecycle, reports, sketches
 from quayside.plans.inputs import enriched, parsed, stage_model
+from quayside.session import new_run_dir
 from quayside.sources.messages import is_readable
+from quayside.sources.tables import dimension
+
+log = logging.getLogger(__name__)
 
 
 def daily_port_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +105,16 @@ def zone_occupancy_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken spell of high pressure: its length, peak, and the containers and bottlenecks in it."""
     return congestion.congestion_episodes(enriched(spark, data_dir))
+
+
+def backtest_delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict last week's delays from the events before; stores the model and a report of its errors."""
+    run, stages = new_run_dir(spark, "backtest_delay_prediction"), stage_model(spark, data_dir)
+    older, newest = delay_backtest.split_by_time(delay_backtest.outcomes(parsed(spark, data_dir), stages))
+    delay_backtest.train(older, stages).write.parquet(os.path.join(run, "model"))
+    trained = spark.read.schema(delay_backtest.MODEL_SCHEMA).parquet(os.path.join(run, "model"))
+    predictions = delay_backtest.predict(newest, dimension(trained), stages)
+    report = os.path.join(run, "errors")
+    delay_backtest.prediction_errors(predictions).coalesce(1).write.parquet(report)
+    log.info("delay model and its errors are in %s: %s", run, spark.read.parquet(report).where("event_type IS NULL").first())
+    return predictions.drop("stage_share", "rule_probability")

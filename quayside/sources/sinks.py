@@ -1,9 +1,9 @@
 """Table sinks for batch and micro-batch writes.
 
 Stored KPI tables are append-only.  A micro-batch is written to its own
-``batch_id=<n>`` partition with overwrite, so a batch that Structured
-Streaming replays after a failure replaces its earlier attempt instead of
-adding rows twice; readers see the union of all batch partitions.
+``batch_id=<n>`` partition, which appears once it is complete.  A batch that
+Structured Streaming replays after a failure finds its partition there and adds no
+rows twice; readers see the union of all batch partitions.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.sources import folders
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -20,8 +22,8 @@ def batch_path(table_path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write one micro-batch to its own partition; a replay overwrites it."""
-    df.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
+    """Write one micro-batch to its own partition; a replay leaves it as it is."""
+    folders.publish(df, batch_path(table_path, batch_id))
 
 
 def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
@@ -57,7 +59,7 @@ def jdbc_table_writer(url: str, properties: dict | None = None):
 
 
 def batch_partition_writer(table_path: str):
-    """A micro-batch writer (df, batch_id) that overwrites the batch's own partition (exactly once)."""
+    """A micro-batch writer (df, batch_id) that gives each batch a partition of its own (exactly once)."""
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, table_path, batch_id)
     return write

@@ -19,9 +19,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 from quayside import model
 from quayside.operators.kpis import FLOW_COLUMNS
 from quayside.session import new_run_dir
-from quayside.sources import sinks, tables
+from quayside.sources import changes, sinks, tables
 from quayside.sources.messages import parse_events
 from quayside.sources.tables import dimension, read_stage_model
+from quayside.streaming import containers
 from quayside.streaming import pipeline as P
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def stream_flow_kpis_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     run, env = _replay(spark, data_dir, "stream_flow_kpis_updates")
     table = os.path.join(run, "flow_updates")
     _finish(P.start_flow_updates(env, table, os.path.join(run, "_checkpoint"), trigger=REPLAY))
-    return P.latest_per_key(spark, table, ["window_start", "event_type"]).select(*FLOW_COLUMNS)
+    return changes.read_latest(spark, table, P.FLOW_KEYS).select(*FLOW_COLUMNS)
 
 
 def stream_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +112,8 @@ def container_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = os.path.join(run, "container_state")
     stages = dimension(read_stage_model(spark, data_dir))
     _finish(P.start_container_state(env, stages, table, os.path.join(run, "_checkpoint"), REPLAY))
-    if not P.table_exists(spark, table):  # no event has arrived yet
-        none = parse_events(spark.createDataFrame([], model.ENVELOPE_SCHEMA))
-        return container_state(none, stages).select(*STATE_COLUMNS)
-    return P.read_state_table(spark, table).select(*STATE_COLUMNS)
+    none = container_state(parse_events(spark.createDataFrame([], model.ENVELOPE_SCHEMA)), stages)
+    return changes.read_latest(spark, table, ["container_id"], none.schema).select(*STATE_COLUMNS)
 
 
 def live_buffer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +138,7 @@ def stream_hourly_distinct_containers(spark: SparkSession, data_dir: str) -> Dat
     run, env = _replay(spark, data_dir, "stream_hourly_distinct_containers")
     table = os.path.join(run, "hourly_distinct")
     _finish(P.start_hourly_distinct(env, table, os.path.join(run, "_checkpoint"), trigger=REPLAY))
-    return P.latest_per_key(spark, table, ["hour_start", "event_type"]).select(
+    return changes.read_latest(spark, table, P.HOURLY_KEYS).select(
         "hour_start", "event_type", "events", "containers_estimate")
 
 
@@ -163,3 +162,19 @@ def run_port_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stream_container_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per critical spell of a container, opened and closed as its messages arrive; returns the alert table."""
+    run, env = _replay(spark, data_dir, "stream_container_alerts")
+    table = os.path.join(run, "alerts")
+    _finish(containers.start_container_alerts(env, table, os.path.join(run, "_checkpoint"), REPLAY))
+    return containers.read_alerts(spark, table)
+
+
+def stream_silent_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report per silence of 48 hours or more on a container's way, corrected by late messages; returns the reports."""
+    run, env = _replay(spark, data_dir, "stream_silent_containers")
+    table = os.path.join(run, "stretches")
+    _finish(containers.start_silent_containers(env, table, os.path.join(run, "_checkpoint"), trigger=REPLAY))
+    return containers.read_silences(spark, table)

@@ -6,15 +6,16 @@ Exactly-once storage comes from two mechanisms:
 
 * the Parquet file sink (append mode) commits each micro-batch to its own
   metadata log, so a restart from the checkpoint never writes a batch twice;
-* ``foreachBatch`` writers put micro-batch ``n`` into partition
-  ``batch_id=n`` with overwrite (``sources.sinks.write_batch``), so a replayed
-  batch replaces its earlier attempt.
-
-The container state table is updated in place: each batch upserts the rows of
-the containers it changed, rewriting only the hash buckets they fall in.  The
-live buffer is written as versioned snapshots ``version=n``: batch ``n`` merges
-its rows into the newest version below ``n`` and writes version ``n``; readers
-take the newest complete version.  A replayed batch gives the same table.
+* ``foreachBatch`` writers put micro-batch ``n`` into partition ``batch_id=n``,
+  which appears whole (``sources.sinks.write_batch``), so a replayed batch finds
+  its rows there and adds none.
+
+Tables whose rows change (container state, alerts, silences, windows that are still
+open) hold the latest row per key: each batch adds the rows it changed, and
+``sources.changes`` merges them from time to time.  The live buffer is written as
+versioned snapshots ``version=n``: batch ``n`` merges its rows into the newest
+version below ``n`` and writes version ``n``; readers take the newest one.  A
+replayed batch gives the same table.
 """
 
 from __future__ import annotations
@@ -30,8 +31,7 @@ from quayside import model
 from quayside.functions.features import enrich
 from quayside.functions.timecols import utc_date
 from quayside.operators import kpis, lifecycle, tower
-from quayside.sources import sinks
-from quayside.session import checkpoint_root
+from quayside.sources import changes, folders, sinks
 from quayside.sources.messages import parse_events
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -95,6 +95,8 @@ def stream_to_table(df: DataFrame, write_batch, checkpoint: str, trigger: dict |
     return _trigger(writer, trigger).start()
 
 
+FLOW_KEYS = ["window_start", "event_type"]
+HOURLY_KEYS = ["hour_start", "event_type"]
 SINK_DROP = ("kpi_category", "window_start", "window_end")
 
 
@@ -143,7 +145,7 @@ def start_flow_final(envelope: DataFrame, table_path: str, checkpoint: str, widt
 def start_flow_updates(envelope: DataFrame, table_path: str, checkpoint: str, width: str = "1 minute",
                        lateness: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
     """Re-emit every changed window with its value so far at each trigger (update mode)."""
-    return stream_to_table(flow_stream(envelope, width, lateness), sinks.batch_partition_writer(table_path),
+    return stream_to_table(flow_stream(envelope, width, lateness), changes.changes_writer(table_path, FLOW_KEYS),
                            checkpoint, trigger, mode="update")
 
 
@@ -201,33 +203,14 @@ def start_preview(df: DataFrame, mode: str = "append", trigger: dict | None = No
 
 # Versioned snapshot tables ---------------------------------------------------
 
-VERSION_COLUMN = "version"
-
-
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    found = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if name.startswith(f"{VERSION_COLUMN}=") and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+VERSION = "version="
+KEPT_VERSIONS = 3  # for readers that have just opened one
 
 
 def read_snapshot(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of a snapshot table (below ``before`` if given)."""
-    versions = [v for v in _versions(spark, table_path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(table_path, f"{VERSION_COLUMN}={versions[-1]}"))
-
-
-def _write_snapshot(df: DataFrame, table_path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(table_path, f"{VERSION_COLUMN}={version}"))
+    """The newest version of a snapshot table (below ``before`` if given)."""
+    versions = [v for v in folders.numbered(spark, table_path, VERSION) if before is None or v < before]
+    return spark.read.parquet(os.path.join(table_path, f"{VERSION}{versions[-1]}")) if versions else None
 
 
 def container_state_updates(envelope: DataFrame, stage_model: DataFrame) -> DataFrame:
@@ -236,78 +219,33 @@ def container_state_updates(envelope: DataFrame, stage_model: DataFrame) -> Data
     return state.select(*lifecycle.STATE_COLUMNS)
 
 
-STATE_BUCKETS = 64
-
-
-def _state_bucket(buckets: int):
-    return F.pmod(F.xxhash64("container_id"), F.lit(buckets)).cast("int")
-
-
-def upsert_by_container(changed: DataFrame, table_path: str, buckets: int = STATE_BUCKETS) -> None:
-    """Replace the rows of the changed containers in a table partitioned by container bucket.
-
-    Only the buckets the batch touches are read, merged and rewritten
-    (dynamic partition overwrite), so a batch costs the size of those
-    buckets, not of the whole table.  The merged rows are checkpointed to the
-    shared checkpoint folder before the overwrite, so the write never reads
-    the files it replaces.  Re-applying the same batch gives the same table.
-    """
-    # The batch is read three times below; held, it is evaluated once.
-    keyed = changed.withColumn("bucket", _state_bucket(buckets)).persist()
-    try:
-        _merge_buckets(keyed, table_path)
-    finally:
-        keyed.unpersist()
-
-
-def _merge_buckets(keyed: DataFrame, table_path: str) -> None:
-    spark = keyed.sparkSession
-    touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    if table_exists(spark, table_path):
-        current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
-        merged = current.join(keyed.select("container_id"), "container_id", "left_anti").unionByName(keyed)
-    else:
-        merged = keyed
-    checkpoint_root(spark)
-    (merged.repartition("bucket").checkpoint(eager=True)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
-def read_state_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("bucket")
-
-
 def start_container_state(envelope: DataFrame, stage_model: DataFrame, table_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep the container state table current: upsert changed containers by container_id.
 
     The aggregate's state lives in the state store (checkpointed); each batch
-    emits the full current row of every container it touched, which replaces
-    that container's row in the table (see ``upsert_by_container``).
+    emits the full current row of every container it touched, which takes the place
+    of that container's row.  Rows of other containers, such as those delivered long
+    ago, are not touched.
     """
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        upsert_by_container(changed, table_path)
-    writer = (container_state_updates(envelope, stage_model).writeStream.outputMode("update")
-              .foreachBatch(upsert).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return stream_to_table(container_state_updates(envelope, stage_model), changes.changes_writer(table_path, ["container_id"]),
+                           checkpoint, trigger, mode="update")
 
 
 def start_live_buffer(envelope: DataFrame, table_path: str, checkpoint: str, n: int = 3000,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Keep the newest ``n`` messages (parsed, duplicates included) as a snapshot table."""
+    """Keep the newest ``n`` messages (parsed, duplicates included) as a snapshot table.
+
+    Versions that this run wrote go when ``KEPT_VERSIONS`` newer ones are there.
+    """
+    own = folders.OwnFolders()
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = read_snapshot(spark, table_path, before=batch_id)
-        rows = batch if current is None else current.unionByName(batch)
-        _write_snapshot(tower.live_window(rows, n), table_path, batch_id)
+        rows = tower.live_window(batch, n) if current is None else tower.append_and_retain(current, batch, n)
+        own.publish(rows, os.path.join(table_path, f"{VERSION}{batch_id}"))
+        own.remove(spark, lambda path: path not in own.paths[-KEPT_VERSIONS:])
     writer = (parse_events(envelope).writeStream.outputMode("append")
               .foreachBatch(refresh).option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
@@ -339,18 +277,10 @@ def hourly_distinct_stream(envelope: DataFrame, lateness: str = "3 days", lg_con
 def start_hourly_distinct(envelope: DataFrame, table_path: str, checkpoint: str, lateness: str = "3 days",
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep the hourly distinct-container counts, re-emitting changed hours (update mode)."""
-    return stream_to_table(hourly_distinct_stream(envelope, lateness), sinks.batch_partition_writer(table_path),
+    return stream_to_table(hourly_distinct_stream(envelope, lateness), changes.changes_writer(table_path, HOURLY_KEYS),
                            checkpoint, trigger, mode="update")
 
 
-def latest_per_key(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
-    """The last emitted row per key of an update-mode table written by batch."""
-    df = spark.read.option("basePath", table_path).parquet(table_path)
-    cols = [c for c in df.columns if c != sinks.BATCH_COLUMN]
-    last = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), sinks.BATCH_COLUMN).alias("_r"))
-    return last.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
-
-
 def run_processor(spark: SparkSession, source: str, root: str, checkpoints: str, fmt: str = "parquet",
                   options: dict | None = None, trigger: dict | None = None, previews: Iterable[str] = (),
                   show: Callable[[str], object] = print) -> list[StreamingQuery]:

@@ -15,7 +15,7 @@ from quayside import model
 from quayside.functions.features import enrich
 from quayside.operators import kpis, lifecycle, tower
 from quayside.session import RECOMMENDED_CONF
-from quayside.sources import sinks, tables
+from quayside.sources import changes, sinks, tables
 from quayside.sources.messages import parse_events, read_messages
 from quayside.streaming import pipeline as P
 
@@ -122,7 +122,7 @@ def test_container_state_stream_equals_batch(spark, run_dir, messages, small_dir
     _publish(paths[3:], src, start_index=3)
     P.start_container_state(P.message_stream(spark, src, max_files_per_trigger=1), stages, table, ck,
                             AVAILABLE_NOW).awaitTermination()
-    state = P.read_state_table(spark, table).select(*lifecycle.STATE_COLUMNS)
+    state = changes.read_latest(spark, table, ["container_id"]).select(*lifecycle.STATE_COLUMNS)
     assert state.count() == state.select("container_id").distinct().count()
     _same(state, lifecycle.container_state(parse_events(messages), stages).select(*lifecycle.STATE_COLUMNS))
 
@@ -132,7 +132,7 @@ def test_flow_updates_last_value_equals_batch(spark, run_dir, messages):
     table = os.path.join(run_dir, "flow")
     P.start_flow_updates(P.message_stream(spark, src), table, os.path.join(run_dir, "ck"),
                          trigger=AVAILABLE_NOW).awaitTermination()
-    got = P.latest_per_key(spark, table, ["window_start", "event_type"]).select(*kpis.FLOW_COLUMNS)
+    got = changes.read_latest(spark, table, P.FLOW_KEYS).select(*kpis.FLOW_COLUMNS)
     _same(got, kpis.flow_kpis(enrich(parse_events(messages))))
 
 
@@ -225,7 +225,7 @@ def test_hourly_distinct_stream_within_bounds(spark, run_dir, messages):
     P.start_hourly_distinct(P.message_stream(spark, src, max_files_per_trigger=1), table,
                             os.path.join(run_dir, "ck"), trigger=AVAILABLE_NOW).awaitTermination()
     got = {(r.hour_start, r.event_type): (r.events, r.containers_estimate)
-           for r in P.latest_per_key(spark, table, ["hour_start", "event_type"]).collect()}
+           for r in changes.read_latest(spark, table, P.HOURLY_KEYS).collect()}
     events = parse_events(messages).where(F.col("event_time").isNotNull() & F.col("container_id").isNotNull())
     exact = (events.groupBy(F.date_trunc("hour", "event_time").alias("h"), "event_type")
              .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("container_id").alias("c")).collect())
@@ -274,14 +274,20 @@ def test_processor_restart_neither_loses_nor_repeats_rows(spark, run_dir, messag
         f"preview_{name}" for name in ("enriched_events", "flow_kpis", *P.KPI_PROJECTIONS)}
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, run_dir):
-    table = os.path.join(run_dir, "state")
-    rows = [(f"CONT_{i:05d}", i) for i in range(200)]
-    P.upsert_by_container(spark.createDataFrame(rows, "container_id string, step int"), table, buckets=8)
-    before = {f: os.path.getmtime(os.path.join(table, f)) for f in os.listdir(table) if f.startswith("bucket=")}
-    P.upsert_by_container(spark.createDataFrame([("CONT_00007", 99)], "container_id string, step int"), table, 8)
-    P.upsert_by_container(spark.createDataFrame([("CONT_00007", 99)], "container_id string, step int"), table, 8)
-    after = {f: os.path.getmtime(os.path.join(table, f)) for f in os.listdir(table) if f.startswith("bucket=")}
-    assert sum(before[f] != after[f] for f in before) == 1
-    got = dict(P.read_state_table(spark, table).select("container_id", "step").collect())
-    assert len(got) == 200 and got["CONT_00007"] == 99 and got["CONT_00008"] == 8
+def test_changed_rows_take_the_place_of_earlier_ones(spark, run_dir):
+    table, latest = os.path.join(run_dir, "state"), {}
+    stages = [os.path.join(table, f"batch_id={n}") for n in range(10)]
+    write = changes.changes_writer(table, ["container_id"], merge_every=3)
+    for n in range(10):
+        rows = {f"CONT_{i}": n for i in range(n % 4, 40, n + 1)}
+        latest |= rows
+        before = {p: sorted(os.listdir(p)) for p in stages if os.path.exists(p)}
+        write(spark.createDataFrame(list(rows.items()), "container_id string, step int"), n)
+        write(spark.createDataFrame([("CONT_0", -1)], "container_id string, step int"), n)  # a replay adds nothing
+        assert all(sorted(os.listdir(p)) == files for p, files in before.items() if os.path.exists(p))
+        assert dict(changes.read_latest(spark, table, ["container_id"]).collect()) == latest
+    assert [os.path.exists(p) for p in stages] == [False] * 5 + [True] * 5
+    assert sorted(os.listdir(os.path.join(table, "_merged"))) == ["up_to=5", "up_to=8"]
+    # Another run removes nothing that it did not write itself.
+    changes.changes_writer(table, ["container_id"], merge_every=1)(spark.createDataFrame([("X", 1)], "container_id string, step int"), 10)
+    assert os.path.exists(stages[9]) and changes.read_latest(spark, table, ["container_id"]).count() == len(latest) + 1

@@ -22,7 +22,7 @@ from quayside.session import new_run_dir
 from quayside.sources import changes, sinks, tables
 from quayside.sources.messages import parse_events
 from quayside.sources.tables import dimension, read_stage_model
-from quayside.streaming import containers
+from quayside.streaming import containers, run_report
 from quayside.streaming import pipeline as P
 
 log = logging.getLogger(__name__)
@@ -178,3 +178,10 @@ def stream_silent_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     table = os.path.join(run, "stretches")
     _finish(containers.start_silent_containers(env, table, os.path.join(run, "_checkpoint"), trigger=REPLAY))
     return containers.read_silences(spark, table)
+
+
+def processor_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the processor with its five KPI tables and six previews; returns how many rows each received."""
+    run = new_run_dir(spark, "processor_run_report")
+    return run_report.run_and_report(spark, tables.table_path(data_dir, "container_messages"), run,
+                                     os.path.join(run, "_checkpoints"), REPLAY, show=log.info)

@@ -183,17 +183,22 @@ def start_kpi_tables(envelope: DataFrame, root: str, checkpoint: str,
 
 
 def start_preview(df: DataFrame, mode: str = "append", trigger: dict | None = None, rows: int = 20,
-                  sink: str = "console", name: str | None = None,
-                  show: Callable[[str], object] = print) -> StreamingQuery:
+                  sink: str = "console", name: str | None = None, show: Callable[[str], object] = print,
+                  record: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Show ``rows`` rows of each batch untruncated, or keep all rows in an in-memory table.
 
     ``show`` gets the batch's first rows by its first column as text.  Only those
     reach the driver; Spark's own console sink would collect the whole batch.
+    ``record`` gets the whole batch before.
     """
     def show_batch(batch: DataFrame, batch_id: int) -> None:
+        if record:
+            batch.persist()
+            record(batch, batch_id)
         # Sorting reads every partition: a windowed stream fails if one is left out.
         first = batch.orderBy(batch.columns[0]).limit(rows)
         show(f"{name or 'batch'} {batch_id}\n{first.toPandas().to_string()}")
+        batch.unpersist()
     writer = df.writeStream.outputMode(mode)
     writer = writer.foreachBatch(show_batch) if sink == "console" else writer.format(sink)
     if name:
@@ -283,14 +288,17 @@ def start_hourly_distinct(envelope: DataFrame, table_path: str, checkpoint: str,
 
 def run_processor(spark: SparkSession, source: str, root: str, checkpoints: str, fmt: str = "parquet",
                   options: dict | None = None, trigger: dict | None = None, previews: Iterable[str] = (),
-                  show: Callable[[str], object] = print) -> list[StreamingQuery]:
+                  show: Callable[[str], object] = print,
+                  record_flow: Callable[[DataFrame, int], None] | None = None) -> list[StreamingQuery]:
     """Start the event processor: every table the topic feeds, each message decoded once.
 
     One query stores the enriched events; the four per-event KPI tables and the
     windowed flow table, which keeps its window bounds, follow that table as
     streams of their own and read only the columns they need.  ``previews``
     names the tables to show as well (``enriched_events``, ``flow_kpis`` or a
-    per-event KPI table).  With a trigger that ends, the enriched events are
+    per-event KPI table); ``streaming.run_report`` counts their rows.  ``record_flow``
+    gets all rows of each batch of the flow preview, which shows a window again
+    whenever it changes.  With a trigger that ends, the enriched events are
     complete before the others start.  Returns the started queries;
     ``await_any`` blocks until one of them ends.
     """
@@ -308,8 +316,9 @@ def run_processor(spark: SparkSession, source: str, root: str, checkpoints: str,
     outputs["enriched_events"] = events
     for name in previews:
         every = trigger or {"processingTime": "5 seconds" if name == "enriched_events" else "10 seconds"}
-        queries.append(start_preview(outputs[name], "update" if name == "flow_kpis" else "append", every,
-                                     name=f"preview_{name}", show=show))
+        is_flow, rows = name == "flow_kpis", outputs[name].observe(f"preview_{name}", F.count(F.lit(1)).alias("rows"))
+        queries.append(start_preview(rows, "update" if is_flow else "append", every, name=f"preview_{name}", show=show,
+                                     record=record_flow if is_flow else None))
     return queries
 
 

@@ -18,6 +18,7 @@ from quayside.session import RECOMMENDED_CONF
 from quayside.sources import changes, sinks, tables
 from quayside.sources.messages import parse_events, read_messages
 from quayside.streaming import pipeline as P
+from quayside.streaming import run_report
 
 from frames import assert_same_rows, spark_rows
 
@@ -291,3 +292,22 @@ def test_changed_rows_take_the_place_of_earlier_ones(spark, run_dir):
     # Another run removes nothing that it did not write itself.
     changes.changes_writer(table, ["container_id"], merge_every=1)(spark.createDataFrame([("X", 1)], "container_id string, step int"), 10)
     assert os.path.exists(stages[9]) and changes.read_latest(spark, table, ["container_id"]).count() == len(latest) + 1
+
+
+def test_run_report_counts_every_output(spark, run_dir, messages):
+    src, paths = _source(spark, run_dir, messages, parts=2, first=1)
+
+    def report():
+        found = run_report.run_and_report(spark, src, run_dir, os.path.join(run_dir, "ck"), AVAILABLE_NOW, show=len).collect()
+        return {(r.kind, r.output): r for r in found}
+    report()
+    _publish(paths[1:], src, start_index=1)
+    found, again = report(), report()
+    assert {k: v for k, v in found.items() if k[0] == "table"} == {k: v for k, v in again.items() if k[0] == "table"}
+    enriched = enrich(parse_events(messages))
+    for name, projection in P.KPI_PROJECTIONS.items():
+        assert found["table", name].row_count == found["preview", name].row_count == projection(enriched).count()
+    windows = kpis.flow_kpis(enriched)
+    shown = found["preview", "flow_kpis"]
+    assert (shown.row_count, shown.first_window_start) == (windows.count(), windows.select(F.min("window_start")).first()[0])
+    assert found["preview", "enriched_events"].row_count == messages.count() and len(found) == 11

@@ -108,23 +108,29 @@ def control_tower_cards(parsed: DataFrame, n: int = 300) -> DataFrame:
     """The six headline cards as (position, title, value) rows."""
     cid, st = F.col("container_id"), F.col("status")
     failed = F.when(st == model.FAILED, cid)
-    # Decimal means: a difference of doubles can fall just short of a tie.
-    p = F.col("system_pressure").cast("decimal(20,6)")
+    # Decimal means: a difference of doubles can fall just short of a tie.  Doubles serve where a value doesn't fit.
+    p, exact = F.col("system_pressure"), F.col("system_pressure").try_cast("decimal(20,6)")
     agg = _tagged_windows(parsed, n).agg(
         F.count_distinct(_by_window(cid, True)).alias("C"),
         F.count_distinct(_by_window(F.when(F.col("event_type") == model.DELIVERED, cid), True)).alias("D"),
         F.count_distinct(_by_window(F.when(st.isin(model.DELAYED, model.HOLD), cid), True)).alias("H"),
         F.count_distinct(_by_window(failed, True)).alias("F"),
         F.count_distinct(_by_window(failed, False)).alias("Fp"),
-        F.avg(_by_window(p, True)).alias("P"),
-        F.avg(_by_window(p, False)).alias("Pp"),
+        F.struct(F.avg(_by_window(exact, True)).alias("P"), F.avg(_by_window(exact, False)).alias("Pp")).alias("exact"),
+        F.struct(F.avg(_by_window(p, True)).alias("P"), F.avg(_by_window(p, False)).alias("Pp")).alias("near"),
+        (F.count(p) == F.count(exact)).alias("fits"),
     )
+
+    def rounded(of) -> F.Column:
+        """A figure of both means with one decimal."""
+        return F.when(F.col("fits"), F.round(of(F.col("exact")), 1).cast("double")).otherwise(F.round(of(F.col("near")), 1))
+
     # F * 100 / C in hundredths, rounded half up with integer arithmetic.
     rate_h = F.expr("CASE WHEN C > 0 THEN (F * 20000 + C) div (2 * C) ELSE 0 END")
-    pressure = F.when(F.col("P").isNull(), F.lit("nan (+nan)")).otherwise(
-        F.format_string("%.1f (%s)", F.round("P", 1).cast("double"),
-                        F.when(F.col("Pp").isNull(), "+nan").otherwise(
-                            F.format_string("%+.1f", F.round(F.col("P") - F.col("Pp"), 1).cast("double")))))
+    pressure = F.when(F.col("near.P").isNull(), F.lit("nan (+nan)")).otherwise(
+        F.format_string("%.1f (%s)", rounded(lambda m: m["P"]),
+                        F.when(F.col("near.Pp").isNull(), "+nan").otherwise(
+                            F.format_string("%+.1f", rounded(lambda m: m["P"] - m["Pp"])))))
     cards = agg.select(
         F.format_number(F.col("C"), 0).alias("v1"),
         F.format_number(F.col("D"), 0).alias("v2"),

@@ -24,25 +24,21 @@ from quayside.functions.timecols import utc_date
 from quayside.operators import kpis
 from quayside.session import new_run_dir
 from quayside.sources import sinks, tables
-from quayside.sources.messages import decoded_objects, is_readable, parse_events, read_messages
+from quayside.sources.messages import decoded_objects, is_one_object, is_readable, parse_events, read_messages
 
 EVENT_TABLE_COLUMNS = ["msg_partition", "msg_offset", "msg_timestamp", "copies", "event_date",
                        *model.EVENT_FIELDS]
 
 
 def distinct_readable_events(messages: DataFrame) -> DataFrame:
-    """One row per distinct readable value, placed at its earliest copy, with its copy count."""
-    readable = parse_events(messages, keep=("value",)).where(is_readable())
-    earliest = F.min(F.struct(*[F.col(c) for c in model.ARRIVAL_ORDER], *[F.col(f) for f in model.EVENT_FIELDS]))
-    grouped = readable.groupBy("value").agg(earliest.alias("_e"), F.count(F.lit(1)).alias("copies"))
-    return grouped.select(
-        F.col("_e.msg_partition").alias("msg_partition"),
-        F.col("_e.msg_offset").alias("msg_offset"),
-        F.col("_e.msg_timestamp").alias("msg_timestamp"),
-        "copies",
-        utc_date(F.col("_e.event_time")).alias("event_date"),
-        *[F.col(f"_e.{f}").alias(f) for f in model.EVENT_FIELDS],
-    )
+    """One row per distinct readable value, placed at its earliest copy, with its copy count.
+
+    Copies are grouped by their raw value, so each distinct one is decoded once and
+    no decoded field is shuffled.
+    """
+    first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
+    distinct = messages.groupBy("value").agg(first, F.count(F.lit(1)).alias("copies")).select("first.*", "value", "copies")
+    return parse_events(distinct, keep=("copies",)).where(is_readable()).withColumn("event_date", utc_date(F.col("event_time")))
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
@@ -53,7 +49,7 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
     full to decide.
     """
     probe = decoded_objects(F.col("value"), "struct<sequence_id:bigint>")
-    readable = F.coalesce((F.size(probe) == 1) & F.get(probe, F.lit(0))["sequence_id"].isNotNull(), F.lit(False))
+    readable = is_one_object(probe) & F.get(probe, F.lit(0))["sequence_id"].isNotNull()
     decoded = parse_events(messages.where(~readable), keep=("key", "value"))
     return decoded.where(~is_readable()).select(
         "key", "value", F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"),

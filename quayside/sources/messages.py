@@ -57,20 +57,29 @@ def decode_envelope(envelope: DataFrame) -> DataFrame:
     )
 
 
+END = "_end"  # a field of the object put behind every message value
+
+
 def decoded_objects(value: Column, schema: T.StructType | str) -> Column:
-    """The JSON objects of a message value, as an array; a message is one event only if it has size 1.
+    """The JSON objects of a message value and one that marks its end; a message is one event only if ``is_one_object``.
 
-    Between brackets, text after an object, a second object or a cut-off one makes
-    the array unreadable or longer, which a plain object decode would not notice.
+    Inside an array, text after an object, a second object or a cut-off one makes the
+    array unreadable or longer, or keeps the end from being read, which a plain object
+    decode would not notice.
     """
     element = schema if isinstance(schema, str) else schema.simpleString()
-    text = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
-    return F.from_json(text, f"array<{element}>", JSON_OPTIONS)
+    text = F.concat(F.lit("["), value.cast("string"), F.lit(f',{{"{END}":true}}]'))
+    return F.from_json(text, f"array<{element.removesuffix('>')},{END}:boolean>>", JSON_OPTIONS)
+
+
+def is_one_object(objects: Column) -> Column:
+    """Whether a decoded message value is one complete JSON object."""
+    return F.coalesce((F.size(objects) == 2) & F.get(objects, F.lit(1))[END], F.lit(False))
 
 
 def only_object(objects: str, field: str) -> Column:
     """A field of the one object in column ``objects``; NULL if there is none or more than one."""
-    return F.when(F.size(objects) == 1, F.col(objects)[0][field])
+    return F.when(is_one_object(F.col(objects)), F.col(objects)[0][field])
 
 
 def _finite(x: Column) -> Column:

@@ -9,6 +9,9 @@ import pytest
 from quayside.plans import kpi_jobs, lifecycle_jobs, report_jobs, tower_jobs
 
 
+DECODING = "explode(array(from_json("  # as plans show it
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -33,7 +36,7 @@ def test_scan_prunes_unused_envelope_columns(spark, sf_dir):
 
 def test_json_decoded_once_per_row(spark, sf_dir):
     plan = _plan(kpi_jobs.flow_kpis(spark, sf_dir))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(") == plan.count(DECODING) == 1
 
 
 @pytest.mark.parametrize("job", [lifecycle_jobs.stage_timeline, lifecycle_jobs.audit_lifecycle])
@@ -68,4 +71,4 @@ def _batch_jobs():
 @pytest.mark.parametrize("name,job", list(_batch_jobs()))
 def test_topic_decoded_at_most_once(spark, small_dir, name, job):
     plan = _formatted(job(spark, small_dir))
-    assert plan.count("inline(array(from_json(") <= 1, name
+    assert plan.count(DECODING) <= 1, name

@@ -137,11 +137,12 @@ def test_ingest_is_idempotent_and_quarantines(spark, small_dir):
 
 def test_only_a_single_object_is_an_event(spark):
     # Made-up values that hold more or less than one JSON object.
-    values = [b'{"sequence_id": 1}{"sequence_id": 2}', b'{"sequence_id": 1} junk }', b'{"sequence_id": 1},{"sequence_id": 2}',
+    values = [b'{"sequence_id": 1}{"sequence_id": 2}', b'{"sequence_id": 1}] junk', b'{"sequence_id": 1},{"_end": true}',
+              b'{"sequence_id": 1} junk }', b'{"sequence_id": 1},{"sequence_id": 2}',
               b' {"sequence_id": 1} \n']
     rows = parse_events(_envelope(spark, values)).orderBy("msg_offset").collect()
-    assert [r.sequence_id for r in rows] == [None, None, None, 1]
-    assert all(r[f] is None for r in rows[:3] for f in model.EVENT_FIELDS)
+    assert [r.sequence_id for r in rows] == [None] * 5 + [1]
+    assert all(r[f] is None for r in rows[:5] for f in model.EVENT_FIELDS)
 
 
 def test_messages_are_decoded_where_they_are_read(spark, small_dir):

@@ -97,3 +97,9 @@ def test_pressure_card_rounds_ties_up(spark, before, card):
             for i, p in enumerate([before, before, 45.0, 45.1])]
     cards = {r.title: r.value for r in tower.control_tower_cards(parsed_frame(spark, rows), 2).collect()}
     assert cards["Pressure Δ"] == card
+
+
+def test_pressure_card_with_a_very_large_value(spark):
+    rows = [event(msg_offset=i, msg_timestamp=dt.datetime(2026, 3, 2, 0, 0, i), system_pressure=p) for i, p in enumerate([50.0, 1e20])]
+    cards = {r.title: r.value for r in tower.control_tower_cards(parsed_frame(spark, rows), 1).collect()}
+    assert cards["Pressure Δ"] == "100000000000000000000.0 (+100000000000000000000.0)"

@@ -11,6 +11,7 @@ article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -67,37 +68,56 @@ def marks_out(names: list[set[str]]) -> set[str]:
 def step(tag: str, attributes: str) -> str:
     """An element in a path: its tag and classes without numbers, in order of the alphabet."""
     classes = CLASS.search(attributes) if attributes else None
-    names = {re.sub(r"[\d_-]+", "", c) for c in next(filter(None, classes.groups()), "").lower().split()} if classes else ()
+    names = {re.sub(r"[\d_>-]+", "", c) for c in next(filter(None, classes.groups()), "").lower().split()} if classes else ()
     return ".".join([tag, *sorted(filter(None, names))])
 
 
 class Container:
-    """An element that may hold the article: its path, its texts in order, their running length, and its score."""
+    """An element that may hold the article: where it lies among the page's texts, their running length, and its score.
 
-    __slots__ = ("path", "favour", "around", "is_article", "parts", "running", "headlines", "score")
+    ``key`` stands for the path, which only the element chosen needs to spell out.
+    """
+
+    __slots__ = ("step", "key", "favour", "around", "is_article", "start", "end", "running", "headlines", "score")
+
+    def __init__(self, step: str, favour: float, around: Container | None = None, is_article: bool = False):
+        self.step, self.favour, self.around, self.is_article = step, favour, around, is_article
+        self.key = path_key([step], around.key) if around else 0
+        self.start = self.end = self.running = self.headlines = 0
+        self.score = 0.0
 
-    def __init__(self, path: str, favour: float, around: Container | None = None, is_article: bool = False):
-        self.path, self.favour, self.around, self.is_article = path, favour, around, is_article
-        self.parts, self.running, self.headlines, self.score = [], 0, 0, 0.0
+    @property
+    def path(self) -> str:
+        steps, c = [], self
+        while c.around:
+            steps.append(c.step)
+            c = c.around
+        return "".join(f">{s}" for s in reversed(steps))
 
 
-def containers(html: str) -> list[Container]:
-    """All containers of a page in order, each with the whole text below it but for parts left out.
+def path_key(steps: list[str], key: int = 0) -> int:
+    for s in steps:
+        key = hash((key, s))
+    return key
+
+
+def containers(html: str) -> tuple[list[Container], list[str]]:
+    """All containers of a page in order, and its texts but for parts left out; a container has a stretch of them.
 
     An element that would be left out but holds most of the page's running text
     is a wrapper: it stays, and only the marked parts inside it are left out.
     """
     kept: set[int] = set()
     while True:
-        found, held = read_containers(html, kept)
+        found, texts, held = read_containers(html, kept)
         wrapper = max(held, key=held.get, default=())
         if 2 * held.get(wrapper, 0) <= found[0].running + sum(held.values()):
-            return found
+            return found, texts
         kept.update(wrapper)
 
 
-def read_containers(html: str, kept: set[int]) -> tuple[list[Container], dict[tuple[int, ...], int]]:
-    """The containers, and the length of the running text in each part left out that might be a wrapper.
+def read_containers(html: str, kept: set[int]) -> tuple[list[Container], list[str], dict[tuple[int, ...], int]]:
+    """The containers and texts, and the length of the running text in each part left out that might be a wrapper.
 
     A part is given by where it and the parts around it begin; those in ``kept``
     stay.  A text counts in full for the container right around it and half as
@@ -108,11 +128,18 @@ def read_containers(html: str, kept: set[int]) -> tuple[list[Container], dict[tu
     found, stack, open_ = [root], [], [root]  # stack: (tag, container or None, whether left out)
     out: list[int] = []  # where the parts left out around this place begin; -1 for one that is no wrapper
     held: dict[tuple[int, ...], int] = {}
-    links = at = 0
-
-    def add(text: str) -> None:
-        for c in open_:
-            c.parts.append(text)
+    texts: list[str] = []
+    depths: Counter[str] = Counter()  # open elements by tag
+    links = at = running = headlines = 0
+    size = len(html)
+    if html.rfind("<") > html.rfind(">"):
+        html += ">"  # ends a tag that the page leaves open, so that no search for an end runs on in vain
+
+    def end(container: Container) -> None:
+        container.end = len(texts)
+        container.running, container.headlines = running - container.running, headlines - container.headlines
+        if container.around:
+            container.around.score += container.score / 2
 
     def close(depth: int) -> None:
         nonlocal links
@@ -120,20 +147,17 @@ def read_containers(html: str, kept: set[int]) -> tuple[list[Container], dict[tu
             if skipped:
                 out.pop()
             links -= tag == "a"
+            depths[tag] -= 1
             if container:
-                open_.pop()
+                end(open_.pop())
         del stack[depth:]
 
     for m in MARKUP.finditer(html):
         if m.start() > at and not out:
-            text = unescape(html[at:m.start()])
-            add(text)
-            if not links and (n := len(text.strip())):
-                for c in open_:
-                    c.running += n
-                for c in reversed(open_):
-                    c.score += n
-                    n /= 2
+            texts.append(unescape(html[at:m.start()]))
+            if not links and (n := len(texts[-1].strip())):
+                running += n
+                open_[-1].score += n
         elif m.start() > at and not links and -1 not in out:
             held[tuple(out)] = held.get(tuple(out), 0) + len(html[at:m.start()].strip())
         at = m.end()
@@ -142,9 +166,9 @@ def read_containers(html: str, kept: set[int]) -> tuple[list[Container], dict[tu
             continue
         tag, attributes = tag.lower(), m[4] or m[7] or ""
         if tag not in INLINE and not out:
-            add(" ")
+            texts.append(" ")
         if m[2] or m[5]:
-            for depth in range(len(stack) - 1, -1, -1):
+            for depth in range(len(stack) - 1, -1, -1) if depths[tag] else ():
                 if stack[depth][0] == tag:
                     close(depth)
                     break
@@ -153,7 +177,7 @@ def read_containers(html: str, kept: set[int]) -> tuple[list[Container], dict[tu
         elif tag not in VOID and not attributes.endswith("/"):
             if tag in ("td", "tr", "li", "p", "a", "option", "dt", "dd"):
                 # These end where the next of their kind begins.
-                for depth in range(len(stack) - 1, -1, -1):
+                for depth in range(len(stack) - 1, -1, -1) if depths[tag] else ():
                     if stack[depth][0] == tag:
                         close(depth)
                         break
@@ -165,22 +189,24 @@ def read_containers(html: str, kept: set[int]) -> tuple[list[Container], dict[tu
             container = None
             if tag in CONTAINERS and not skipped and not out:
                 is_article = tag in ("article", "main")
-                container = Container(f"{open_[-1].path}>{step(tag, attributes)}",
-                                      1.5 if is_article or FAVOURED & set().union(*names) else 1.0, open_[-1], is_article)
+                container = Container(step(tag, attributes), 1.5 if is_article or FAVOURED & set().union(*names) else 1.0,
+                                      open_[-1], is_article)
+                container.start, container.running, container.headlines = len(texts), running, headlines  # so far
                 found.append(container)
                 open_.append(container)
-            if tag == "h1" and not out:
-                for c in open_:
-                    c.headlines += 1
+            headlines += tag == "h1" and not out
             stack.append((tag, container, skipped))
+            depths[tag] += 1
             if skipped:
                 out.append(-1 if tag in NO_TEXT or OWN_TEXT & {tag, *marks} else m.start())
             links += tag == "a"
     if not out:
-        add(unescape(html[at:]))
-        root.score += len(html[at:].strip())
-        root.running += len(html[at:].strip())
-    return found, held
+        texts.append(unescape(html[at:size]))
+        root.score += len(html[at:size].strip())
+        running += len(html[at:size].strip())
+    close(0)
+    end(root)
+    return found, texts, held
 
 
 def whole_article(found: list[Container]) -> Container:
@@ -200,12 +226,13 @@ def whole_article(found: list[Container]) -> Container:
 
 def main_text(html: str | None, path: str | None = None) -> str:
     """The page's text at ``path`` if that is a fair share of it, else its own article."""
-    found = containers(html or "")
+    found, texts = containers(html or "")
     own = whole_article(found)
-    text_of = lambda chosen: " ".join(" ".join("".join(c.parts) for c in chosen).split())
-    chosen = [c for c in found if c.path == path] if path else []
+    text_of = lambda chosen: " ".join(" ".join("".join(texts[c.start:c.end]) for c in chosen).split())
+    key = path_key(path.split(">")[1:]) if path else None
+    chosen = [c for c in found if c.key == key]
     fair = sum(c.running for c in chosen) >= FAIR_SHARE * own.running
-    return fair and text_of(chosen) or text_of(c for c in found if c.path == own.path)
+    return fair and text_of(chosen) or text_of(c for c in found if c.key == own.key)
 
 
 def host_of(url: Column) -> Column:
@@ -217,7 +244,7 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     """(site, path): the container path that most pages of a host hold their text in; ties by path."""
     @F.arrow_udf("string")
     def vote(htmls: pa.Array) -> pa.Array:
-        return pa.array([whole_article(containers(h.as_py() or "")).path for h in htmls], pa.string())
+        return pa.array([whole_article(containers(h.as_py() or "")[0]).path for h in htmls], pa.string())
 
     votes = pages.where("host is not null").select("host", vote("html").alias("path")).groupBy("host", "path").count()
     return votes.groupBy(F.col("host").alias("site")).agg(F.max_by("path", F.struct("count", "path")).alias("path"))

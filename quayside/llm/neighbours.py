@@ -35,10 +35,15 @@ GROWTH = 1.15
 
 
 class CollisionIndex:
-    """Sorted projections of one block of fewer than 65,536 vectors."""
+    """Sorted projections of one block of fewer than 65,536 vectors.  Of those that share an id, one is kept."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 11):
-        order = np.argsort(ids, kind="stable")
+        if len(ids) >= 1 << 16:
+            raise ValueError(f"{len(ids)} vectors in one block; give blocks fewer than 65,536 rows")
+        if len(np.unique(ids)) < len(ids):
+            order = np.lexsort((*vectors.T, ids))
+            ids, vectors = ids[order], vectors[order]
+        order = np.unique(ids, return_index=True)[1]
         self.ids, self.vectors = ids[order], vectors[order]
         squares = (self.vectors ** 2).sum(axis=1)
         self.longest = squares.max()
@@ -113,7 +118,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, block_r
     Returns query_id, rank (from 1), vec_id and score, ties going to the smaller
     id.  The search covers all other vectors of the same length; a query gets all of
     them if there are fewer than ``k``.  Vectors that are null, zero or not finite
-    and rows without an id take no part.  ``queries`` is a condition on the id,
+    and rows without an id take no part.  Rows that share an id count as one vector, the
+    first by its components; as queries, each is searched and the best of both stay.
+    ``queries`` is a condition on the id,
     named vec_id.
     """
     rows = vectors.select(named(id_column).alias("vec_id"), named(vector_column).cast("array<double>").alias("vector"))
@@ -155,5 +162,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, block_r
              .mapInArrow(search, T.StructType([T.StructField("query_id", id_type), T.StructField("vec_id", id_type),
                                                T.StructField("score", T.DoubleType())])))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+    # Rows that share a query's id find the same neighbours, which count once.
+    ranked = found.withColumn("rank", F.dense_rank().over(best)).where(F.col("rank") <= k)
+    return ranked.dropDuplicates(["query_id", "rank"]).select(
         "query_id", "rank", "vec_id", "score")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import io
 import os
+import time
+import tracemalloc
 import zipfile
 
 import pytest
@@ -47,6 +49,22 @@ def test_headline_lead_and_blocks_stay_together(tag):
     assert extraction.main_text(page + "<div class=teaser>One word</div>", ">body>div.teaser").startswith(text)
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div>x" * 20_000, "x " * 20_000), ("<div class=a><span>x" * 10_000, "x " * 10_000), ("gone <a " * 200_000, "gone"),
+    ('gone <a "' * 200_000, "gone")])
+def test_deep_and_unclosed_elements_take_linear_time(page, text):
+    tracemalloc.start()
+    began = time.process_time()
+    assert extraction.main_text(page) == text.strip()
+    assert time.process_time() - began < 20 and tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
+def test_headline_inside_the_article_header():
+    page = "<body><header>Site</header><article><header><h1>Head</h1></header><p>" + "Some text. " * 20 + "</article>"
+    assert extraction.main_text(page) == ("Some text. " * 20).strip()  # headers go, also those of an article
+
+
 def test_host_decides_for_its_pages(spark):
     long = "<body><div class=text><p>" + "words " * 30 + "</div><div class=more>x</div>"
     odd = "<body><div class=text>short</div><div class=more>" + "words " * 30 + "</div>"

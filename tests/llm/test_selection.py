@@ -138,3 +138,23 @@ def test_whole_copies_with_other_titles(spark):
         ("MPL-2.0", paragraphs(known["MPL-2.0"])), ("GPL-3.0", known["GPL-3.0"].replace("https:", "http:"))]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert [(r.doc_id, r.licence) for r in found if r.doc_id != r.licence] == [] and len(found) == len(rows)
+
+
+def test_small_sources_come_near_their_targets(spark):
+    rows = [(i, "w " * size, source) for i, (size, source) in enumerate([(10, "a")] * 3 + [(35, "b")] * 2 + [(1, "c")])]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in "abc":
+        own = [r for r in mix if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 2 + 0.05 * own[0].target
+    assert all(r.taken <= 2 * r.size for r in mix)
+
+
+def test_vectors_that_share_an_id_count_once(spark):
+    rng = np.random.default_rng(8)
+    rows = [(int(i), rng.normal(size=4).tolist()) for i in range(60)]
+    table = spark.createDataFrame(rows + rows[:30], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 0, k=10, block_rows=20).orderBy("rank").collect()
+    scores = sorted(((-float(np.dot(rows[0][1], v)), i) for i, v in rows[1:]))
+    assert [(r.rank, r.vec_id) for r in found] == [(k + 1, i) for k, (_, i) in enumerate(scores[:10])]
+    with pytest.raises(ValueError):
+        neighbours.CollisionIndex(np.arange(1 << 16), np.ones((1 << 16, 1)))

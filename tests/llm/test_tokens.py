@@ -146,3 +146,14 @@ def test_packed_documents_are_whole(spark, docs, name, options):
     assert sum(p[2] for p in long) == len(library_ids(name, TEXTS[7])) + 1
     assert [p[1] for p in long] == [50 * k for k in range(len(long))]
     assert packing.pack_documents(docs.limit(0), vocabulary(name)).count() == 0
+
+
+def test_long_sequences_are_packed_without_overlap(spark):
+    sizes = [40_000, 20_000, 33_000, 32_000, 70_000, 5, 20_000]
+    docs = spark.createDataFrame([(i, "a " * n) for i, n in enumerate(sizes)], "doc_id long, text string")
+    filled = {}
+    for r in packing.pack_documents(docs, vocabulary(WORDS), capacity=65_536, by_word=True).collect():
+        filled.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for pieces in filled.values():
+        ends = [0, *(offset + length for offset, length in sorted(pieces))]
+        assert [offset for offset, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 65_536

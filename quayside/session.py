@@ -80,6 +80,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint root."""
+    """A fresh folder for one run of ``job`` under the shared checkpoint root.
+
+    A root without a scheme lies on the cluster's default file system.  The result
+    names it, so that Python code in the tasks looks there too, not on a local disk.
+    """
     path = os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
-    return path
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    whole = found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
+    return path if whole.startswith("file:") else whole

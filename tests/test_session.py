@@ -23,3 +23,16 @@ def test_cluster_without_shared_folder_is_an_error():
     context = SimpleNamespace(getConf=lambda: unset, getCheckpointDir=lambda: None, master="spark://host:7077")
     with pytest.raises(ValueError):
         session.checkpoint_root(SimpleNamespace(sparkContext=context, conf=unset))
+
+
+def test_run_folders_name_the_default_file_system(spark, monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: "/tmp/shared")
+    assert new_run_dir(spark, "job").startswith("/tmp/shared/runs/job-")
+    hadoop = spark._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.cluster.link./tmp", "file:///tmp")
+    hadoop.set("fs.defaultFS", "viewfs://cluster/")
+    try:
+        assert new_run_dir(spark, "job").startswith("viewfs://cluster/tmp/shared/runs/job-")
+    finally:
+        hadoop.set("fs.defaultFS", before)

@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(found)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, found = _open(spark, path)
+    return fs.exists(found) and fs.getFileStatus(found).isFile()
+
+
 def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers n of the folders called ``prefix`` n below ``path``, in order."""
     fs, found = _open(spark, path)

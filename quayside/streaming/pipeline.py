@@ -66,12 +66,12 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet", optio
         reader = spark.readStream.schema(model.ENVELOPE_SCHEMA).format(fmt).options(**options)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.load(_listable(source))
+        stream = reader.load(_listable(spark, source))
     return stream
 
 
-def _listable(path: str) -> str:
-    if os.path.isfile(path):
+def _listable(spark: SparkSession, path: str) -> str:
+    if folders.is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 

@@ -311,3 +311,11 @@ def test_run_report_counts_every_output(spark, run_dir, messages):
     shown = found["preview", "flow_kpis"]
     assert (shown.row_count, shown.first_window_start) == (windows.count(), windows.select(F.min("window_start")).first()[0])
     assert found["preview", "enriched_events"].row_count == messages.count() and len(found) == 11
+
+
+def test_single_file_on_another_file_system_is_replayed(spark, run_dir, small_dir, messages):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.topic.link./in", f"file://{os.path.abspath(small_dir)}")
+    stream = P.message_stream(spark, "viewfs://topic/in/container_messages.parquet")
+    P.start_archive(stream, os.path.join(run_dir, "raw"), os.path.join(run_dir, "ck"), AVAILABLE_NOW).awaitTermination()
+    assert spark.read.parquet(os.path.join(run_dir, "raw")).count() == messages.count()

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from quayside import model
 from quayside.functions.timecols import seconds_between, utc_date
+from quayside.session import checkpoint_root
+from quayside.sources.messages import top_level_fields
 from quayside.sources.tables import dimension
 
 
@@ -178,3 +180,23 @@ def deduplicate_messages(messages: DataFrame) -> DataFrame:
         F.col("_first.timestamp").alias("first_timestamp"),
         "last_timestamp",
     )
+
+
+def message_field_inventory(messages: DataFrame) -> DataFrame:
+    """Which top-level fields the readable messages carry, with which JSON types, how often and since when.
+
+    Messages with the same fields and types count together before fields are taken
+    apart, so the work after the first step depends on how many layouts there are.
+    """
+    shape = F.array_sort(F.array_distinct(F.transform(top_level_fields(F.col("value")), lambda e: F.struct(
+        e["key"].alias("field"), e["json_type"].alias("value_type")))))
+    checkpoint_root(messages.sparkSession)
+    layouts = (messages.select("timestamp", F.explode(F.array(shape)).alias("layout")).where(F.col("layout").isNotNull())
+               .groupBy("layout").agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"),
+                                      F.max("timestamp").alias("last_seen"))).checkpoint(eager=True)
+    return (layouts.select(F.inline("layout"), "messages", "first_seen", "last_seen")
+            .groupBy("field", "value_type").agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"),
+                                                F.max("last_seen").alias("last_seen"))
+            .select("field", "value_type", "messages",
+                    (F.col("messages") * 100 / layouts.select(F.sum("messages")).scalar()).alias("share_pct"),
+                    "first_seen", "last_seen", F.col("field").isin(*model.EVENT_FIELDS).alias("event_field")))

@@ -9,7 +9,7 @@ container across tasks by its other key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside import model
@@ -41,6 +41,43 @@ def daily_port_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
+def daily_report_revisions(parsed: DataFrame) -> DataFrame:
+    """Each UTC day's figures as known at the end of every day on which more of its events were received.
+
+    A container counts from the first report date that knows of it, so later figures
+    add up from small counts per report date and no event is read once per revision.
+    """
+    received = parsed.where(F.col("event_time").isNotNull()).groupBy(
+        utc_date(F.col("event_time")).alias("event_date"), utc_date(F.col("msg_timestamp")).alias("report_date"), "container_id",
+    ).agg(
+        F.count(F.lit(1)).alias("new_events"),
+        F.count_if(F.col("event_type") == model.DELIVERED).alias("deliveries"),
+        F.count_if(F.col("status") == model.DELAYED).alias("delayed_events"),
+        F.count_if(F.col("status") == model.FAILED).alias("failed_events"),
+        F.sum("delay_hours").alias("delay_hours"),
+        F.count("delay_hours").alias("delays"),
+    )
+    container = Window.partitionBy("event_date", "container_id")
+    named = F.col("container_id").isNotNull()
+    first = received.withColumns({
+        "is_new": named & (F.col("report_date") == F.min("report_date").over(container)),
+        "newly_delivered": named & (F.col("report_date") == F.min(F.when(F.col("deliveries") > 0, F.col("report_date"))).over(container)),
+    })
+    counts = ("new_events", "delayed_events", "failed_events", "delay_hours", "delays")
+    per_report = first.groupBy("event_date", "report_date").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.count_if("is_new").alias("containers"), F.count_if("newly_delivered").alias("delivered_containers"))
+    day = Window.partitionBy("event_date")
+    so_far = day.orderBy("report_date")
+    events = F.sum("new_events").over(so_far)
+    return per_report.select(
+        "event_date", "report_date", "new_events", events.alias("events"),
+        *[F.sum(c).over(so_far).alias(c) for c in ("containers", "delivered_containers", "delayed_events", "failed_events")],
+        (F.sum("delay_hours").over(so_far) / F.sum("delays").over(so_far)).alias("avg_delay_hours"),
+        (events * 100 / F.sum("new_events").over(day)).alias("complete_pct"),
+    )
+
+
 def customs_risk_summary(enriched: DataFrame) -> DataFrame:
     """Daily customs picture over customs events with an event time."""
     customs = enriched.where(S.is_customs_event(F.col("event_type")) & F.col("event_time").isNotNull())

@@ -35,3 +35,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct non-empty message value: copies, earliest copy, first and last arrival."""
     return quality.deduplicate_messages(read_messages(spark, tables.table_path(data_dir, "container_messages")))
+
+
+def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the topic's messages carry, with which types and since when, to notice changes at the producer."""
+    return quality.message_field_inventory(read_messages(spark, tables.table_path(data_dir, "container_messages")))

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import congestion, delay_backtest, delay_model, lifecycle, reports, sketches
+from quayside.operators import congestion, delay_backtest, delay_model, lifecycle, pressure_forecast, reports, sketches
 from quayside.plans.inputs import enriched, parsed, stage_model
 from quayside.session import new_run_dir
 from quayside.sources.messages import is_readable
@@ -21,6 +21,11 @@ def daily_port_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_port_summary(enriched(spark, data_dir))
 
 
+def daily_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's port figures change as late messages arrive, to see when a daily report can be closed."""
+    return reports.daily_report_revisions(parsed(spark, data_dir))
+
+
 def customs_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of customs events: containers, manual reviews, delays, high-risk cargo, mean inspection pressure."""
     return reports.customs_risk_summary(enriched(spark, data_dir))
@@ -118,3 +123,14 @@ def backtest_delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     delay_backtest.prediction_errors(predictions).coalesce(1).write.parquet(report)
     log.info("delay model and its errors are in %s: %s", run, spark.read.parquet(report).where("event_type IS NULL").first())
     return predictions.drop("stage_share", "rule_probability")
+
+
+def forecast_port_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast pressure per hour of the next day and the past week; stores a report of the errors beside it."""
+    run = new_run_dir(spark, "forecast_port_pressure")
+    pressure_forecast.forecast_port_pressure(parsed(spark, data_dir)).coalesce(1).write.parquet(os.path.join(run, "forecast"))
+    forecast = spark.read.parquet(os.path.join(run, "forecast"))
+    report = os.path.join(run, "errors")
+    pressure_forecast.forecast_errors(forecast).coalesce(1).write.parquet(report)
+    log.info("forecast and its errors are in %s: %s", run, spark.read.parquet(report).where("event_date IS NULL").first())
+    return forecast.drop("day_before_pressure")

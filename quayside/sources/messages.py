@@ -4,7 +4,7 @@ A message is the envelope of a Kafka record (key, value, topic, partition,
 offset, timestamp, timestampType).  Its value is one container event as a
 UTF-8 JSON object.  Decoding is strict about types and lenient about damage:
 
-* a value that is NULL, empty, not JSON or not one complete JSON object gives
+* a value that is NULL, empty, not UTF-8, not JSON or not one complete JSON object gives
   a row whose 17 event fields are all NULL (the row is kept, so counts by
   broker position stay whole);
 * otherwise a field is NULL when absent, JSON null or not of its type: integer
@@ -35,8 +35,8 @@ WIRE_SCHEMA = T.StructType(
 )
 
 # JSON options: numbers must be plain JSON numbers (no NaN / Infinity tokens,
-# no leading zeros), and a record that is not valid JSON is all NULL.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false",
+# no leading zeros), text in double quotes, and a record that is not valid JSON is all NULL.
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false", "allowSingleQuotes": "false",
                 "mode": "PERMISSIVE"}
 
 
@@ -68,7 +68,7 @@ def decoded_objects(value: Column, schema: T.StructType | str) -> Column:
     decode would not notice.
     """
     element = schema if isinstance(schema, str) else schema.simpleString()
-    text = F.concat(F.lit("["), value.cast("string"), F.lit(f',{{"{END}":true}}]'))
+    text = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(f',{{"{END}":true}}]'))
     return F.from_json(text, f"array<{element.removesuffix('>')},{END}:boolean>>", JSON_OPTIONS)
 
 
@@ -77,6 +77,29 @@ def is_one_object(objects: Column) -> Column:
     return F.coalesce((F.size(objects) == 2) & F.get(objects, F.lit(1))[END], F.lit(False))
 
 
+def top_level_fields(value: Column) -> Column:
+    """The fields of a message value as an array of (key, json_type), repeated names included; NULL if it isn't one object.
+
+    A letter put in front of every string's text tells strings from other values once
+    all are read as text: numbers, literals, objects and arrays never begin with it.
+    """
+    marked = F.regexp_replace(F.try_validate_utf8(value.cast("string")), r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', '"s$1"')
+    objects = F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"s{END}":true}}]')), "array<map<string,string>>", JSON_OPTIONS)
+
+    def entry(e: Column) -> Column:
+        v = e["value"]
+        kind = (F.when(v.isNull(), "null").when(v.startswith("s"), "string").when(v.startswith("{"), "object")
+                .when(v.startswith("["), "array").when(v.isin("true", "false"), "boolean")
+                .when(v.rlike("^-?[0-9]+$"), "integer").otherwise("decimal"))
+        return F.struct(F.substring(e["key"], 2, 1 << 30).alias("key"), kind.alias("json_type"))
+
+    def fields(both: Column) -> Column:
+        whole = (F.size(both) == 2) & F.get(both, F.lit(1))[f"s{END}"].isNotNull()
+        return F.when(whole, F.transform(F.map_entries(both[0]), entry))
+
+    return F.transform(F.array(objects), fields)[0]  # decoded once
+
+
 def only_object(objects: str, field: str) -> Column:
     """A field of the one object in column ``objects``; NULL if there is none or more than one."""
     return F.when(is_one_object(F.col(objects)), F.col(objects)[0][field])

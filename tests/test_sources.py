@@ -138,7 +138,7 @@ def test_ingest_is_idempotent_and_quarantines(spark, small_dir):
 def test_only_a_single_object_is_an_event(spark):
     # Made-up values that hold more or less than one JSON object.
     values = [b'{"sequence_id": 1}{"sequence_id": 2}', b'{"sequence_id": 1}] junk', b'{"sequence_id": 1},{"_end": true}',
-              b'{"sequence_id": 1} junk }', b'{"sequence_id": 1},{"sequence_id": 2}',
+              b'{"sequence_id": 1} junk }', b"{'sequence_id': 1}", b'{"sequence_id": 1, "zone": "\xff"}', b'{"sequence_id": 1},{"sequence_id": 2}',
               b' {"sequence_id": 1} \n']
     rows = parse_events(_envelope(spark, values)).orderBy("msg_offset").collect()
     assert [r.sequence_id for r in rows] == [None] * 5 + [1]

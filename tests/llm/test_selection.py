@@ -108,6 +108,26 @@ def test_lone_vectors_of_another_length_are_found(spark):
     assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 101, 5.0), (2, 102, 5.0), (3, 103, 1.5)]
 
 
+def test_a_sample_ends_searches_early_and_loses_nothing():
+    rng = np.random.default_rng(2)
+    groups = rng.standard_normal((40, 1, 16)) * 3 + 0.1 * rng.standard_normal((40, 100, 16))  # 40 dense groups of 100 vectors
+    vectors, ids = groups.reshape(-1, 16), np.arange(4000)
+    queries, own = vectors[::200], ids[::200]
+    sampled = neighbours.best_in_sample(queries, own, ids[1::8], vectors[1::8], 10)
+    halves = [neighbours.CollisionIndex(ids[half], vectors[half]) for half in (slice(0, 2000), slice(2000, None))]
+    seen = [list(index.search(queries, own, 10, sampled)) for index in halves]
+    hits = 0
+    for query, me, *parts in zip(queries, own, *seen):
+        scores = vectors @ query
+        scores[me] = -np.inf
+        found = sorted(((-s, i) for part in parts for i, s in zip(*part)))[:10]
+        assert len(found) == 10
+        hits += len({i for _, i in found} & set(np.argsort(-scores)[:10]))
+    assert hits >= 0.95 * 10 * len(queries)
+    assert min(len(part[0]) for parts in seen for part in parts) == 0  # a half without near vectors returns none
+    assert neighbours.best_in_sample(queries, own, ids[:10], vectors[:10], 10) is None
+
+
 def test_copies_of_one_vector_are_searched():
     index = neighbours.CollisionIndex(np.arange(30), np.ones((30, 2)))
     (ids, scores), = index.search(np.array([[1.0, 3.0]]), np.array([99]), 4)

@@ -141,8 +141,8 @@ def test_only_a_single_object_is_an_event(spark):
               b'{"sequence_id": 1} junk }', b"{'sequence_id': 1}", b'{"sequence_id": 1, "zone": "\xff"}', b'{"sequence_id": 1},{"sequence_id": 2}',
               b' {"sequence_id": 1} \n']
     rows = parse_events(_envelope(spark, values)).orderBy("msg_offset").collect()
-    assert [r.sequence_id for r in rows] == [None] * 5 + [1]
-    assert all(r[f] is None for r in rows[:5] for f in model.EVENT_FIELDS)
+    assert [r.sequence_id for r in rows] == [None] * 7 + [1]
+    assert all(r[f] is None for r in rows[:7] for f in model.EVENT_FIELDS)
 
 
 def test_messages_are_decoded_where_they_are_read(spark, small_dir):

@@ -1,8 +1,8 @@
 """Streams that follow each container: alerts that open and close, and containers that fall silent.
 
-Both keep custom state per container in the state store and store what changed in a
-table of the latest row per key (``sources.changes``), so a restart from the
-checkpoint neither loses nor repeats a row.  Times travel as microseconds since 1970.
+Alerts keep custom state per container in the state store; silences are told from the
+stretches of time in which a container moved.  Both store what changed in a table
+(``sources.changes``), so a restart from the checkpoint neither loses nor repeats a row.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -86,51 +86,39 @@ def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Silent containers: what is kept of a container are the stretches in which its events
 # lie less than the idle time apart.  Whatever arrives late, stretches only grow and join.
-STRETCH = {"start": "long", "end": "long", "received": "long", "partition": "int", "offset": "long", "stage": "string"}
-STRETCHES = ", ".join(f"{name}s array<{kind}>" for name, kind in STRETCH.items())
-NEVER = np.iinfo(np.int64).max
-
-
-def joined_stretches(stretches: list[tuple], idle: int) -> list[tuple]:
-    """Stretches in order, with those less than ``idle`` apart made one; the latest event speaks for its end."""
-    out: list[tuple] = []
-    for start, *last in sorted(stretches, key=lambda s: s[0]):
-        if out and start - out[-1][1] < idle:
-            out[-1] = out[-1][0], *max(out[-1][1:], tuple(last), key=lambda e: e[:4])
-        else:
-            out.append((start, *last))
-    return out
-
-
-def follow_stretches(idle: int):
-    """A function for ``applyInPandasWithState`` that keeps the stretches of one container."""
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(batches).sort_values(["end", "received", "partition", "offset"])
-        at = rows["end"].to_numpy()
-        last = np.append(np.flatnonzero(np.diff(at) >= idle), len(at) - 1)  # of each stretch in this micro-batch
-        first = at[np.append(0, last[:-1] + 1)]
-        new = list(zip(first.tolist(), *(rows[c].iloc[last].tolist() for c in list(STRETCH)[1:])))
-        delivered = int(at[rows["delivered"]].min(initial=NEVER))
-        if state.exists:
-            *known, delivered_before = state.get
-            new, delivered = new + list(zip(*known)), min(delivered, delivered_before)
-        columns = [list(c) for c in zip(*joined_stretches(new, idle))]
-        state.update((*columns, delivered))
-        yield pd.DataFrame([(key[0], *columns, delivered)], columns=["container_id", *[f"{c}s" for c in STRETCH], "delivered"])
-    return follow
+# The latest event of a stretch, by event time and then by arrival, speaks for its end.
+STRETCH_SCHEMA = ("container_id string, start timestamp, delivered timestamp, "
+                  "last struct<at timestamp, received timestamp, partition int, offset long, stage string>")
+
+
+def as_stretch(rows: GroupedData) -> DataFrame:
+    """One stretch from each group of events or stretches."""
+    return rows.agg(F.min("start").alias("start"), F.min("delivered").alias("delivered"), F.max("last").alias("last"))
+
+
+def joined_stretches(stretches: DataFrame, idle: dt.timedelta) -> DataFrame:
+    """Stretches of each container, with those less than ``idle`` apart made one."""
+    in_order = Window.partitionBy("container_id").orderBy("start")
+    before = F.max("last.at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = stretches.withColumn("after_silence", F.col("start") - before >= F.lit(idle))
+    stretches = stretches.withColumn("stretch", F.count_if("after_silence").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return as_stretch(stretches.groupBy("container_id", "stretch")).drop("stretch")
 
 
 def start_silent_containers(envelope: DataFrame, table_path: str, checkpoint: str, idle: dt.timedelta = dt.timedelta(hours=48),
                             trigger: dict | None = None) -> StreamingQuery:
     """Keep a table from which ``read_silences`` tells which containers fell silent, and when they moved again."""
     events = parse_events(envelope).where(F.col("container_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "container_id", F.unix_micros("event_time").alias("end"), F.unix_micros("msg_timestamp").alias("received"),
-        F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"), F.coalesce("event_type", F.lit("")).alias("stage"),
-        F.coalesce(F.col("event_type") == model.DELIVERED, F.lit(False)).alias("delivered"))
-    stretches = events.groupBy("container_id").applyInPandasWithState(
-        follow_stretches(idle // dt.timedelta(microseconds=1)), f"container_id string, {STRETCHES}, delivered long",
-        f"{STRETCHES}, delivered long", "update", GroupStateTimeout.NoTimeout)
-    return stream_to_table(stretches, changes.changes_writer(table_path, ["container_id"]), checkpoint, trigger, mode="update")
+        "container_id", F.col("event_time").alias("start"), F.when(F.col("event_type") == model.DELIVERED, F.col("event_time")).alias("delivered"),
+        F.struct(F.col("event_time").alias("at"), F.col("msg_timestamp").alias("received"), F.col("msg_partition").alias("partition"),
+                 F.col("msg_offset").alias("offset"), F.col("event_type").alias("stage")).alias("last"))
+    store = changes.merging_writer(table_path, lambda stretches: joined_stretches(stretches, idle))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Events in one window of the idle time lie less than that apart.
+        window = F.window("start", f"{idle // dt.timedelta(microseconds=1)} microseconds")
+        store(as_stretch(batch.groupBy("container_id", window)).drop("window"), batch_id)
+    return stream_to_table(events, write, checkpoint, trigger)
 
 
 def read_silences(spark: SparkSession, table_path: str, idle: dt.timedelta = dt.timedelta(hours=48)) -> DataFrame:
@@ -139,11 +127,12 @@ def read_silences(spark: SparkSession, table_path: str, idle: dt.timedelta = dt.
     A silence that nothing has ended is judged by the newest event of any container, so
     it shows as soon as event time passes its limit.
     """
-    table = changes.read_latest(spark, table_path, ["container_id"], f"container_id string, {STRETCHES}, delivered long")
-    newest = table.select(F.max(F.element_at("ends", -1))).scalar()
-    silences = table.select("container_id", "delivered", "starts", F.posexplode(F.arrays_zip("ends", "stages")).alias("i", "last"))
-    silences = silences.withColumns({"since": F.col("last.ends"), "moved": F.get("starts", F.col("i") + 1)})
-    lasting = F.col("moved").isNotNull() | (newest - F.col("since") >= idle // dt.timedelta(microseconds=1))
-    return silences.where(lasting & (F.col("since") < F.col("delivered"))).select(
-        "container_id", F.timestamp_micros("since").alias("silent_since"), F.nullif("last.stages", F.lit("")).alias("last_stage"),
-        F.timestamp_micros("moved").alias("moved_at"))
+    stored = changes.read_stored(spark, table_path, STRETCH_SCHEMA)
+    newest = stored.select(F.max("last.at")).scalar()
+    container = Window.partitionBy("container_id")
+    silences = joined_stretches(stored, idle).select(
+        "container_id", F.col("last.at").alias("silent_since"), F.nullif("last.stage", F.lit("")).alias("last_stage"),
+        F.lead("start").over(container.orderBy("start")).alias("moved_at"), F.min("delivered").over(container).alias("delivered"))
+    lasting = F.col("moved_at").isNotNull() | (newest - F.col("silent_since") >= F.lit(idle))
+    on_its_way = F.col("delivered").isNull() | (F.col("silent_since") < F.col("delivered"))
+    return silences.where(lasting & on_its_way).drop("delivered")

@@ -11,8 +11,8 @@ Exactly-once storage comes from two mechanisms:
   its rows there and adds none.
 
 Tables whose rows change (container state, alerts, silences, windows that are still
-open) hold the latest row per key: each batch adds the rows it changed, and
-``sources.changes`` merges them from time to time.  The live buffer is written as
+open) get what each batch changed; ``sources.changes`` merges that when they are read,
+and from time to time in storage.  The live buffer is written as
 versioned snapshots ``version=n``: batch ``n`` merges its rows into the newest
 version below ``n`` and writes version ``n``; readers take the newest one.  A
 replayed batch gives the same table.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import os
 
@@ -10,6 +11,7 @@ import pytest
 
 from quayside import model
 from quayside.operators import kpis
+from quayside.sources import changes
 from quayside.streaming import containers
 from quayside.streaming import pipeline as P
 from quayside.streaming.jobs import stream_container_alerts, stream_silent_containers
@@ -38,6 +40,21 @@ def test_small_batches_and_a_restart_change_nothing(spark, run_dir, messages, sm
         assert sum(r[cols.index("critical_events")] for r in got) == levels.count()
 
 
+@pytest.mark.parametrize("name", ["silences"])
+def test_merged_after_each_batch_and_without_python_calls(spark, run_dir, messages, small_dir, name, monkeypatch, capsys):
+    start, read, job = JOBS[name]
+    cols, expected = spark_rows(job(spark, small_dir))
+    monkeypatch.setattr(changes, "merging_writer", functools.partial(changes.merging_writer, merge_every=1))
+    src, _ = _source(spark, run_dir, messages, parts=3, first=3)
+    query = start(P.message_stream(spark, src, max_files_per_trigger=1), f"{run_dir}/{name}", f"{run_dir}/ck", trigger=AVAILABLE_NOW)
+    query.awaitTermination()
+    assert_same_rows(spark_rows(read(spark, f"{run_dir}/{name}"))[1], expected, cols)
+    # A call for each container would outweigh all other work.
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def feed(spark, run_dir, start, batches):
     """Run the stream once per batch of made-up (container, fields) messages, each received an hour after the last; yields after each."""
     offset = 0

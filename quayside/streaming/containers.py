@@ -1,21 +1,18 @@
 """Streams that follow each container: alerts that open and close, and containers that fall silent.
 
-Alerts keep custom state per container in the state store; silences are told from the
-stretches of time in which a container moved.  Both store what changed in a table
-(``sources.changes``), so a restart from the checkpoint neither loses nor repeats a row.
+What is known of a container is kept in a table from one micro-batch to the next:
+its alerts, or the stretches of time in which it moved.  A micro-batch stores what
+its own messages tell, and ``sources.changes`` joins that with what earlier ones
+stored, so a restart from the checkpoint neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quayside import model
 from quayside.functions import scores
@@ -24,64 +21,62 @@ from quayside.sources import changes
 from quayside.sources.messages import parse_events
 from quayside.streaming.pipeline import stream_to_table
 
-ALERT_KEYS = ["msg_partition", "opened_offset"]
+FOLLOWED = ["msg_partition", "container_id"]
 ALERT_SCHEMA = ("msg_partition int, container_id string, opened_offset long, opened_at timestamp, closed_at timestamp, "
                 "critical_events long, peak_risk_index double")
-ALERT_STATE = {"opened_offset": "long", "opened_at": "long", "critical_events": "long", "peak_risk_index": "double"}
-NO_RISK, STILL_OPEN = float("-inf"), -1  # stand for NULL where pandas holds the values
+OFFSETS = 1_000_000  # messages of a partition that are joined first, so that no task sorts all messages of a busy container
 
 
-def alert_levels(envelope: DataFrame) -> DataFrame:
-    """Per message of a container: whether it is critical, and its risk index."""
+def alert_parts(envelope: DataFrame) -> DataFrame:
+    """Each message of a container as part of an alert: a critical one as an open alert, another as the end of one."""
     executive = scores.executive_alert_level(F.col("delay_hours"), F.col("system_pressure"), F.col("risk_score"))
     index = scores.executive_risk_index(F.col("delay_hours"), F.col("system_pressure"), F.col("risk_score"))
-    return enrich(parse_events(envelope)).where(F.col("container_id").isNotNull()).select(
-        "msg_partition", "container_id", "msg_offset", F.unix_micros("msg_timestamp").alias("at"),
-        (executive == "CRITICAL").alias("critical"), index.alias("risk"))
-
-
-def follow_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Alerts of one container in one partition that this micro-batch opened, changed or closed."""
-    rows = pd.concat(batches).sort_values("msg_offset")
-    offset, at, critical, risk = (rows[c].to_numpy() for c in ("msg_offset", "at", "critical", "risk"))
-    alert, out = state.getOption, []
-    # One stretch of equal levels after another.
-    bounds = [0, *(np.flatnonzero(critical[1:] != critical[:-1]) + 1).tolist(), len(rows)]
-    for start, end in zip(bounds, bounds[1:]):
-        if critical[start]:
-            opened_offset, opened_at, events, peak = alert or (int(offset[start]), int(at[start]), 0, NO_RISK)
-            alert = opened_offset, opened_at, events + end - start, float(np.nanmax(risk[start:end], initial=peak))
-        elif alert:
-            out.append((*key, *alert, int(at[start])))
-            alert = None
-    if alert:
-        out.append((*key, *alert, STILL_OPEN))
-        state.update(alert)
-    elif state.exists:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=["msg_partition", "container_id", *ALERT_STATE, "closed_at"])
+    levels = enrich(parse_events(envelope)).where(F.col("container_id").isNotNull()).withColumn("critical", executive == "CRITICAL")
+    return levels.select(
+        *FOLLOWED, F.col("msg_offset").alias("opened_offset"), F.col("msg_timestamp").alias("opened_at"),
+        F.when(~F.col("critical"), F.col("msg_timestamp")).alias("closed_at"), F.col("critical").cast("long").alias("critical_events"),
+        F.when(F.col("critical"), index).alias("peak_risk_index"))
+
+
+def joined_alerts(parts: DataFrame, *within: str) -> DataFrame:
+    """Parts of alerts, in offset order, made whole: an alert takes in what follows until a part closes it.
+
+    An end without an alert before it stays only if it comes first: it may close an
+    alert of earlier messages.
+    """
+    by = [*FOLLOWED, *within]
+    in_order = Window.partitionBy(*by).orderBy("opened_offset")
+    parts = parts.withColumn("after_end", F.lag(F.col("closed_at").isNotNull()).over(in_order))
+    parts = parts.where((F.col("critical_events") > 0) | F.col("after_end").isNull() | ~F.col("after_end"))
+    parts = parts.withColumn("alert", F.count_if("after_end").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return parts.groupBy(*by, "alert").agg(
+        F.min("opened_offset").alias("opened_offset"), F.min_by("opened_at", "opened_offset").alias("opened_at"),
+        F.max("closed_at").alias("closed_at"), F.sum("critical_events").alias("critical_events"),
+        F.max("peak_risk_index").alias("peak_risk_index")).drop("alert", *within)
+
+
+def whole_alerts(parts: DataFrame) -> DataFrame:
+    """The alerts that all parts stored so far make up."""
+    return joined_alerts(parts).where("critical_events > 0")
 
 
 def start_container_alerts(envelope: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep a table of alerts: one opens with a container's first critical message and closes with the next that isn't.
 
     Each partition of the topic is followed on its own, in offset order; late and
-    retried messages count where they arrive.  A task holds one container's messages
-    of one micro-batch at a time, which the source's batch size bounds.
+    retried messages count where they arrive.  ``read_alerts`` reads the table.
     """
-    state = ", ".join(map(" ".join, ALERT_STATE.items()))
-    followed = alert_levels(envelope).groupBy("msg_partition", "container_id").applyInPandasWithState(
-        follow_alerts, f"msg_partition int, container_id string, {state}, closed_at long", state, "update", GroupStateTimeout.NoTimeout)
-    alerts = followed.select(
-        "msg_partition", "container_id", "opened_offset", F.timestamp_micros("opened_at").alias("opened_at"),
-        F.timestamp_micros(F.nullif("closed_at", F.lit(STILL_OPEN))).alias("closed_at"), "critical_events",
-        F.nullif("peak_risk_index", F.lit(NO_RISK)).alias("peak_risk_index"))
-    return stream_to_table(alerts, changes.changes_writer(table_path, ALERT_KEYS), checkpoint, trigger, mode="update")
+    store = changes.merging_writer(table_path, whole_alerts)
+
+    def write(parts: DataFrame, batch_id: int) -> None:
+        store(joined_alerts(parts.withColumn("offsets", F.floor(F.col("opened_offset") / OFFSETS)), "offsets"), batch_id)
+    return stream_to_table(alert_parts(envelope), write, checkpoint, trigger)
 
 
 def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
-    return changes.read_latest(spark, table_path, ALERT_KEYS, ALERT_SCHEMA)
+    """One row per alert; ``closed_at`` is NULL while it is open."""
+    return whole_alerts(changes.read_stored(spark, table_path, ALERT_SCHEMA)).select(
+        *FOLLOWED, "opened_offset", "opened_at", "closed_at", "critical_events", "peak_risk_index")
 
 
 # Silent containers: what is kept of a container are the stretches in which its events

@@ -40,11 +40,12 @@ def test_small_batches_and_a_restart_change_nothing(spark, run_dir, messages, sm
         assert sum(r[cols.index("critical_events")] for r in got) == levels.count()
 
 
-@pytest.mark.parametrize("name", ["silences"])
+@pytest.mark.parametrize("name", JOBS)
 def test_merged_after_each_batch_and_without_python_calls(spark, run_dir, messages, small_dir, name, monkeypatch, capsys):
     start, read, job = JOBS[name]
     cols, expected = spark_rows(job(spark, small_dir))
     monkeypatch.setattr(changes, "merging_writer", functools.partial(changes.merging_writer, merge_every=1))
+    monkeypatch.setattr(containers, "OFFSETS", 100)
     src, _ = _source(spark, run_dir, messages, parts=3, first=3)
     query = start(P.message_stream(spark, src, max_files_per_trigger=1), f"{run_dir}/{name}", f"{run_dir}/ck", trigger=AVAILABLE_NOW)
     query.awaitTermination()
